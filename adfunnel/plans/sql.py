@@ -313,3 +313,78 @@ SELECT column_name, value, normal_form, events,
        CAST(count(*) OVER (PARTITION BY column_name, normal_form) AS BIGINT) AS variants
 FROM n QUALIFY count(*) OVER (PARTITION BY column_name, normal_form) > 1
 """
+
+_HOURLY_STORE = """(SELECT campaign_id, channel, timezone('UTC', hour) AS hour, impressions, clicks,
+  signups, activations, cost, total_cost, ctr, click_to_signup, signup_to_activation
+  FROM hourly_store)"""
+
+REFRESH_HOURLY_METRICS = f"""
+WITH u AS ({HOURLY_LAST_FULL_HOUR})
+SELECT s.* FROM {_HOURLY_STORE} s ANTI JOIN u USING (campaign_id, channel, hour)
+UNION ALL SELECT * FROM u
+"""
+
+BACKFILL_HOURLY_STORE = f"""
+WITH u AS ({HOURLY_METRICS})
+SELECT s.* FROM {_HOURLY_STORE} s ANTI JOIN u USING (campaign_id, channel, hour)
+UNION ALL SELECT * FROM u
+"""
+
+REFRESH_DAILY_METRICS = f"""
+WITH u AS ({DAILY_FOR_DAY})
+SELECT s.* FROM daily_store s ANTI JOIN u USING (campaign_id, channel, day)
+UNION ALL SELECT * FROM u
+"""
+
+BACKFILL_DAILY_STORE = f"""
+WITH u AS ({DAILY_METRICS})
+SELECT s.* FROM daily_store s ANTI JOIN u USING (campaign_id, channel, day)
+UNION ALL SELECT * FROM u
+"""
+
+
+def _alert_rows(source: str, triggered_at: str, threshold: float = 0.30) -> str:
+    """Alert records from a relation of (campaign_id, channel, hour, cur, base, drop)."""
+    return f"""
+SELECT concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 4),
+                 substr(h, 21, 12)) AS alert_id,
+       {triggered_at} AS triggered_at, campaign_id, channel, 'ctr_drop' AS metric,
+       cur AS current_value, base AS baseline_value, {threshold} AS threshold_value,
+       printf('CTR drop detected for campaign %s on channel %s: baseline avg CTR=%.4f, last hour CTR=%.4f, drop=%.2f%%',
+              campaign_id, channel, base, cur, drop * 100) AS message,
+       CAST(NULL AS TIMESTAMP) AS resolved_at, hour
+FROM (
+  SELECT *, sha256(concat(length(campaign_id), ':', campaign_id, length(channel), ':', channel,
+                          '8:ctr_drop', length(CAST(epoch_us(hour) AS VARCHAR)), ':',
+                          CAST(epoch_us(hour) AS VARCHAR))) AS h
+  FROM {source}
+  WHERE drop IS NOT NULL AND round(drop, 9) >= {threshold}
+) a"""
+
+
+CTR_DROP_ALERTS = _alert_rows(f"""(
+  SELECT campaign_id, channel, TIMESTAMP '2026-06-29 23:00:00' AS hour, current_ctr AS cur,
+         baseline_ctr AS base, drop FROM ({CTR_VS_BASELINE}) v)""",
+                              "TIMESTAMP '2026-06-30 00:20:00'")
+
+CTR_DROP_HISTORY = _alert_rows(f"""(
+  SELECT campaign_id, channel, hour, cur, base,
+         CASE WHEN base IS NULL OR base = 0 THEN NULL ELSE (base - cur) / base END AS drop
+  FROM (SELECT campaign_id, channel, hour, ctr AS cur,
+               avg(ctr) OVER (PARTITION BY campaign_id, channel ORDER BY hour
+                              RANGE BETWEEN INTERVAL 71 HOURS PRECEDING
+                                        AND INTERVAL 1 HOUR PRECEDING) AS base
+        FROM {_HOURLY_STORE} s) w)""", "hour + INTERVAL 1 HOUR")
+
+_ALERT_COLS = ("alert_id, triggered_at, campaign_id, channel, metric, current_value, "
+               "baseline_value, threshold_value, message, resolved_at")
+
+DETECT_CTR_DROP_ALERTS = f"""
+SELECT {_ALERT_COLS} FROM ({CTR_DROP_ALERTS}) a
+WHERE alert_id NOT IN (SELECT alert_id FROM alert_log)
+"""
+
+BACKFILL_ALERTS = f"""
+SELECT {_ALERT_COLS} FROM ({CTR_DROP_HISTORY}) a
+WHERE alert_id NOT IN (SELECT alert_id FROM alert_log)
+"""

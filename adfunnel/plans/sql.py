@@ -388,3 +388,58 @@ BACKFILL_ALERTS = f"""
 SELECT {_ALERT_COLS} FROM ({CTR_DROP_HISTORY}) a
 WHERE alert_id NOT IN (SELECT alert_id FROM alert_log)
 """
+
+_DAILY_5 = ["impressions", "clicks", "signups", "activations", "cost"]
+
+STORE_RECONCILIATION = f"""
+WITH h AS (
+  SELECT campaign_id, channel, CAST(timezone('UTC', hour) AS DATE) AS day,
+  {", ".join(f"CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN sum({c}) END AS hourly_{c}"
+             for c in _DAILY_5)}
+  FROM hourly_store GROUP BY 1, 2, 3
+)
+SELECT campaign_id, channel, day,
+  {", ".join(f"CAST(hourly_{c} AS {'DECIMAL(38,6)' if c == 'cost' else 'BIGINT'}) AS hourly_{c}, d.{c} AS daily_{c}"
+             for c in _DAILY_5)},
+  coalesce({" AND ".join(f"hourly_{c} = d.{c}" for c in _DAILY_5)}, false) AS matches
+FROM h FULL OUTER JOIN daily_store d USING (campaign_id, channel, day)
+"""
+
+HOURLY_STORE_DRIFT = f"""
+WITH n AS ({HOURLY_METRICS}), s AS {_HOURLY_STORE}
+SELECT campaign_id, channel, hour,
+  CASE WHEN s.campaign_id IS NULL THEN 'missing_in_store'
+       WHEN n.campaign_id IS NULL THEN 'not_recomputed' ELSE 'changed' END AS status,
+  s.impressions AS stored_impressions, n.impressions AS new_impressions,
+  s.clicks AS stored_clicks, n.clicks AS new_clicks, s.cost AS stored_cost, n.cost AS new_cost
+FROM s FULL OUTER JOIN n USING (campaign_id, channel, hour)
+WHERE s.campaign_id IS NULL OR n.campaign_id IS NULL
+   OR {" OR ".join(f"s.{c} IS DISTINCT FROM n.{c}" for c in
+                   ["impressions", "clicks", "signups", "activations", "cost", "total_cost"])}
+"""
+
+LATE_EVENTS_BY_HOUR = f"""
+WITH {ACCEPTED_CTE},
+a AS (SELECT *, date_trunc('hour', timezone('UTC', ts)) AS h,
+             timezone('UTC', received_at) > date_trunc('hour', timezone('UTC', ts))
+               + INTERVAL 115 MINUTE AS missed
+      FROM accepted)
+SELECT campaign_id, channel, h AS hour, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE missed) AS BIGINT) AS missed,
+       CAST(count(*) FILTER (WHERE missed AND event_type = 'ad_click') AS BIGINT) AS missed_clicks,
+       max(CASE WHEN missed THEN (epoch_us(timezone('UTC', received_at))
+                                  - epoch_us(h + INTERVAL 1 HOUR)) / 1e6 END) AS max_delay_seconds
+FROM a GROUP BY 1, 2, 3
+"""
+
+SCHEDULED_HOURLY_REPLAY = HOURLY_METRICS.replace(
+    "FROM accepted GROUP BY 1, 2, 3",
+    "FROM accepted WHERE timezone('UTC', received_at) <= date_trunc('hour', timezone('UTC', ts))"
+    " + INTERVAL 115 MINUTE GROUP BY 1, 2, 3")
+
+STREAM_DAILY_METRICS = DAILY_METRICS.replace(
+    "FROM accepted GROUP BY 1, 2, 3",
+    "FROM accepted WHERE timezone('UTC', received_at) <= CAST(CAST(timezone('UTC', ts) AS DATE)"
+    " AS TIMESTAMP) + INTERVAL 24 HOUR GROUP BY 1, 2, 3")
+assert STREAM_DAILY_METRICS != DAILY_METRICS
+assert SCHEDULED_HOURLY_REPLAY != HOURLY_METRICS

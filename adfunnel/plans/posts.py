@@ -111,7 +111,8 @@ def ingest_posts(spark: SparkSession, posts: DataFrame, raw_path: str, receipts_
     sinks.append_new(spark, q, quarantine_path, ["route", "post_id", "position"], QUARANTINE)
     from adfunnel.plans.stores import EVENT_DATE
     return sinks.append_new(spark, first_arrivals(candidate_events(posts)), raw_path,
-                            ["event_id"], RAW_EVENTS, EVENT_DATE).select(*RAW_EVENT_COLUMNS)
+                            ["event_id"], RAW_EVENTS, EVENT_DATE,
+                            return_rows=True).select(*RAW_EVENT_COLUMNS)
 
 
 def ingest_event_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

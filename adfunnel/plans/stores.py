@@ -36,19 +36,21 @@ QUARANTINE = StructType([*DELIVERED_EVENTS.fields, StructField("reject_reason",
 # ---------------------------------------------------------------- library jobs
 
 def land_delivered_events(spark: SparkSession, delivered: DataFrame, raw_path: str,
-                          quarantine_path: str) -> DataFrame:
+                          quarantine_path: str, return_rows: bool = False) -> DataFrame | None:
     """Validate delivered events, quarantine the rejects, append new accepted events.
 
     Rejected rows go to the quarantine table with their reason (skipping
     delivery_ids already quarantined).  The first valid delivery of each event_id
     is appended to the raw events table, partitioned by event_date, unless the
     event_id is already stored: a stored row never changes, and re-running after a
-    stop adds nothing twice.  Returns the rows appended to the raw table.
+    stop adds nothing twice.  With ``return_rows`` the rows appended to the raw
+    table are returned.
     """
     rejected = validation.rejected_rows(delivered).select(*QUARANTINE.fieldNames())
     sinks.append_new(spark, rejected, quarantine_path, ["delivery_id"], QUARANTINE)
     accepted = validation.accepted_events(delivered)
-    return sinks.append_new(spark, accepted, raw_path, ["event_id"], RAW_EVENTS, EVENT_DATE)
+    return sinks.append_new(spark, accepted, raw_path, ["event_id"], RAW_EVENTS, EVENT_DATE,
+                            return_rows=return_rows)
 
 
 def read_raw_events(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -98,7 +100,8 @@ def backfill_daily(spark: SparkSession, events: DataFrame, path: str) -> None:
 
 def append_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> DataFrame:
     """Append alerts whose alert_id is not in the log yet; return the appended rows."""
-    return sinks.append_new(spark, alerts.select(*ALERT_COLUMNS), path, ["alert_id"], ALERTS)
+    return sinks.append_new(spark, alerts.select(*ALERT_COLUMNS), path, ["alert_id"], ALERTS,
+                            return_rows=True)
 
 
 def detect_and_append(spark: SparkSession, hourly: DataFrame, alerts_path: str,

@@ -44,7 +44,7 @@ def stream_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-ingest")
     raw = f"{root}/raw_events"
     landed = stores.land_delivered_events(spark, tables.ad_events(spark, tables_dir), raw,
-                                          f"{root}/quarantine")
+                                          f"{root}/quarantine", return_rows=True)
     posts = jobs.file_stream(spark, _source(tables_dir, "event_posts"), EVENT_POSTS)
     q = jobs.ingest_posts_stream(spark, posts, raw, f"{root}/receipts",
                                  f"{root}/post_quarantine", f"{root}/checkpoint")
@@ -83,11 +83,10 @@ def stream_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     stores.land_delivered_events(spark, tables.ad_events(spark, tables_dir), raw,
                                  f"{root}/quarantine")
     events = jobs.file_stream(spark, raw, RAW_EVENTS)
-    windows = f"{root}/windows"
-    q = jobs.funnel_stream(spark, events, f"{root}/minutes", windows, f"{root}/checkpoint")
+    minutes = f"{root}/minute_counts"
+    q = jobs.funnel_stream(spark, events, minutes, f"{root}/checkpoint")
     q.awaitTermination()
-    return (sinks.read_stored(spark, windows, jobs.WINDOW_COUNTS, jobs.MINUTE)
-            .select(*jobs.WINDOW_COUNTS.fieldNames()))
+    return jobs.funnel_windows(spark, minutes)
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str,

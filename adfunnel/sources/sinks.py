@@ -54,6 +54,11 @@ def _remove(spark: SparkSession, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "overwrite") -> None:
+    if partition_by:
+        # Rebalance on the partition column: adaptive execution coalesces small
+        # outputs and splits a skewed partition value, so each value gets a few
+        # files of sensible size instead of one file per task.
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -61,23 +66,29 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
-               schema: StructType, partition: StructField | None = None) -> DataFrame:
-    """Append the rows whose key is not yet stored; return the appended rows.
+               schema: StructType, partition: StructField | None = None,
+               return_rows: bool = False) -> DataFrame | None:
+    """Append the rows whose key is not yet stored.
 
     Only the key columns of the stored table are scanned.  At scale the stored
     side is large and the incoming side small: the anti join shuffles both sides
     on the key (or uses a runtime Bloom filter on the stored scan), and adaptive
-    execution splits a hot key.  Each run's appended rows are kept below
-    ``_batches/`` as the run's receipt, and the result is read from there.
+    execution splits a hot key.  Appending to a path that the same job reads is
+    safe: the stored files are listed when the job is planned.
+
+    With ``return_rows`` the new rows are first written below ``_batches/`` as the
+    run's receipt, appended from there, and returned as read from the receipt.
     """
     stored_keys = read_stored(spark, path, schema, partition).select(*key)
-    new_rows = rows.join(stored_keys, key, "left_anti")
-    batch = f"{path.rstrip('/')}/_batches/{uuid.uuid4().hex[:12]}"
-    part_name = partition.name if partition is not None else None
     full = _with_partition(schema, partition)
-    write_table(new_rows.select(*full.fieldNames()), batch, part_name)
-    staged = spark.read.schema(full).parquet(batch)
-    write_table(staged, path, part_name, mode="append")
+    new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
+    part_name = partition.name if partition is not None else None
+    if not return_rows:
+        write_table(new_rows, path, part_name, mode="append")
+        return None
+    batch = f"{path.rstrip('/')}/_batches/{uuid.uuid4().hex[:12]}"
+    write_table(new_rows, batch, part_name)
+    write_table(spark.read.schema(full).parquet(batch), path, part_name, mode="append")
     return spark.read.schema(full).parquet(batch)
 
 

@@ -181,35 +181,32 @@ def window_rows(minutes: DataFrame, touched: DataFrame | None = None) -> DataFra
                       .alias("window_end"), *KEY, *COUNT_COLUMNS)
 
 
-def funnel_stream(spark: SparkSession, events: DataFrame, minutes_path: str, windows_path: str,
-                  checkpoint: str, **kw) -> StreamingQuery:
-    """Sliding 60-minute funnel counts per key, advancing every minute.
-
-    The streaming state is one count row per (key, minute), 60 times smaller
-    than per-window state; it is kept exactly once by the checkpoint and emitted
-    in update mode.  Each micro-batch upserts the changed minutes, then
-    recomputes and upserts the windows holding them.  There is no lateness
-    limit: a late event updates its minute and every window that holds it.
+def funnel_stream(spark: SparkSession, events: DataFrame, minutes_path: str, checkpoint: str,
+                  **kw) -> StreamingQuery:
+    """Maintain per-minute funnel counts per key from the accepted-event stream.
+
+    The streaming state is one count row per (key, minute), kept exactly once
+    by the checkpoint and emitted in update mode; each micro-batch upserts the
+    changed minutes (absolute counts, so a replayed batch rewrites the same
+    values).  There is no lateness limit: a late event updates its minute.  The
+    sliding 60-minute windows are derived from this table by ``funnel_windows``,
+    so neither the state nor the stored table is 60 times larger per window.
     """
     per_minute = (events.groupBy(*KEY, utc_minute("ts").alias("minute"))
                   .agg(*rollups.stage_counts()))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*MINUTE_COUNTS.fieldNames()).persist()
-        sinks.upsert(spark, changed, minutes_path, [*KEY, "minute"], MINUTE_COUNTS, "date",
-                     utc_date("minute"))
-        offsets = F.sequence(F.lit(0), F.lit(WINDOW_MINUTES - 1))
-        touched = changed.select(*KEY, F.explode(F.transform(offsets, lambda k: F.timestamp_micros(
-            F.unix_micros("minute") - k.cast("long") * F.lit(MICROS_PER_MINUTE)))).alias(
-            "window_start")).distinct()
-        stored = sinks.read_stored(spark, minutes_path, MINUTE_COUNTS, MINUTE).drop("date")
-        rows = window_rows(stored, touched)
-        sinks.upsert(spark, rows, windows_path, ["window_start", *KEY], WINDOW_COUNTS, "date",
-                     utc_date("window_start"))
-        changed.unpersist()
+        sinks.upsert(spark, changed.select(*MINUTE_COUNTS.fieldNames()), minutes_path,
+                     [*KEY, "minute"], MINUTE_COUNTS, "date", utc_date("minute"))
     return run(per_minute, handle, checkpoint, output_mode="update", **kw)
 
 
+def funnel_windows(spark: SparkSession, minutes_path: str) -> DataFrame:
+    """Sliding 60-minute windows, one starting at every whole minute, per key."""
+    stored = sinks.read_stored(spark, minutes_path, MINUTE_COUNTS, MINUTE).drop("date")
+    return window_rows(stored)
+
+
 # -------------------------------------------------------------------- alerts
 
 def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,

@@ -443,3 +443,17 @@ STREAM_DAILY_METRICS = DAILY_METRICS.replace(
     " AS TIMESTAMP) + INTERVAL 24 HOUR GROUP BY 1, 2, 3")
 assert STREAM_DAILY_METRICS != DAILY_METRICS
 assert SCHEDULED_HOURLY_REPLAY != HOURLY_METRICS
+
+# Every accepted event counted in the 60 one-minute-aligned windows that hold it.
+STREAM_FUNNEL = f"""
+WITH {ACCEPTED_CTE},
+spread AS (
+  SELECT date_trunc('minute', timezone('UTC', ts)) - to_minutes(k) AS window_start,
+         campaign_id, channel, event_type
+  FROM (SELECT *, unnest(range(60)) AS k FROM accepted)
+)
+SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, campaign_id, channel,
+       {_COUNTS}
+FROM spread
+GROUP BY window_start, campaign_id, channel
+"""

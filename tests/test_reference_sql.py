@@ -50,6 +50,7 @@ CASES = [
     (streams.stream_land_ad_events, sql.ACCEPTED_EVENTS),
     (streams.stream_hourly_metrics, sql.SCHEDULED_HOURLY_REPLAY),
     (streams.stream_daily_metrics, sql.STREAM_DAILY_METRICS),
+    (streams.stream_funnel, sql.STREAM_FUNNEL),
 ]
 
 ORDERED = {dashboard.realtime_funnel, dashboard.campaign_scorecard, dashboard.clicks_by_campaign,

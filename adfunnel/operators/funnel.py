@@ -29,6 +29,11 @@ def clamp_minutes(minutes: int) -> int:
     return clamp(minutes, 5, 360)
 
 
+def funnel_start(as_of: dt.datetime | str, minutes: int = 60) -> dt.datetime:
+    """The window's lower bound: as_of less the clamped number of minutes."""
+    return to_utc(as_of) - dt.timedelta(minutes=clamp_minutes(minutes))
+
+
 def realtime_funnel(events: DataFrame, as_of: dt.datetime | str, minutes: int = 60
                     ) -> DataFrame:
     """Stage counts per campaign and channel for events with ts >= as_of - minutes.
@@ -36,7 +41,7 @@ def realtime_funnel(events: DataFrame, as_of: dt.datetime | str, minutes: int =
     There is no upper bound: events dated after ``as_of`` count.  Counts are of
     events, not users.  Ordered by clicks descending, then the key.
     """
-    lo = to_utc(as_of) - dt.timedelta(minutes=clamp_minutes(minutes))
+    lo = funnel_start(as_of, minutes)
     return (funnel_counts(events_in_range(events, lo, None), KEY)
             .select(*KEY, *COUNT_COLUMNS)
             .orderBy(F.desc("clicks"), *KEY))

@@ -98,12 +98,17 @@ def hourly_last_full_hour(events: DataFrame, as_of: dt.datetime | str) -> DataFr
     return hourly_metrics(events_in_range(events, lo, hi))
 
 
-def daily_for_day(events: DataFrame, day: dt.date | str) -> DataFrame:
-    """Daily rows for one UTC day."""
+def day_bounds(day: dt.date | str) -> tuple[dt.datetime, dt.datetime]:
+    """The start of a UTC day and of the next one."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     lo = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    hi = lo + dt.timedelta(days=1)
+    return lo, lo + dt.timedelta(days=1)
+
+
+def daily_for_day(events: DataFrame, day: dt.date | str) -> DataFrame:
+    """Daily rows for one UTC day."""
+    lo, hi = day_bounds(day)
     return daily_metrics(events_in_range(events, lo, hi))
 
 

@@ -8,10 +8,12 @@ first delivery (smallest delivery_id); those rows are the *accepted events*.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.time import utc_date
+from adfunnel.functions.time import ts_lit, utc_date
 from adfunnel.schemas import EVENT_TYPES, RAW_EVENT_COLUMNS
 
 # Required columns, in the order their absence is reported.
@@ -77,3 +79,33 @@ def accepted_with_arrival(delivered: DataFrame) -> DataFrame:
     kept = first_valid_deliveries(delivered)
     return (kept.withColumn("cost", F.coalesce(F.col("cost"), F.lit(0).cast("decimal(18,6)")))
             .withColumn("event_date", utc_date("ts")))
+
+
+# The most event ids a windowed read broadcasts to pick the deliveries it must
+# deduplicate (tens of megabytes of UUID-sized ids); larger sets join by shuffle.
+BROADCAST_ID_LIMIT = 1_000_000
+
+
+def accepted_in_range(delivered: DataFrame, lo: dt.datetime, hi: dt.datetime | None = None,
+                      broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """The accepted events with lo <= ts < hi, read from the delivered feed.
+
+    An accepted event's ts is that of its first valid delivery, so the range
+    cannot filter deliveries before deduplication.  It can choose which event_ids
+    need deduplicating: an event is in range only if one of its valid deliveries
+    is, and that filter reaches the Parquet scan.  Only the deliveries of those
+    ids are deduplicated, instead of the whole feed.  The id set is broadcast
+    when a count shows at most ``broadcast_limit`` ids; beyond that it is joined
+    by a shuffle on event_id, whose partitioning the deduplication then reuses.
+    """
+    cond = is_valid() & (F.col("ts") >= ts_lit(lo))
+    if hi is not None:
+        cond = cond & (F.col("ts") < ts_lit(hi))
+    ids = delivered.filter(cond).select("event_id").distinct()
+    side = F.broadcast(ids) if ids.count() <= broadcast_limit else ids
+    relevant = delivered.join(side, "event_id", "left_semi")
+    kept = accepted_events(relevant)
+    cond = F.col("ts") >= ts_lit(lo)
+    if hi is not None:
+        cond = cond & (F.col("ts") < ts_lit(hi))
+    return kept.filter(cond)

@@ -9,7 +9,7 @@ from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import funnel as funnel_ops
 from adfunnel.operators import rollups
 from adfunnel.plans import defaults
-from adfunnel.plans.events import accepted
+from adfunnel.plans.events import accepted_between
 from adfunnel.session import use_utc
 from adfunnel.sources import tables
 
@@ -17,7 +17,8 @@ from adfunnel.sources import tables
 def realtime_funnel(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF,
                     minutes: int = defaults.FUNNEL_MINUTES) -> DataFrame:
     """Stage counts per campaign and channel over a trailing window, most clicks first."""
-    return funnel_ops.realtime_funnel(accepted(spark, tables_dir), as_of, minutes)
+    events = accepted_between(spark, tables_dir, funnel_ops.funnel_start(as_of, minutes))
+    return funnel_ops.realtime_funnel(events, as_of, minutes)
 
 
 def funnel_totals(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF,

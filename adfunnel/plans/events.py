@@ -17,6 +17,12 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.accepted_events(tables.ad_events(spark, tables_dir))
 
 
+def accepted_between(spark: SparkSession, tables_dir: str, lo, hi=None) -> DataFrame:
+    """The accepted events with lo <= ts < hi, deduplicating only ids that can qualify."""
+    use_utc(spark)
+    return validation.accepted_in_range(tables.ad_events(spark, tables_dir), lo, hi)
+
+
 def accepted_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return validation.accepted_with_arrival(tables.ad_events(spark, tables_dir))
@@ -76,7 +82,8 @@ def hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_last_full_hour(spark: SparkSession, tables_dir: str,
                           as_of: str = defaults.AS_OF) -> DataFrame:
     """Hourly rollup rows of the last complete hour before ``as_of``."""
-    return rollups.hourly_last_full_hour(accepted(spark, tables_dir), as_of)
+    return rollups.hourly_last_full_hour(
+        accepted_between(spark, tables_dir, *rollups.last_full_hour_bounds(as_of)), as_of)
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,4 +93,4 @@ def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_for_day(spark: SparkSession, tables_dir: str, day: str = defaults.DAY) -> DataFrame:
     """Daily rollup rows of one UTC day."""
-    return rollups.daily_for_day(accepted(spark, tables_dir), day)
+    return rollups.daily_for_day(accepted_between(spark, tables_dir, *rollups.day_bounds(day)), day)

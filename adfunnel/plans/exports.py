@@ -10,7 +10,7 @@ from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import funnel as funnel_ops
 from adfunnel.operators import rollups
 from adfunnel.plans import defaults
-from adfunnel.plans.events import accepted
+from adfunnel.plans.events import accepted_between
 from adfunnel.schemas import ALERT_COLUMNS, HOURLY_COLUMNS
 from adfunnel.session import fresh_folder, use_utc
 from adfunnel.sources import sinks, tables
@@ -67,7 +67,8 @@ def export_alerts_json(spark: SparkSession, tables_dir: str, limit: int = defaul
 def export_funnel_json(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF,
                        minutes: int = defaults.FUNNEL_MINUTES) -> DataFrame:
     """The realtime-funnel response as one JSON document, written to a file."""
-    funnel = funnel_ops.realtime_funnel(accepted(spark, tables_dir), as_of, minutes)
+    events = accepted_between(spark, tables_dir, funnel_ops.funnel_start(as_of, minutes))
+    funnel = funnel_ops.realtime_funnel(events, as_of, minutes)
     doc = funnel_document(funnel, minutes)
     return sinks.write_document(spark, doc, f"{fresh_folder(spark, 'export')}/funnel.json")
 

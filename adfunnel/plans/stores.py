@@ -161,7 +161,9 @@ def refresh_hourly_metrics(spark: SparkSession, tables_dir: str,
     """The hourly table after recomputing and upserting the last complete hour."""
     use_utc(spark)
     path = _hourly_copy(spark, tables_dir)
-    refresh_hourly(spark, _accepted(spark, tables_dir), path, as_of)
+    events = validation.accepted_in_range(tables.ad_events(spark, tables_dir),
+                                          *rollups.last_full_hour_bounds(as_of))
+    refresh_hourly(spark, events, path, as_of)
     return read_hourly(spark, path)
 
 
@@ -178,7 +180,9 @@ def refresh_daily_metrics(spark: SparkSession, tables_dir: str, day: str = defau
     """The daily table after recomputing and upserting one day."""
     use_utc(spark)
     path = _daily_copy(spark, tables_dir)
-    refresh_daily(spark, _accepted(spark, tables_dir), path, day)
+    events = validation.accepted_in_range(tables.ad_events(spark, tables_dir),
+                                          *rollups.day_bounds(day))
+    refresh_daily(spark, events, path, day)
     return read_daily(spark, path)
 
 

@@ -212,3 +212,16 @@ def test_key_variants_and_duplicates(spark):
     assert dup["k1"].conflicting and not dup["k5"].conflicting and not dup["k4"].conflicting
     assert (dup["k4"].deliveries, dup["k4"].distinct_delivery_ids) == (2, 1)
     assert dup["k1"].first_delivery_id == 1
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_range_read_equals_full_dedup_then_filter(spark, limit):
+    from adfunnel.sources import tables
+    from tests.compare import data_dir
+    delivered = tables.ad_events(spark, data_dir("odd"))
+    lo, hi = ts("2026-06-20T00:00:00"), ts("2026-06-21T06:30:00")
+    full = validation.accepted_events(delivered).filter(
+        (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    ranged = validation.accepted_in_range(delivered, lo, hi, broadcast_limit=limit)
+    want = sorted(map(tuple, full.collect()))
+    assert want and sorted(map(tuple, ranged.collect())) == want

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -40,6 +41,25 @@ def read_stored(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(full).parquet(path)
 
 
+# The most incoming keys an append broadcasts to filter the stored key scan
+# (tens of megabytes of UUID-sized ids); larger batches meet the stored keys in a
+# shuffle join.
+KEY_BROADCAST_LIMIT = 1_000_000
+
+
+def _stored_matches(stored_keys: DataFrame, incoming_keys: DataFrame, key: list[str],
+                    limit: int) -> DataFrame:
+    """The stored keys an incoming batch may repeat.
+
+    When a count shows the incoming key set is small, it is broadcast and filters
+    the stored key scan as it is read, so a large table is scanned (key columns
+    only) but never shuffled.  Otherwise every stored key goes to the join.
+    """
+    if incoming_keys.count() <= limit:
+        return stored_keys.join(F.broadcast(incoming_keys), key, "left_semi")
+    return stored_keys
+
+
 def _staging(path: str, label: str) -> str:
     return f"{path.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -67,27 +87,33 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                schema: StructType, partition: StructField | None = None,
-               return_rows: bool = False) -> DataFrame | None:
+               return_rows: bool = False,
+               broadcast_limit: int = KEY_BROADCAST_LIMIT) -> DataFrame | None:
     """Append the rows whose key is not yet stored.
 
     Only the key columns of the stored table are scanned.  At scale the stored
-    side is large and the incoming side small: the anti join shuffles both sides
-    on the key (or uses a runtime Bloom filter on the stored scan), and adaptive
-    execution splits a hot key.  Appending to a path that the same job reads is
-    safe: the stored files are listed when the job is planned.
+    side is large and the incoming side small: the incoming keys, when few enough,
+    are broadcast to pick the stored keys they repeat before anything is shuffled
+    (see ``_stored_matches``); the incoming rows are persisted so that counting
+    them does not compute them twice.  Appending to a path that the same job
+    reads is safe: the stored files are listed when the job is planned.
 
     With ``return_rows`` the new rows are first written below ``_batches/`` as the
     run's receipt, appended from there, and returned as read from the receipt.
     """
-    stored_keys = read_stored(spark, path, schema, partition).select(*key)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    stored_keys = _stored_matches(read_stored(spark, path, schema, partition).select(*key),
+                                  rows.select(*key).distinct(), key, broadcast_limit)
     full = _with_partition(schema, partition)
     new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
     part_name = partition.name if partition is not None else None
     if not return_rows:
         write_table(new_rows, path, part_name, mode="append")
+        rows.unpersist()
         return None
     batch = f"{path.rstrip('/')}/_batches/{uuid.uuid4().hex[:12]}"
     write_table(new_rows, batch, part_name)
+    rows.unpersist()
     write_table(spark.read.schema(full).parquet(batch), path, part_name, mode="append")
     return spark.read.schema(full).parquet(batch)
 

@@ -225,3 +225,18 @@ def test_range_read_equals_full_dedup_then_filter(spark, limit):
     ranged = validation.accepted_in_range(delivered, lo, hi, broadcast_limit=limit)
     want = sorted(map(tuple, full.collect()))
     assert want and sorted(map(tuple, ranged.collect())) == want
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_append_new_skips_stored_keys_either_way(spark, tmp_path, limit):
+    from adfunnel.schemas import RAW_EVENTS
+    from adfunnel.sources import sinks
+    path = str(tmp_path / "raw")
+    first = validation.accepted_events(delivered(spark, FUNNEL_ROWS[:8]))
+    sinks.append_new(spark, first, path, ["event_id"], RAW_EVENTS, broadcast_limit=limit)
+    both = validation.accepted_events(delivered(spark, FUNNEL_ROWS))
+    added = sinks.append_new(spark, both, path, ["event_id"], RAW_EVENTS, return_rows=True,
+                             broadcast_limit=limit)
+    assert sorted(r.event_id for r in added.collect()) == [f"e{i:02d}" for i in range(9, 14)]
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("event_id").distinct().count() == 13

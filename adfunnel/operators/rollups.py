@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.rates import rate_columns
 from adfunnel.functions.time import (
-    MICROS_PER_HOUR, date_lit, floor_hour, ts_lit, utc_date, utc_hour,
+    MICROS_PER_HOUR, date_lit, floor_hour, to_utc, ts_lit, utc_date, utc_hour,
 )
 from adfunnel.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, KEY
 
@@ -121,7 +121,6 @@ def campaign_kpis(hourly: DataFrame, campaign_id: str, as_of: dt.datetime | str,
     """
     if not isinstance(hours, int) or isinstance(hours, bool) or not 1 <= hours <= 168:
         raise ValueError("hours must be an integer between 1 and 168")
-    from adfunnel.functions.time import to_utc
     lo = to_utc(as_of) - dt.timedelta(hours=hours)
     return (hourly.filter((F.col("campaign_id") == F.lit(campaign_id))
                           & (F.col("hour") >= ts_lit(lo)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adfunnel.operators import alerts as ops
 from adfunnel.operators import quality
 from adfunnel.plans import defaults
+from adfunnel.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
 from adfunnel.session import use_utc
 from adfunnel.sources import tables
 
@@ -71,7 +72,6 @@ def alerts_by_campaign_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_hourly_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and not-null violations of the stored hourly table."""
-    from adfunnel.schemas import HOURLY_COLUMNS
     return quality.check_constraints(_hourly(spark, tables_dir),
                                      ["campaign_id", "channel", "hour"], HOURLY_COLUMNS,
                                      "duplicate_key")
@@ -79,7 +79,6 @@ def check_hourly_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_daily_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and not-null violations of the stored daily table."""
-    from adfunnel.schemas import DAILY_COLUMNS
     use_utc(spark)
     return quality.check_constraints(tables.daily_store(spark, tables_dir),
                                      ["campaign_id", "channel", "day"], DAILY_COLUMNS,

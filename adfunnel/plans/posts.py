@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from adfunnel.functions.time import utc_date
-from adfunnel.operators import validation
 from adfunnel.schemas import PARSED_EVENT_COLUMNS, RAW_EVENT_COLUMNS, RAW_EVENTS
+from adfunnel.plans.stores import EVENT_DATE, land_delivered_events
 from adfunnel.session import fresh_folder, use_utc
 from adfunnel.sources import posts as parse
 from adfunnel.sources import sinks, tables
@@ -109,7 +109,6 @@ def ingest_posts(spark: SparkSession, posts: DataFrame, raw_path: str, receipts_
     sinks.append_new(spark, receipts(posts), receipts_path, ["post_id"], RECEIPTS)
     q = quarantine_rows(posts)
     sinks.append_new(spark, q, quarantine_path, ["route", "post_id", "position"], QUARANTINE)
-    from adfunnel.plans.stores import EVENT_DATE
     return sinks.append_new(spark, first_arrivals(candidate_events(posts)), raw_path,
                             ["event_id"], RAW_EVENTS, EVENT_DATE,
                             return_rows=True).select(*RAW_EVENT_COLUMNS)
@@ -121,7 +120,6 @@ def ingest_event_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     The raw events table starts as the accepted delivered events; the result is
     the set of posted events it newly stores.
     """
-    from adfunnel.plans.stores import land_delivered_events
     use_utc(spark)
     root = fresh_folder(spark, "ingest")
     raw = f"{root}/raw_events"
@@ -129,5 +127,3 @@ def ingest_event_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_posts(spark, _posts(spark, tables_dir), raw, f"{root}/receipts",
                         f"{root}/post_quarantine")
 
-
-__all__ = ["validation"]

@@ -83,8 +83,16 @@ def record_arrivals(spark: SparkSession, batch: DataFrame, arrivals_path: str) -
     return kept
 
 
-def _stored_arrivals(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_stored(spark, path, ARRIVALS)
+def _stored_arrivals(spark: SparkSession, path: str, touched_dates: DataFrame) -> DataFrame:
+    """The stored arrivals of the UTC dates a micro-batch touches, and no others.
+
+    The arrivals table is partitioned by event_date, and the touched dates (a
+    handful per micro-batch, at most one per day of history) are listed so the
+    scan prunes to their partitions instead of re-reading the whole history.
+    """
+    dates = [r[0] for r in touched_dates.distinct().collect()]
+    return (sinks.read_stored(spark, path, ARRIVALS)
+            .filter(F.col("event_date").isin(dates)))
 
 
 def hourly_from_arrivals(arrivals: DataFrame, touched_hours: DataFrame) -> DataFrame:
@@ -121,7 +129,8 @@ def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
         batch = batch.persist()
         kept = record_arrivals(spark, batch, arrivals_path)
         touched = kept.select(*KEY, utc_hour("ts").alias("hour")).distinct().persist()
-        rows = hourly_from_arrivals(_stored_arrivals(spark, arrivals_path), touched)
+        stored = _stored_arrivals(spark, arrivals_path, touched.select(utc_date("hour")))
+        rows = hourly_from_arrivals(stored, touched)
         stores.upsert_hourly(spark, rows, hourly_path)
         if after_batch is not None:
             after_batch(touched, batch_id)
@@ -141,7 +150,8 @@ def daily_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
         batch = batch.persist()
         kept = record_arrivals(spark, batch, arrivals_path)
         touched = kept.select(*KEY, utc_date("ts").alias("day")).distinct()
-        rows = daily_from_arrivals(_stored_arrivals(spark, arrivals_path), touched)
+        stored = _stored_arrivals(spark, arrivals_path, touched.select("day"))
+        rows = daily_from_arrivals(stored, touched)
         stores.upsert_daily(spark, rows, daily_path)
         batch.unpersist()
     return run(delivered, handle, checkpoint, **kw)

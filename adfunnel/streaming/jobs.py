@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from adfunnel.operators import replay, rollups, validation
 from adfunnel.operators.funnel import COUNT_COLUMNS
 from adfunnel.plans import posts as post_jobs
 from adfunnel.plans import stores
-from adfunnel.schemas import ALERT_COLUMNS, KEY, RAW_EVENTS
+from adfunnel.schemas import ALERT_COLUMNS, HOURLY_COLUMNS, HOURLY_METRICS, KEY, RAW_EVENTS
 from adfunnel.sources import sinks
 
 HOURLY_LATENESS_MINUTES = replay.LAST_RUN_MINUTES   # H + 115 minutes
@@ -228,9 +229,16 @@ def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
     The touched hours and the hours whose baseline window contains them are
     re-checked with the windowed detector over the stored hourly table; alert
     ids are deterministic per key and hour, so re-checks append nothing twice.
+    Only the hourly partitions within the baseline span of the touched dates are
+    read: a re-checked hour's baseline lies inside them, so its result is exact.
     """
+    margin = baseline_hours // 24 + 2
+
     def step(touched: DataFrame, batch_id: int) -> None:
-        hourly = stores.read_hourly(spark, hourly_path)
+        dates = {r[0] for r in touched.select(utc_date("hour")).distinct().collect()}
+        span = sorted({d + dt.timedelta(days=k) for d in dates for k in range(-margin, margin + 1)})
+        hourly = (sinks.read_stored(spark, hourly_path, HOURLY_METRICS, stores.HOUR_DATE)
+                  .filter(F.col("date").isin(span)).select(*HOURLY_COLUMNS))
         found = alert_ops.ctr_drop_history(hourly, threshold_drop, baseline_hours)
         hours = touched.select(*KEY, "hour").distinct()
         spread = hours.select(*KEY, F.explode(F.transform(

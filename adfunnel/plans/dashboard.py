@@ -69,14 +69,15 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str = default
                       feed_limit: int = defaults.FEED_LIMIT) -> DataFrame:
     """Every dashboard figure from one funnel computation.
 
-    The funnel (one scan, one aggregation) is computed once and cached; totals,
-    stages, scorecard and clicks derive from the cached rows, and the alert feed
-    is a top-k over the alert log.  The result holds one row per figure row:
+    All figures are one query, so the funnel's aggregation exchange is computed
+    once and reused by every figure built on it (no cache is left behind);
+    totals, stages, scorecard and clicks derive from the funnel rows, and the
+    alert feed is a top-k over the alert log.  The result holds one row per figure row:
     the figure's name and display order, a position that sorts the rows of a
     figure in display order, and the row itself as a JSON object.  Figures stay
     distributed; none is gathered into a single task.
     """
-    funnel = realtime_funnel(spark, tables_dir, as_of, minutes).cache()
+    funnel = realtime_funnel(spark, tables_dir, as_of, minutes)
     totals = funnel_ops.funnel_totals(funnel)
     figures = [
         ("funnel_totals", totals),

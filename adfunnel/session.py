@@ -75,3 +75,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC, which all stored times and buckets assume."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored below a path (0 when it does not exist), from file metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0

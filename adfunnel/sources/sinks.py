@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from adfunnel.session import path_exists
+from adfunnel.session import path_exists, stored_bytes
 
 
 def _with_partition(schema: StructType, partition: StructField | None) -> StructType:
@@ -60,6 +60,16 @@ def _stored_matches(stored_keys: DataFrame, incoming_keys: DataFrame, key: list[
     return stored_keys
 
 
+def _bytes(setting: str) -> int:
+    """A byte-size setting such as '10485760b', '10MB' or '-1' as a number of bytes."""
+    text = setting.strip().lower()
+    for suffix, scale in (("kb", 1 << 10), ("mb", 1 << 20), ("gb", 1 << 30), ("k", 1 << 10),
+                          ("m", 1 << 20), ("g", 1 << 30), ("b", 1)):
+        if text.endswith(suffix):
+            return int(float(text[:-len(suffix)]) * scale)
+    return int(text)
+
+
 def _staging(path: str, label: str) -> str:
     return f"{path.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -94,16 +104,22 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
     Only the key columns of the stored table are scanned.  At scale the stored
     side is large and the incoming side small: the incoming keys, when few enough,
     are broadcast to pick the stored keys they repeat before anything is shuffled
-    (see ``_stored_matches``); the incoming rows are persisted so that counting
-    them does not compute them twice.  Appending to a path that the same job
+    (see ``_stored_matches``); the incoming rows are then persisted so that
+    counting them does not compute them twice.  A stored table under Spark's
+    broadcast threshold is left to the join, which broadcasts it.  Appending to a path that the same job
     reads is safe: the stored files are listed when the job is planned.
 
     With ``return_rows`` the new rows are first written below ``_batches/`` as the
     run's receipt, appended from there, and returned as read from the receipt.
     """
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    stored_keys = _stored_matches(read_stored(spark, path, schema, partition).select(*key),
-                                  rows.select(*key).distinct(), key, broadcast_limit)
+    stored_keys = read_stored(spark, path, schema, partition).select(*key)
+    # A table under Spark's broadcast threshold is broadcast by the join itself;
+    # only a larger one is worth counting the incoming keys for.
+    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if stored_bytes(spark, path) > threshold:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        stored_keys = _stored_matches(stored_keys, rows.select(*key).distinct(), key,
+                                      broadcast_limit)
     full = _with_partition(schema, partition)
     new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
     part_name = partition.name if partition is not None else None

@@ -232,11 +232,16 @@ def test_append_new_skips_stored_keys_either_way(spark, tmp_path, limit):
     from adfunnel.schemas import RAW_EVENTS
     from adfunnel.sources import sinks
     path = str(tmp_path / "raw")
-    first = validation.accepted_events(delivered(spark, FUNNEL_ROWS[:8]))
-    sinks.append_new(spark, first, path, ["event_id"], RAW_EVENTS, broadcast_limit=limit)
-    both = validation.accepted_events(delivered(spark, FUNNEL_ROWS))
-    added = sinks.append_new(spark, both, path, ["event_id"], RAW_EVENTS, return_rows=True,
-                             broadcast_limit=limit)
-    assert sorted(r.event_id for r in added.collect()) == [f"e{i:02d}" for i in range(9, 14)]
+    # With automatic broadcasts off, even this small table takes the counted path.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = validation.accepted_events(delivered(spark, FUNNEL_ROWS[:8]))
+        sinks.append_new(spark, first, path, ["event_id"], RAW_EVENTS, broadcast_limit=limit)
+        both = validation.accepted_events(delivered(spark, FUNNEL_ROWS))
+        added = sinks.append_new(spark, both, path, ["event_id"], RAW_EVENTS,
+                                 return_rows=True, broadcast_limit=limit)
+        assert sorted(r.event_id for r in added.collect()) == [f"e{i:02d}" for i in range(9, 14)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("event_id").distinct().count() == 13

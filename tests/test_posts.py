@@ -1,4 +1,4 @@
-"""Posted-body parsing against the plain-Python judge in tests/posts_reference.py."""
+"""Posted-body parsing against the plain-Python judge in tests/posts_judge.py."""
 
 import collections
 
@@ -7,7 +7,7 @@ import pytest
 
 from adfunnel.plans import posts, sql
 from adfunnel.session import fresh_folder
-from tests import posts_reference as judge
+from tests import posts_judge as judge
 from tests.compare import data_dir, duck
 
 FIELDS = ("event_id", "ts", "user_id", "campaign_id", "channel", "event_type", "cost")

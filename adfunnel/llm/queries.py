@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, language, simhash, toxicity
+from adfunnel.llm import decontamination, language, packing, simhash, toxicity
 from adfunnel.llm.texts import fold, staged
 
 
@@ -47,3 +47,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of 1024, with a checksum of each piece."""
+    return packing.pack(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

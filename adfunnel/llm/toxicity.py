@@ -157,12 +157,12 @@ def _machine(words: list[bytes], texts: np.ndarray, toxic: np.ndarray, landmarks
     place[marks] = np.arange(len(marks))
     ours = place[word] >= 0
     codes, column = np.unique(code[ours], return_inverse=True)
-    features = np.zeros((len(codes) + 1, len(marks)))
+    features = np.zeros((len(codes) + 1, len(marks)), np.float32)
     np.add.at(features, (column, place[word[ours]]), weight[ours])
     at = np.searchsorted(codes, code)
     at[(at == len(codes)) | (codes[np.minimum(at, len(codes) - 1)] != code)] = len(codes)
     near = np.zeros((len(words), len(marks)))
-    bounds = np.searchsorted(word, np.arange(0, len(words) + 500, 500))
+    bounds = np.searchsorted(word, np.arange(0, len(words) + 50, 50))
     for low, high in zip(bounds[:-1], bounds[1:]):
         if high > low:
             part = word[low:high]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from adfunnel.llm import decontamination, language, packing, simhash, toxicity
 from adfunnel.llm.texts import staged
 
+BROADCAST_IDS = 4_000_000  # the most doc_ids (8 bytes each) sent to every executor
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in which no language can be told, as those without a letter."""
@@ -41,7 +43,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     first = F.max(F.col("component_id") == F.col("doc_id"))
     found = staged(simhash.with_component(prints).groupBy("doc_id").agg(
         first.alias("first"), F.count("*").alias("rows")).where("doc_id IS NOT NULL"), "groups")
-    kept = docs.join(found.where(~F.col("first")), "doc_id", "left_anti")
+    others = found.where(~F.col("first")).select("doc_id")
+    if others.count() <= BROADCAST_IDS:  # else the texts are shuffled to meet the ids
+        others = F.broadcast(others)
+    kept = docs.join(others, "doc_id", "left_anti")
     repeated = found.where("first AND rows > 1").select("doc_id")
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, language, packing, simhash, toxicity
+from adfunnel.llm import archives, decontamination, html, language, packing, scoring, simhash, toxicity
 from adfunnel.llm.texts import fold, staged
 
 
@@ -53,3 +53,27 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens in sequences of 1024, with a checksum of each piece."""
     return packing.pack(_table(spark, tables_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable a language model finds each document; a fifth are held out of training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 1
+    model = scoring.fit_scores(docs.where(~held_out))
+    return scoring.with_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to archives and read back, with its payload's length and digest."""
+    index = archives.write_archives(_table(spark, tables_dir, "pages"))
+    return archives.read_records(index).select(
+        F.col("record").cast("long").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html.with_page_text(_table(spark, tables_dir, "pages")).select("page_id", "text")

@@ -14,15 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.texts import slices, staged, text_bytes, words
+from adfunnel.session import fresh_folder
 
 ORDER = 5           # bytes of context
 END = b"\n"
@@ -107,7 +111,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           ["kind", "key", "count"])
 
     for batch in batches:
-        for part in slices(batch.column(0), 4 << 20, 4096):
+        for part in slices(batch.column(0), 1 << 20, 4096):
             flat, _, codes, _ = _prepared(part)
             keys, which = _word_keys(flat)
             held["word"].append((np.append(keys, END_KEY), np.append(np.bincount(which, minlength=len(keys)), len(part))))
@@ -168,10 +172,23 @@ class Trie:
         return total
 
 
+@lru_cache(maxsize=1)
+def _loaded(folder: str) -> tuple[Trie, Lookup]:
+    """The trie and the counts of the frequent words, once for each worker process."""
+    store, path = fs.FileSystem.from_uri(folder)
+
+    def columns(name: str) -> tuple[np.ndarray, np.ndarray]:
+        table = dataset(f"{path}/{name}", filesystem=store, format="parquet").to_table()
+        return table.column("key").to_numpy(), table.column("count").to_numpy()
+
+    codes, counts = columns("bytes")
+    order = np.argsort(codes)
+    return Trie.of(codes[order], counts[order]), Lookup(*columns("words"))
+
+
 @dataclass
 class LanguageModel:
-    trie: Trie
-    frequent: Lookup     # counts of the most frequent words
+    folder: str          # counts of n-grams and of the most frequent words, on shared storage
     rare: DataFrame      # key and count of all other words
     tokens: int          # words and ends in the training texts
     distinct: int
@@ -181,7 +198,7 @@ def fit_scores(docs: DataFrame, text: str = "text", frequent: int = 1_000_000,
                max_nodes: int = 8_000_000) -> LanguageModel:
     """Count the bytes and words of all given texts.
 
-    Every task holds the trie, whose size follows the variety of the languages and not the
+    Every worker process loads the trie from shared storage, whose size follows the variety of the languages and not the
     number of texts; one of over ``max_nodes`` n-grams raises an error.  Of the words,
     whose number keeps growing, at most ``frequent`` are held and the others joined.
     """
@@ -190,14 +207,13 @@ def fit_scores(docs: DataFrame, text: str = "text", frequent: int = 1_000_000,
     grams, words = (counts.where(F.col("kind") == kind).select("key", "count") for kind in ("bytes", "word"))
     if grams.count() > max_nodes:
         raise ValueError(f"the texts have over {max_nodes} different n-grams of {ORDER + 1} bytes")
-    grams = grams.toPandas().sort_values("key")
+    folder = fresh_folder(docs.sparkSession, "language-model")
+    grams.write.parquet(f"{folder}/bytes")
     sizes = words.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).toPandas()
     fits = sizes[sizes["words"].cumsum() <= frequent]
     least = int(fits["count"].min()) if len(fits) else 1 << 62
-    held = words.where(F.col("count") >= least).toPandas()
-    return LanguageModel(Trie.of(grams["key"].to_numpy(), grams["count"].to_numpy()),
-                         Lookup(held["key"].to_numpy(np.int64), held["count"].to_numpy()),
-                         words.where(F.col("count") < least),
+    words.where(F.col("count") >= least).write.parquet(f"{folder}/words")
+    return LanguageModel(folder, words.where(F.col("count") < least),
                          int((sizes["count"] * sizes["words"]).sum()), int(sizes["words"].sum()))
 
 
@@ -208,17 +224,17 @@ def with_scores(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     ``base_score`` is the log10 probability by word frequency alone.  A null text counts as
     empty, which is an end.  Columns of these names are replaced; rows may repeat.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.trie, model.frequent))
+    folder = model.folder
     room = np.log10(model.tokens + 0.5 * (model.distinct + 1))
 
     @F.arrow_udf("struct<score:double,tokens:bigint,known:bigint,base:double,rare:array<bigint>>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, frequent = shared.value
+        trie, frequent = _loaded(folder)
         end = frequent.find(np.array([END_KEY]), 0.0)[0]
         for batch in batches:
             rows = [pa.array([], pa.struct([("score", pa.float64()), ("tokens", pa.int64()), ("known", pa.int64()),
                                             ("base", pa.float64()), ("rare", pa.list_(pa.int64()))]))]
-            for part in slices(batch, 2 << 20, 4096):
+            for part in slices(batch, 1 << 20, 4096):
                 flat, bounds, codes, ends = _prepared(part)
                 keys, which = _word_keys(flat)
                 seen = frequent.find(keys, 0.0)

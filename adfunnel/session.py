@@ -41,21 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and all
-    written tables and checkpoints of a run go below it.  Only when it is unset
-    (a local session, as in tests) is a private folder created and registered.
+    written tables and checkpoints of a run go below it.  Only when it is unset in
+    a local session is a private folder created; a cluster session without it is an
+    error, as its executors could not read one another's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="adfunnel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    else:
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="adfunnel-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,10 +7,12 @@ reason ``<field>_invalid``, and a body or element that is not a well-formed JSON
 object (including one that repeats a key) is ``bad_json``.
 
 Bodies are parsed with Spark's variant type (``try_parse_json``), which keeps JSON
-types, tells an absent field from an explicit null and refuses repeated keys.  A
-batch body is split into element texts with ``from_json(..., array<string>)`` so
-that a bad element is judged alone.  All rules are Column expressions, usable on a
-column or inside a higher-order function over a batch's elements.
+types, tells an absent field from an explicit null and refuses repeated keys.  That
+parser stops after the first JSON value, so a body is parsed inside an array that ends
+in a marker: text after the value breaks the array or moves the marker.  Only a batch
+that this refuses, as when one of its elements repeats a key, is split into element
+texts, so that a bad element is judged alone.  All rules are Column expressions, usable
+on a column or inside a higher-order function over a batch's elements.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+END_OF_BODY = "-- end of the posted body --"
+
 FIELD_ORDER = ["event_id", "ts", "user_id", "campaign_id", "channel", "event_type", "cost"]
 
 
@@ -65,7 +69,7 @@ def _ts_field(v: Column) -> tuple[Column, Column]:
     t = _type_of(f)
     as_text = parse_timestamp_text(F.variant_get(f, "$", "string"))
     seconds = F.try_variant_get(f, "$", "decimal(38,6)")
-    micros = (seconds * F.lit(1_000_000)).try_cast("long")
+    micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("long")
     as_epoch = F.timestamp_micros(micros)
     value = (F.when(t == F.lit("STRING"), as_text)
              .when(_is_number(t), as_epoch))
@@ -124,24 +128,32 @@ def typed_events(df: DataFrame, variant_col: str, keep: list[str]) -> DataFrame:
         "reject_reason")
 
 
+def whole_value(body: Column) -> Column:
+    """The JSON value that is all of a body, else null."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_OF_BODY)
+    return F.when(marked, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_single_events(posts: DataFrame) -> DataFrame:
     """One typed-or-rejected row per post to the single-event route."""
     single = (posts.filter(F.col("route") == F.lit(SINGLE_ROUTE))
-              .select("post_id", F.try_parse_json(F.col("body")).alias("_v")))
+              .select("post_id", whole_value(F.col("body")).alias("_v")))
     return typed_events(single, "_v", ["post_id"])
 
 
 def batch_elements(body: Column) -> Column:
-    """Element texts of a well-formed JSON array body, else null."""
-    trimmed = F.trim(body)
-    parts = F.from_json(body, "array<string>")
-    return F.when(trimmed.startswith("[") & trimmed.endswith("]"), parts)
+    """The elements of a well-formed JSON array body as variants, else null."""
+    whole = whole_value(body)
+    split = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "struct<a:array<string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["a"]
+    return F.when(whole.isNotNull(), F.try_variant_get(whole, "$", "array<variant>")).otherwise(
+        F.transform(split, lambda text: F.try_parse_json(text)))
 
 
 def element_reasons(elements: Column) -> Column:
-    """The reject reason of every element text of a batch, as an array."""
-    return F.transform(F.transform(elements, lambda e: F.try_parse_json(e)),
-                       lambda v: judge_event(v)[0])
+    """The reject reason of every element of a batch, as an array."""
+    return F.transform(elements, lambda v: judge_event(v)[0])
 
 
 def parse_event_batches(posts: DataFrame) -> DataFrame:
@@ -154,11 +166,11 @@ def parse_event_batches(posts: DataFrame) -> DataFrame:
              .select("post_id", batch_elements(F.col("body")).alias("_elems")))
     exploded = batch.select(
         "post_id", F.col("_elems").isNotNull().alias("_is_array"),
-        F.posexplode(F.coalesce("_elems", F.array(F.lit(None).cast("string"))))
-        .alias("_pos", "_text"))
+        F.posexplode(F.coalesce("_elems", F.array(F.try_parse_json(F.lit(None).cast("string")))))
+        .alias("_pos", "_element"))
     parsed = exploded.select(
         "post_id", F.when(F.col("_is_array"), F.col("_pos")).cast("int").alias("position"),
-        F.when(F.col("_is_array"), F.try_parse_json(F.col("_text"))).alias("_v"))
+        F.col("_element").alias("_v"))
     return typed_events(parsed, "_v", ["post_id", "position"])
 
 
@@ -193,9 +205,9 @@ def accepted_batch_events(posts: DataFrame) -> DataFrame:
     judged = batch.select("post_id", "_elems", element_reasons(F.col("_elems")).alias("_r"))
     accepted = judged.filter(F.col("_elems").isNotNull()
                              & (F.size(F.filter("_r", lambda r: r.isNotNull())) == 0))
-    exploded = accepted.select("post_id", F.posexplode("_elems").alias("_pos", "_text"))
+    exploded = accepted.select("post_id", F.posexplode("_elems").alias("_pos", "_v"))
     parsed = exploded.select("post_id", F.col("_pos").cast("int").alias("position"),
-                             F.try_parse_json(F.col("_text")).alias("_v"))
+                             "_v")
     return typed_events(parsed, "_v", ["post_id", "position"]).drop("reject_reason")
 
 

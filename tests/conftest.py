@@ -7,11 +7,9 @@ from adfunnel.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", shuffle_partitions=8, app_name="adfunnel-tests")
     root = str(tmp_path_factory.mktemp("checkpoints"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    session = build_session("local[4]", shuffle_partitions=8, app_name="adfunnel-tests",
+                            extra={"spark.checkpoint.dir": root})
     yield session
 
 

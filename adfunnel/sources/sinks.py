@@ -134,17 +134,41 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
     return spark.read.schema(full).parquet(batch)
 
 
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file into a folder; table scans pass over names that start with ``_``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
+
+
+def finish_stopped_upserts(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
+    """Bring complete staged writes of stopped runs into the table at ``path``.
+
+    Replacing a partition deletes its old files first, so after a stop at that point the
+    staged files are the only copy.  Applying them again after a finished replacement
+    changes nothing, as every upsert starts here.  A mark tells later runs that the files
+    were applied.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(hpath(f"{path.rstrip('/')}/_staging/upsert-*")) or []:
+        staging = status.getPath().toString()
+        if path_exists(spark, f"{staging}/_COMPLETE") and not path_exists(spark, f"{staging}/_APPLIED"):
+            write_table(spark.read.schema(schema).parquet(staging), path, partition_col, mode="overwrite")
+            _mark(spark, staging, "_APPLIED")
+
+
 def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
            schema: StructType, partition_col: str, partition_expr=None) -> None:
     """Upsert ``updates`` into the table at ``path``, rewriting only touched partitions.
 
     ``partition_expr`` derives the partition value from a row when the partition
     column is not itself a key column (the hourly table is partitioned by the UTC
-    date of its hour).
+    date of its hour).  An upsert that was stopped halfway is finished first.
     """
     if partition_expr is not None:
         updates = updates.withColumn(partition_col, partition_expr)
     part_field = next((f for f in updates.schema.fields if f.name == partition_col))
+    finish_stopped_upserts(spark, path, _with_partition(schema, part_field), partition_col)
     stored = read_stored(spark, path, schema, part_field)
     touched = updates.select(partition_col).distinct()
     kept = (stored.join(touched, partition_col, "left_semi")
@@ -152,6 +176,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
     merged = kept.unionByName(updates.select(*stored.columns))
     staging = _staging(path, "upsert")
     write_table(merged, staging, partition_col)
+    _mark(spark, staging, "_COMPLETE")
     staged = spark.read.schema(stored.schema).parquet(staging)
     write_table(staged, path, partition_col, mode="overwrite")
     _remove(spark, staging)

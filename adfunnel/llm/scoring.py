@@ -155,7 +155,7 @@ class Trie:
             else:
                 trie.unseen = -np.log10(max(256 - len(codes), 1))
             trie.bytes.append(Lookup(codes, np.log10(chance)))
-            trie.escapes.append(Lookup(codes[first] >> 8, np.log10(np.minimum(escape, 1))))
+            trie.escapes.append(Lookup(codes[first] >> 8, np.log10(escape)))
         return trie
 
     def lengths(self, codes: np.ndarray) -> np.ndarray:

@@ -167,4 +167,6 @@ def read_records(index: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return (index.repartition("bundle").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, RECORD))
+    # A set number of partitions: the index is far smaller than the records it stands for.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(tasks, "bundle").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, RECORD))

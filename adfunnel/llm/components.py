@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest path.
     """
     a, b = (F.col(name) for name in edges.columns)
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct()
+    edges = staged(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct(),
+                   "links")
     before = None
     while True:
         edges = staged(_small_star(_large_star(edges)), "components")

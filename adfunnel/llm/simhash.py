@@ -67,14 +67,20 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = 4,
     return docs.withColumn(fingerprint, simhash(F.col(text)))
 
 
+def _home(prints: np.ndarray, half: np.ndarray | int) -> np.ndarray:
+    """The grid cell at distance 0: the number of ones in each two-bit segment of a half."""
+    bits = prints.view(np.uint64)
+    counts = bits - ((bits >> np.uint64(1)) & np.uint64(0x5555555555555555))
+    half = np.asarray(half)
+    return (counts >> (32 * half).astype(np.uint64) & np.uint64(0xFFFFFFFF)).astype(np.int64) | half << 32
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Enter each fingerprint in the grid cells at distance 0 and 1 of either half."""
     for batch in batches:
         prints = batch.column("fingerprint").to_numpy()
-        bits = prints.view(np.uint64)
-        counts = bits - ((bits >> np.uint64(1)) & np.uint64(0x5555555555555555))
         for half in (0, 1):
-            here = ((counts >> np.uint64(32 * half)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            here = _home(prints, half)
             cells, rows = [here], [np.arange(len(here))]
             for segment in range(0, 32, 2):
                 count = here >> segment & 3
@@ -83,7 +89,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append(np.flatnonzero(there))
             rows = np.concatenate(rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(cells) | half << 32), pa.array(prints[rows]),
+                [pa.array(np.concatenate(cells)), pa.array(prints[rows]),
                  batch.column("id").take(pa.array(rows))], ["cell", "fingerprint", "id"])
 
 
@@ -100,6 +106,21 @@ def _links(bits: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
             yield from ((root, other) for other in found)
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as keep the same numbers connected: each to the smallest it can reach."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        for end in (a, b):
+            np.minimum.at(root, root[end], low)
+        while (root[root] != root).any():
+            root = root[root]
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[root[linked]], nodes[linked]
+
+
 def _search(distance: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the fingerprints of each cell; the rows of a cell follow one another."""
@@ -111,11 +132,14 @@ def _search(distance: int):
             cell = table.column("cell").to_numpy()
             done = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
             held = table.slice(done)
-            cell, bits = cell[:done], table.column("fingerprint").to_numpy()[:done].view(np.uint64)
+            cell, prints = cell[:done], table.column("fingerprint").to_numpy()[:done]
+            bits, home = prints.view(np.uint64), _home(prints, cell >> 32)
             first = np.flatnonzero(np.diff(cell, prepend=-1))
             size = np.diff(np.append(first, done))
             a, b = [], []
             for at, count in zip(first[size > PAIRWISE], size[size > PAIRWISE]):
+                if home[at] != cell[at] and (home[at:at + count] == home[at]).all():
+                    continue  # all of them meet in their own cell
                 for x, y in _links(bits[at:at + count], distance):
                     a.append(at + x)
                     b.append(at + y)
@@ -124,12 +148,15 @@ def _search(distance: int):
             a, b = [np.array(a, np.int64)], [np.array(b, np.int64)]
             while len(row := row[row + step < last[row]]):
                 near = row[np.bitwise_count(bits[row] ^ bits[row + step]) <= distance]
+                near = near[(home[near] == cell[near]) | (home[near] != home[near + step])]
                 a.append(near)
                 b.append(near + step)
                 step += 1
+            # A fingerprint has rows in many cells, and all of them are one node.
+            _, node, number = np.unique(bits, return_index=True, return_inverse=True)
+            ends = _forest(number[np.concatenate(a)], number[np.concatenate(b)])
             ids = table.column("id")
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(np.concatenate(side))) for side in (a, b)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(node[end])) for end in ends], ["a", "b"])
 
     return search
 

@@ -105,6 +105,24 @@ def test_cell_links_connect_what_all_pairs_connect(seed):
     assert group == whole and len(links) < len(bits)
 
 
+def test_dense_group_gives_few_links_and_the_right_components(spark):
+    pick = np.random.default_rng(3)
+    centre = pick.integers(0, 1 << 63, 4, np.uint64)
+    flips = [sum(1 << int(bit) for bit in pick.choice(64, 3, replace=False)) for _ in range(600)]
+    bits = np.unique([int(centre[i % 4]) ^ flip for i, flip in enumerate(flips)]).astype(np.uint64)
+    docs = spark.createDataFrame([(i, int(x)) for i, x in enumerate(bits.view(np.int64))], "doc_id long, fingerprint long")
+    want = np.arange(len(bits))
+    near = np.bitwise_count(bits[:, None] ^ bits) <= 4
+    while ((lower := np.where(near, want, len(bits)).min(1)) != want).any():
+        want = lower
+    assert {r.doc_id: r.component_id for r in simhash.with_component(docs).collect()} == dict(enumerate(want.tolist()))
+
+
+def test_a_forest_keeps_chains_connected():
+    a, b = simhash._forest(np.array([5, 3, 9, 9, 7]), np.array([3, 9, 5, 9, 8]))
+    assert sorted(zip(a.tolist(), b.tolist())) == [(3, 5), (3, 9), (7, 8)]
+
+
 def test_decontamination_matches_brute_force(spark):
     items = [prose(i, words=n) for i, n in enumerate((25, 12, 10, 3, 1))] + [None, "", prose(0, words=25)]
     benchmark = spark.createDataFrame([(i, x) for i, x in enumerate(items)], "item_id long, text string")

@@ -152,6 +152,24 @@ def checked_hour(triggered_at: Column | str = "triggered_at") -> Column:
     return plus_hours(utc_hour(triggered_at), -1)
 
 
+def resolved_alerts(alerts: DataFrame, hourly: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """The open alerts whose key recovered in a later complete hour, with ``resolved_at`` set.
+
+    A key has recovered in an hour whose CTR lies less than the alert's threshold below the
+    alert's own baseline; the alert is resolved when the first such hour ends.  Alerts with a
+    baseline of 0 stay open.
+    """
+    open_alerts = alerts.where((F.col("metric") == METRIC) & F.col("resolved_at").isNull()).alias("a")
+    complete = hourly.where(F.col("hour") < ts_lit(floor_hour(as_of))).select(*KEY, "hour", "ctr").alias("h")
+    drop = F.round(relative_drop("a.baseline_value", "h.ctr"), DROP_DECIMALS)
+    recovered = ((F.col("h.hour") > checked_hour("a.triggered_at")) & (drop < F.col("a.threshold_value")))
+    for name in KEY:
+        recovered = recovered & (F.col(f"a.{name}") == F.col(f"h.{name}"))
+    first = (open_alerts.join(complete, recovered).groupBy("a.alert_id")
+             .agg(plus_hours(F.min("h.hour"), 1).alias("resolved_at")))
+    return alerts.drop("resolved_at").join(first, "alert_id").select(*ALERT_COLUMNS)
+
+
 def repeat_alerts(alerts: DataFrame) -> DataFrame:
     """Keys alerted more than once for the same checked hour."""
     first = F.min(F.struct("triggered_at", "alert_id"))

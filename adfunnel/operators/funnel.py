@@ -47,6 +47,19 @@ def realtime_funnel(events: DataFrame, as_of: dt.datetime | str, minutes: int =
             .orderBy(F.desc("clicks"), *KEY))
 
 
+def funnel_by_user(events: DataFrame, as_of: dt.datetime | str, minutes: int = 60) -> DataFrame:
+    """The rows of ``realtime_funnel`` with the distinct users at each stage beside them.
+
+    Users are counted at each stage on its own.  Events are first counted per user, which
+    combines before the shuffle, so one aggregation serves all four distinct counts.
+    """
+    per_user = funnel_counts(events_in_range(events, funnel_start(as_of, minutes), None), [*KEY, "user_id"])
+    users = [F.count_if(F.col(c) > 0).alias(f"{c[:-1]}_users") for c in COUNT_COLUMNS]
+    return (per_user.groupBy(*KEY)
+            .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS], *users)
+            .orderBy(F.desc("clicks"), *KEY))
+
+
 def funnel_totals(funnel: DataFrame) -> DataFrame:
     """Sums of the four counts over all funnel rows and the ratios of those sums.
 

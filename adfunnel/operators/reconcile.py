@@ -34,9 +34,8 @@ def store_reconciliation(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     return joined.select(*KEY, "day", *cols, matches.alias("matches"))
 
 
-def hourly_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Keys whose stored hourly values differ from a recomputation, or lack a side."""
-    key = [*KEY, "hour"]
+def _drift(stored: DataFrame, recomputed: DataFrame, key: list[str], shown: list[str]) -> DataFrame:
+    """Keys whose stored values differ from a recomputation, or lack a side."""
     s = stored.select(*key, F.lit(True).alias("_s"),
                       *[F.col(c).alias(f"stored_{c}") for c in DRIFT_COMPARED])
     n = recomputed.select(*key, F.lit(True).alias("_n"),
@@ -49,5 +48,14 @@ def hourly_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
               .when(F.col("_n").isNull(), F.lit("not_recomputed"))
               .when(differs, F.lit("changed")))
     return (joined.withColumn("status", status).filter(F.col("status").isNotNull())
-            .select(*key, "status", "stored_impressions", "new_impressions",
-                    "stored_clicks", "new_clicks", "stored_cost", "new_cost"))
+            .select(*key, "status", *[f"{side}_{c}" for c in shown for side in ("stored", "new")]))
+
+
+def hourly_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Stored hours that differ from a recomputation, with impressions, clicks and cost."""
+    return _drift(stored, recomputed, [*KEY, "hour"], ["impressions", "clicks", "cost"])
+
+
+def daily_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Stored days that differ from a recomputation, with all compared values."""
+    return _drift(stored, recomputed, [*KEY, "day"], DRIFT_COMPARED)

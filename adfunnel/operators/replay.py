@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.rates import rate_columns
-from adfunnel.functions.time import MICROS_PER_MINUTE, plus_hours, plus_minutes, utc_hour
+from adfunnel.functions.time import (
+    MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, seconds_between, utc_date, utc_hour,
+)
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators.rollups import STAGE_COLUMNS, stage_counts, zero_money
 from adfunnel.schemas import HOURLY_COLUMNS, KEY
@@ -87,6 +89,17 @@ def late_events_by_hour(arrivals: DataFrame) -> DataFrame:
                  F.max(F.when(missed, delay)).alias("max_delay_seconds")))
 
 
+def late_events_by_day(arrivals: DataFrame) -> DataFrame:
+    """Accepted events per key and UTC day, and those arriving after the midnight that ends it."""
+    day = utc_date("ts")
+    midnight = plus_hours(date_start(day), 24)
+    missed = F.col("received_at") > midnight
+    return (arrivals.groupBy(*KEY, day.alias("day"))
+            .agg(F.count("*").alias("events"), F.count_if(missed).alias("missed"),
+                 F.count_if(missed & (F.col("event_type") == "ad_click")).alias("missed_clicks"),
+                 F.max(F.when(missed, seconds_between(F.col("received_at"), midnight))).alias("max_delay_seconds")))
+
+
 def alert_schedule(arrivals: DataFrame, threshold_drop: float = alert_ops.THRESHOLD_DROP,
                    baseline_hours: int = alert_ops.BASELINE_HOURS) -> DataFrame:
     """Alerts the 15-minute check would have written, run after each hourly run.

@@ -21,6 +21,13 @@ def realtime_funnel(spark: SparkSession, tables_dir: str, as_of: str = defaults.
     return funnel_ops.realtime_funnel(events, as_of, minutes)
 
 
+def funnel_by_user(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF,
+                   minutes: int = defaults.FUNNEL_MINUTES) -> DataFrame:
+    """The realtime funnel with the distinct users at each stage."""
+    events = accepted_between(spark, tables_dir, funnel_ops.funnel_start(as_of, minutes))
+    return funnel_ops.funnel_by_user(events, as_of, minutes)
+
+
 def funnel_totals(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF,
                   minutes: int = defaults.FUNNEL_MINUTES) -> DataFrame:
     """Overall totals and conversion rates of the realtime window."""

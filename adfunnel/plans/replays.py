@@ -28,6 +28,18 @@ def hourly_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.hourly_drift(tables.hourly_store(spark, tables_dir), recomputed)
 
 
+def daily_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored daily rows that differ from a recomputation over accepted events."""
+    use_utc(spark)
+    recomputed = rollups.daily_metrics(accepted(spark, tables_dir))
+    return reconcile.daily_drift(tables.daily_store(spark, tables_dir), recomputed)
+
+
+def late_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events per day that arrived after the daily job's single run."""
+    return replay.late_events_by_day(accepted_arrivals(spark, tables_dir))
+
+
 def late_events_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events per hour that arrived after the hourly job's last run."""
     return replay.late_events_by_hour(accepted_arrivals(spark, tables_dir))

@@ -457,3 +457,45 @@ SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, campaign_i
 FROM spread
 GROUP BY window_start, campaign_id, channel
 """
+
+FUNNEL_BY_USER = f"""
+WITH {ACCEPTED_CTE}
+SELECT campaign_id, channel, {_COUNTS},
+  {", ".join(f"count(DISTINCT user_id) FILTER (WHERE event_type = '{event}') AS {stage}_users" for event, stage in
+             [("ad_impression", "impression"), ("ad_click", "click"), ("signup", "signup"), ("activation", "activation")])}
+FROM accepted
+WHERE timezone('UTC', ts) >= TIMESTAMP '2026-06-29 23:20:00'
+GROUP BY 1, 2
+ORDER BY clicks DESC, campaign_id, channel
+"""
+
+DAILY_STORE_DRIFT = f"""
+WITH n AS ({DAILY_METRICS})
+SELECT campaign_id, channel, day,
+  CASE WHEN s.campaign_id IS NULL THEN 'missing_in_store'
+       WHEN n.campaign_id IS NULL THEN 'not_recomputed' ELSE 'changed' END AS status,
+  {", ".join(f"s.{c} AS stored_{c}, n.{c} AS new_{c}" for c in [*_DAILY_5, "total_cost"])}
+FROM daily_store s FULL OUTER JOIN n USING (campaign_id, channel, day)
+WHERE s.campaign_id IS NULL OR n.campaign_id IS NULL
+   OR {" OR ".join(f"s.{c} IS DISTINCT FROM n.{c}" for c in [*_DAILY_5, "total_cost"])}
+"""
+
+LATE_EVENTS_BY_DAY = f"""
+WITH {ACCEPTED_CTE},
+a AS (SELECT *, timezone('UTC', received_at) AS r, event_date + INTERVAL 1 DAY AS midnight FROM accepted)
+SELECT campaign_id, channel, event_date AS day, count(*) AS events,
+       count(*) FILTER (WHERE r > midnight) AS missed,
+       count(*) FILTER (WHERE r > midnight AND event_type = 'ad_click') AS missed_clicks,
+       max(CASE WHEN r > midnight THEN (epoch_us(r) - epoch_us(midnight)) / 1e6 END) AS max_delay_seconds
+FROM a GROUP BY 1, 2, 3
+"""
+
+ALERT_RESOLUTION = f"""
+SELECT {_ALERT_COLS.replace("resolved_at", """coalesce(resolved_at, (
+    SELECT min(h.hour) + INTERVAL 1 HOUR FROM hourly_store h
+    WHERE a.metric = 'ctr_drop' AND h.campaign_id = a.campaign_id AND h.channel = a.channel
+      AND h.hour >= date_trunc('hour', a.triggered_at)
+      AND h.hour + INTERVAL 1 HOUR <= TIMESTAMPTZ '2026-06-30 00:20:00+00' AND a.baseline_value <> 0
+      AND round((a.baseline_value - h.ctr) / a.baseline_value, 9) < a.threshold_value)) AS resolved_at""")}
+FROM alert_log a
+"""

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adfunnel.functions.time import utc_date
@@ -29,6 +28,7 @@ from adfunnel.sources import sinks, tables
 EVENT_DATE = StructField("event_date", DateType(), True)
 HOUR_DATE = StructField("date", DateType(), True)
 DAY = StructField("day", DateType(), True)
+ALERT_DATE = StructField("date", DateType(), True)
 
 QUARANTINE = StructType([*DELIVERED_EVENTS.fields, StructField("reject_reason", StringType(), True)])
 
@@ -66,7 +66,12 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_stored(spark, path, ALERTS).select(*ALERT_COLUMNS)
+    return sinks.read_stored(spark, path, ALERTS, ALERT_DATE).select(*ALERT_COLUMNS)
+
+
+def seed_alerts(alerts: DataFrame, path: str) -> None:
+    """Write a snapshot of the alert log, partitioned by the UTC date of the trigger time."""
+    sinks.seed_table(alerts, path, ALERT_DATE.name, utc_date("triggered_at"))
 
 
 def upsert_hourly(spark: SparkSession, updates: DataFrame, path: str) -> None:
@@ -100,8 +105,20 @@ def backfill_daily(spark: SparkSession, events: DataFrame, path: str) -> None:
 
 def append_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> DataFrame:
     """Append alerts whose alert_id is not in the log yet; return the appended rows."""
-    return sinks.append_new(spark, alerts.select(*ALERT_COLUMNS), path, ["alert_id"], ALERTS,
-                            return_rows=True)
+    dated = alerts.select(*ALERT_COLUMNS, utc_date("triggered_at").alias(ALERT_DATE.name))
+    return sinks.append_new(spark, dated, path, ["alert_id"], ALERTS, ALERT_DATE,
+                            return_rows=True).select(*ALERT_COLUMNS)
+
+
+def resolve_alerts(spark: SparkSession, hourly: DataFrame, path: str, as_of: dt.datetime | str) -> None:
+    """Write the times at which open alerts were resolved into the log.
+
+    Only the dates of newly resolved alerts are rewritten; a stopped run is finished by the
+    next one, and a repeated run finds nothing left to resolve.
+    """
+    sinks.finish_stopped_upserts(spark, path, sinks.with_partition(ALERTS, ALERT_DATE), ALERT_DATE.name)
+    found = alert_ops.resolved_alerts(read_alerts(spark, path), hourly, as_of)
+    sinks.upsert(spark, found, path, ["alert_id"], ALERTS, ALERT_DATE.name, utc_date("triggered_at"))
 
 
 def detect_and_append(spark: SparkSession, hourly: DataFrame, alerts_path: str,
@@ -152,7 +169,7 @@ def _daily_copy(spark: SparkSession, tables_dir: str) -> str:
 
 def _alert_log_copy(spark: SparkSession, tables_dir: str) -> str:
     path = f"{fresh_folder(spark, 'alerts')}/alert_log"
-    sinks.seed_table(tables.alert_log(spark, tables_dir), path)
+    seed_alerts(tables.alert_log(spark, tables_dir), path)
     return path
 
 
@@ -214,4 +231,9 @@ def backfill_alerts(spark: SparkSession, tables_dir: str,
                               threshold_drop, baseline_hours)
 
 
-__all__ = ["F"]
+def alert_resolution(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """The alert log after marking the alerts resolved whose keys have recovered."""
+    use_utc(spark)
+    path = _alert_log_copy(spark, tables_dir)
+    resolve_alerts(spark, tables.hourly_store(spark, tables_dir), path, as_of)
+    return read_alerts(spark, path)

@@ -97,7 +97,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str,
     root = fresh_folder(spark, "stream-alerts")
     hourly, alerts = f"{root}/hourly_metrics", f"{root}/alert_log"
     seed = tables.alert_log(spark, tables_dir)
-    sinks.seed_table(seed, alerts)
+    stores.seed_alerts(seed, alerts)
     step = jobs.alerts_after_hourly(spark, hourly, alerts, threshold_drop, baseline_hours)
     q = jobs.hourly_stream(spark, _delivered_stream(spark, tables_dir), f"{root}/arrivals",
                            hourly, f"{root}/checkpoint", after_batch=step)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from adfunnel.session import path_exists, stored_bytes
 
 
-def _with_partition(schema: StructType, partition: StructField | None) -> StructType:
+def with_partition(schema: StructType, partition: StructField | None) -> StructType:
     if partition is None or partition.name in schema.fieldNames():
         return schema
     return StructType([*schema.fields, partition])
@@ -35,7 +35,7 @@ def _with_partition(schema: StructType, partition: StructField | None) -> Struct
 def read_stored(spark: SparkSession, path: str, schema: StructType,
                 partition: StructField | None = None) -> DataFrame:
     """Read a stored table with its declared schema (empty when it does not exist)."""
-    full = _with_partition(schema, partition)
+    full = with_partition(schema, partition)
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
@@ -120,7 +120,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         stored_keys = _stored_matches(stored_keys, rows.select(*key).distinct(), key,
                                       broadcast_limit)
-    full = _with_partition(schema, partition)
+    full = with_partition(schema, partition)
     new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
     part_name = partition.name if partition is not None else None
     if not return_rows:
@@ -168,7 +168,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
     if partition_expr is not None:
         updates = updates.withColumn(partition_col, partition_expr)
     part_field = next((f for f in updates.schema.fields if f.name == partition_col))
-    finish_stopped_upserts(spark, path, _with_partition(schema, part_field), partition_col)
+    finish_stopped_upserts(spark, path, with_partition(schema, part_field), partition_col)
     stored = read_stored(spark, path, schema, part_field)
     touched = updates.select(partition_col).distinct()
     kept = (stored.join(touched, partition_col, "left_semi")

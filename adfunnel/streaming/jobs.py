@@ -13,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 from adfunnel.functions.time import (
-    MICROS_PER_HOUR, MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, utc_date, utc_hour, utc_minute,
+    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, utc_date, utc_hour, utc_minute,
 )
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import replay, rollups, validation
@@ -30,6 +30,7 @@ WINDOW_MINUTES = 60
 ARRIVALS = StructType([*RAW_EVENTS.fields, StructField("received_at", TimestampType(), True)])
 ARRIVAL_COLUMNS = ARRIVALS.fieldNames()
 MINUTE = StructField("date", DateType(), True)
+CLOCK = StructType([StructField("micros", LongType(), True)])
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -116,7 +117,7 @@ def daily_from_arrivals(arrivals: DataFrame, touched_days: DataFrame) -> DataFra
 
 def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
                   hourly_path: str, checkpoint: str,
-                  after_batch: Callable[[DataFrame, int], None] | None = None,
+                  after_batch: Callable[[DataFrame, DataFrame, int], None] | None = None,
                   **kw) -> StreamingQuery:
     """Maintain the hourly rollup from the delivered stream.
 
@@ -124,7 +125,7 @@ def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
     minutes (the last five-minute run for H); later arrivals never reach it.
     Each micro-batch recomputes, from the stored arrivals, exactly the (key,
     hour)s its events touch and upserts them, so a replayed batch rewrites the
-    same values.
+    same values.  ``after_batch`` gets the batch, the touched hours and the batch's id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -134,7 +135,7 @@ def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
         rows = hourly_from_arrivals(stored, touched)
         stores.upsert_hourly(spark, rows, hourly_path)
         if after_batch is not None:
-            after_batch(touched, batch_id)
+            after_batch(batch, touched, batch_id)
         touched.unpersist()
         batch.unpersist()
     return run(delivered, handle, checkpoint, **kw)
@@ -166,11 +167,6 @@ MINUTE_COUNTS = StructType([
     StructField("minute", TimestampType(), True),
     *[StructField(c, LongType(), True) for c in COUNT_COLUMNS],
 ])
-WINDOW_COUNTS = StructType([
-    StructField("window_start", TimestampType(), True),
-    StructField("window_end", TimestampType(), True),
-    *[f for f in MINUTE_COUNTS.fields if f.name != "minute"],
-])
 
 
 def window_rows(minutes: DataFrame, touched: DataFrame | None = None) -> DataFrame:
@@ -223,19 +219,34 @@ def funnel_windows(spark: SparkSession, minutes_path: str) -> DataFrame:
 def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
                         threshold_drop: float = alert_ops.THRESHOLD_DROP,
                         baseline_hours: int = alert_ops.BASELINE_HOURS
-                        ) -> Callable[[DataFrame, int], None]:
-    """A step to run after each hourly upsert: check the touched hours, append alerts.
-
-    The touched hours and the hours whose baseline window contains them are
-    re-checked with the windowed detector over the stored hourly table; alert
-    ids are deterministic per key and hour, so re-checks append nothing twice.
-    Only the hourly partitions within the baseline span of the touched dates are
-    read: a re-checked hour's baseline lies inside them, so its result is exact.
+                        ) -> Callable[[DataFrame, DataFrame, int], None]:
+    """A step to run after each hourly upsert: check complete hours, append alerts.
+
+    The latest arrival seen is the clock.  An hour is complete once the clock has passed
+    the last moment at which events still count for it, so half an hour's events never
+    raise an alert.  Checked are the hours that became complete since the last batch,
+    whether or not new events touched them, the complete hours that were touched, and
+    those whose baseline window contains a touched hour.  Alert ids are deterministic per
+    key and hour, so re-checks append nothing twice.  Only the hourly partitions within
+    the baseline span of these hours are read.
+
+    The clock is kept beside the log, in one of two places in turn, so that a batch that
+    is run again after a stop starts from the clock of the batch before it.
     """
     margin = baseline_hours // 24 + 2
 
-    def step(touched: DataFrame, batch_id: int) -> None:
+    def kept_clock(batch_id: int) -> str:
+        return f"{alerts_path.rstrip('/')}/_clock/{batch_id % 2}"
+
+    def step(batch: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        before = sinks.read_stored(spark, kept_clock(batch_id - 1), CLOCK).first() if batch_id else None
+        before = before.micros if before else None
+        latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        clock = max((x for x in (before, latest) if x is not None), default=0)
+        lateness = HOURLY_LATENESS_MINUTES * MICROS_PER_MINUTE
+        first, last = ((x - lateness) // MICROS_PER_DAY for x in (clock if before is None else before, clock))
         dates = {r[0] for r in touched.select(utc_date("hour")).distinct().collect()}
+        dates |= {dt.date(1970, 1, 1) + dt.timedelta(days=day) for day in range(first, last + 1)}
         span = sorted({d + dt.timedelta(days=k) for d in dates for k in range(-margin, margin + 1)})
         hourly = (sinks.read_stored(spark, hourly_path, HOURLY_METRICS, stores.HOUR_DATE)
                   .filter(F.col("date").isin(span)).select(*HOURLY_COLUMNS))
@@ -245,8 +256,11 @@ def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
             F.sequence(F.lit(0), F.lit(baseline_hours - 1)),
             lambda k: F.timestamp_micros(F.unix_micros("hour") + k.cast("long")
                                          * F.lit(MICROS_PER_HOUR)))).alias("hour")).distinct()
-        found = found.join(spread, [*KEY, "hour"], "left_semi")
+        end = F.unix_micros("hour") + F.lit(lateness)
+        newly = end >= F.lit(clock if before is None else before)
+        found = (found.where(end < F.lit(clock))
+                 .join(spread.withColumn("_touched", F.lit(True)), [*KEY, "hour"], "left")
+                 .where(newly | F.col("_touched")))
         stores.append_alerts(spark, found.select(*ALERT_COLUMNS), alerts_path)
+        sinks.write_table(spark.range(1).select(F.lit(clock).cast("long").alias("micros")), kept_clock(batch_id))
     return step
-
-

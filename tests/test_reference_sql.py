@@ -47,13 +47,17 @@ CASES = [
     (replays.hourly_store_drift, sql.HOURLY_STORE_DRIFT),
     (replays.late_events_by_hour, sql.LATE_EVENTS_BY_HOUR),
     (replays.scheduled_hourly_replay, sql.SCHEDULED_HOURLY_REPLAY),
+    (dashboard.funnel_by_user, sql.FUNNEL_BY_USER),
+    (replays.daily_store_drift, sql.DAILY_STORE_DRIFT),
+    (replays.late_events_by_day, sql.LATE_EVENTS_BY_DAY),
+    (stores.alert_resolution, sql.ALERT_RESOLUTION),
     (streams.stream_land_ad_events, sql.ACCEPTED_EVENTS),
     (streams.stream_hourly_metrics, sql.SCHEDULED_HOURLY_REPLAY),
     (streams.stream_daily_metrics, sql.STREAM_DAILY_METRICS),
     (streams.stream_funnel, sql.STREAM_FUNNEL),
 ]
 
-ORDERED = {dashboard.realtime_funnel, dashboard.campaign_scorecard, dashboard.clicks_by_campaign,
+ORDERED = {dashboard.realtime_funnel, dashboard.funnel_by_user, dashboard.campaign_scorecard, dashboard.clicks_by_campaign,
            dashboard.campaign_kpis, alerting.active_alerts, alerting.alert_feed}
 
 

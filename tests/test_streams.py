@@ -8,6 +8,7 @@ from adfunnel.schemas import DELIVERED_EVENTS, RAW_EVENTS
 from adfunnel.session import fresh_folder
 from adfunnel.sources import tables
 from adfunnel.streaming import jobs
+from tests.builders import delivered
 from tests.compare import assert_same, data_dir, duck
 
 
@@ -86,3 +87,26 @@ def test_streamed_alerts_cover_the_final_hourly_history(spark):
                                          alert_ops.BASELINE_HOURS)
     final_ids = {r.alert_id for r in history.select("alert_id").collect()} - seed
     assert final_ids <= set(ids)
+
+
+def test_streamed_alerts_wait_for_complete_hours(spark):
+    root = fresh_folder(spark, "alert-hours")
+    source, hourly, alerts = f"{root}/source", f"{root}/hourly", f"{root}/alerts"
+
+    def events(campaign, hour, kind, count, minute=10):
+        return [(f"{campaign}-{hour}-{kind}-{i}", f"2026-06-01T{hour:02}:{minute}:00", kind, "u", campaign, "google",
+                 None, f"2026-06-01T{hour:02}:{minute + 1}:00", hour * 1000 + minute * 10 + i) for i in range(count)]
+
+    def stream(rows):
+        delivered(spark, rows).write.mode("append").parquet(source)
+        jobs.hourly_stream(spark, jobs.file_stream(spark, source, DELIVERED_EVENTS), f"{root}/arrivals", hourly,
+                           f"{root}/checkpoint", after_batch=jobs.alerts_after_hourly(spark, hourly, alerts)
+                           ).awaitTermination()
+        return [(r.campaign_id, r.triggered_at.hour) for r in stores.read_alerts(spark, alerts).collect()]
+
+    usual = [row for name in ("steady", "falls") for row in events(name, 8, "ad_impression", 4) + events(name, 8, "ad_click", 2)]
+    assert stream(usual + events("steady", 9, "ad_impression", 4) + events("falls", 9, "ad_impression", 4)) == []
+    assert stream(events("steady", 9, "ad_click", 2, minute=40)) == []
+    # Nothing new reaches hour 9, but it is complete by now.
+    assert stream(events("other", 12, "ad_impression", 1)) == [("falls", 10)]
+    assert stream(events("other", 13, "ad_impression", 1)) == [("falls", 10)]

@@ -19,8 +19,13 @@ BROADCAST_IDS = 4_000_000  # the most doc_ids (8 bytes each) sent to every execu
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told, as those without a letter."""
+    """Drop texts in which no language can be told, as those without a letter.
+
+    If no document names its language there is nothing to learn from, and every text with a letter stays.
+    """
     model = language.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.with_language(docs, model, language="_language", score="_certainty")
     return found.where(F.col("_language") != language.UNDETERMINED).select(docs.columns)
 

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adfunnel.llm import (
     archives, chats, decontamination, fingerprints, html, language, packing, scoring, simhash, toxicity,
 )
@@ -47,6 +48,12 @@ def test_language_held_out_and_odd_rows(spark):
     assert language.with_language(table(spark, ["abc"]), None).first().lang_pred == "und"
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = table(spark, [prose(1), prose(2, "bb"), *ODD])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert [r.doc_id for r in kept] == [0, 1, *(2 + i for i, x in enumerate(ODD) if re.search("[^\\W\\d_]", x or ""))]
+
+
 def test_toxicity_finds_gapped_insults_in_held_out_texts(spark):
     def toxic(i, insults):
         words = prose(i).split()

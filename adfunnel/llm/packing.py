@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from pyspark.sql.window import Window
 from adfunnel.llm.texts import slices, staged
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG = 100_000  # characters of white space that are not left to SPLIT, whose search backtracks through them
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 END_OF_TEXT = 0
 GRAIN = 4  # lengths are rounded up to multiples of this in the plan
 BROADCAST_BYTES = 64 << 20
@@ -40,6 +43,23 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, in which the names of special tokens are ordinary text.
+
+    As SPLIT has it, a run of white space is one part but for its last character, which
+    goes with what follows.
+    """
+    if len(text) < LONG:
+        return encoding.encode_to_numpy(text)
+    parts, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[start:run.start()]),
+                  np.array(encoding._encode_single_piece(text[run.start():stop]), np.uint32)]
+        start = stop
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:])])
+
+
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int, key: str = "doc_id",
              text: str = "text") -> DataFrame:
     """Cut each whole text's tokens, closed by id 0, into pieces of ``capacity`` and a rest.
@@ -58,7 +78,7 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int, key: str = "doc_id
             for part in slices(batch.column("text"), 4 << 20, 4096):
                 rows = []
                 for at, value in enumerate(part.to_pylist(), done):
-                    ids = np.append(encoding.encode_to_numpy(value or ""), np.uint32(END_OF_TEXT)).astype("<u4")
+                    ids = np.append(token_ids(encoding, value or ""), np.uint32(END_OF_TEXT)).astype("<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         size = -(-len(piece) // GRAIN)

@@ -169,6 +169,16 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 1_100_000 + "b" + "\n\u3000" * 60_000 + "c", "\t " * 600_000, "x  " + "y" * 100_000 + " \n" * 50_000 + "\x1c."])
+def test_long_white_space_has_the_tokenizers_ids(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        found = packing.token_ids(packing._encoding(file.read()), text)
+    assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_scores_are_probabilities_and_prefer_known_language(spark):
     model = scoring.fit_scores(table(spark, [prose(i) for i in range(80)]), frequent=20)
     found = scoring.with_scores(table(spark, [prose(99), prose(99, "bb"), *ODD]), model).collect()

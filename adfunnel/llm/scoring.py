@@ -14,21 +14,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyarrow.dataset import dataset
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adfunnel.llm.texts import slices, staged, text_bytes, words
 from adfunnel.session import fresh_folder
 
 ORDER = 5           # bytes of context
+LOW = 2             # orders below this have few contexts, which every worker holds
 END = b"\n"
 FLUSH = 1_000_000   # distinct keys that a task counts before it passes them on
 
@@ -134,6 +137,7 @@ class Trie:
     bytes: list[Lookup] = field(default_factory=list)
     escapes: list[Lookup] = field(default_factory=list)
     unseen: float = -np.log10(256)
+    whole: bool = True  # else it lacks rare contexts
 
     @classmethod
     def of(cls, codes: np.ndarray, counts: np.ndarray) -> Trie:
@@ -158,8 +162,24 @@ class Trie:
             trie.escapes.append(Lookup(codes[first] >> 8, np.log10(escape)))
         return trie
 
+    @classmethod
+    def held(cls, nodes: pa.Table, orders: int, whole: bool) -> Trie:
+        """A trie of the n-grams of some contexts, as ``_levels`` gives them."""
+        order, codes, chance, escape = (nodes.column(name).to_numpy() for name in ("order", "key", "chance", "escape"))
+        trie = cls(unseen=-np.log10(max(256 - np.count_nonzero(order == 0), 1)), whole=whole)
+        for level in range(orders):
+            here = order == level
+            contexts, first = np.unique(codes[here] >> 8, return_index=True)
+            trie.bytes.append(Lookup(codes[here], chance[here]))
+            trie.escapes.append(Lookup(contexts, escape[here][first]))
+        return trie
+
     def lengths(self, codes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each n-gram's last byte after the others."""
+        """log10 of the probability of each n-gram's last byte after the others.
+
+        It is NaN where that depends on a context that the trie lacks.
+        """
+        unknown = 0.0 if self.whole else np.nan
         total, left = np.zeros(len(codes)), np.arange(len(codes))
         for order in range(len(self.bytes) - 1, -1, -1):
             here = codes[left] & ((1 << 8 * (order + 1)) - 1)
@@ -167,20 +187,89 @@ class Trie:
             seen = ~np.isnan(found)
             total[left[seen]] += found[seen]
             left, here = left[~seen], here[~seen]
-            total[left] += self.escapes[order].find(here >> 8, 0.0)
+            total[left] += self.escapes[order].find(here >> 8, unknown)
         total[left] += self.unseen
         return total
 
 
+def _last(count: int, code: str = "key") -> Column:
+    """The last bytes of an n-gram."""
+    return F.col(code).bitwiseAND(F.lit((1 << 8 * count) - 1))
+
+
+def _levels(grams: DataFrame) -> DataFrame:
+    """What ``Trie.of`` finds, from any number of n-grams.
+
+    Returns the n-grams of each ``order`` with their ``chance``, and the ``escape`` and the ``total`` count of their
+    context.  A context is followed by 256 bytes at most, and so is no n-gram led by more.
+    """
+    counts = [grams]
+    for size in range(ORDER, 0, -1):
+        counts.append(staged(counts[-1].groupBy(_last(size).alias("key")).agg(F.count("*").alias("count")), "level"))
+    context = Window.partitionBy(F.shiftright("key", 8))
+    levels: list[DataFrame] = []
+    for order, level in enumerate(reversed(counts)):
+        if levels:
+            shorter = levels[-1].select(F.col("key").alias("end"), F.pow(F.lit(10.0), "chance").alias("shorter"))
+            level = level.withColumn("end", _last(order)).join(shorter, "end")
+        else:
+            level = level.withColumn("shorter", F.lit(0.0))
+        total = F.sum("count").over(context)
+        escape = F.count("*").over(context) / (2 * total) / F.greatest(1 - F.sum("shorter").over(context), F.lit(1e-6))
+        levels.append(staged(level.select(
+            F.lit(order).alias("order"), "key", F.log10((F.col("count") - 0.5) / total).alias("chance"),
+            F.log10(escape).alias("escape"), total.alias("total")), "level"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _node(order: int | Column, code: Column, escape: bool) -> Column:
+    """One key for an n-gram of an order, or for a context's escape."""
+    return code + F.lit(order).cast("bigint") * (1 << 48) + F.lit(int(escape) << 52)
+
+
+@dataclass
+class JoinedTrie:
+    """The whole trie as tables, for n-grams that the workers' part cannot tell."""
+
+    nodes: DataFrame  # node and value, for the orders from LOW on
+    low: DataFrame    # for each pair of bytes, what the orders below LOW say
+
+    @classmethod
+    def of(cls, levels: DataFrame) -> JoinedTrie:
+        high = levels.where(F.col("order") >= LOW)
+        escapes = high.select(_node(F.col("order"), F.shiftright("key", 8), True).alias("node"), F.col("escape").alias("value"))
+        nodes = high.select(_node(F.col("order"), F.col("key"), False).alias("node"), F.col("chance").alias("value"))
+        low = Trie.held(levels.where(F.col("order") < LOW).toArrow(), LOW, True).lengths(np.arange(1 << 8 * LOW))
+        return cls(staged(nodes.unionByName(escapes.dropDuplicates(["node"])), "trie"), levels.sparkSession.createDataFrame(
+            pa.table({"end": np.arange(len(low)), "low": low})))
+
+    def lengths(self, codes: DataFrame) -> DataFrame:
+        """Each distinct ``code`` with its ``length``, as ``Trie.lengths`` has it."""
+        nodes = [F.struct(F.lit(order).alias("order"), F.lit(escape).alias("escape"), _node(
+            order, F.shiftright(_last(order + 1, "code"), 8) if escape else _last(order + 1, "code"), escape).alias("node"))
+            for order in range(LOW, ORDER + 1) for escape in (False, True)]
+        found = (codes.select("code").distinct().select("code", F.inline(F.array(*nodes))).join(self.nodes, "node", "left")
+                 .groupBy("code").agg(F.collect_list(F.when(
+                     F.col("value").isNotNull(), F.struct("order", "escape", "value"))).alias("parts")))
+        found = found.withColumn("best", F.array_max(F.filter("parts", lambda at: ~at["escape"])))
+        paid = F.filter("parts", lambda at: at["escape"] & (at["order"] > F.coalesce("best.order", F.lit(-1))))
+        return found.withColumn("end", _last(LOW, "code")).join(F.broadcast(self.low), "end").select(
+            "code", F.aggregate(paid, F.coalesce("best.value", "low"), lambda sum, at: sum + at["value"]).alias("length"))
+
+
 @lru_cache(maxsize=1)
-def _loaded(folder: str) -> tuple[Trie, Lookup]:
+def _loaded(folder: str, whole: bool = True) -> tuple[Trie, Lookup]:
     """The trie and the counts of the frequent words, once for each worker process."""
     store, path = fs.FileSystem.from_uri(folder)
 
+    def table(name: str) -> pa.Table:
+        return dataset(f"{path}/{name}", filesystem=store, format="parquet").to_table()
+
     def columns(name: str) -> tuple[np.ndarray, np.ndarray]:
-        table = dataset(f"{path}/{name}", filesystem=store, format="parquet").to_table()
-        return table.column("key").to_numpy(), table.column("count").to_numpy()
+        return tuple(table(name).column(column).to_numpy() for column in ("key", "count"))
 
+    if not whole:
+        return Trie.held(table("nodes"), ORDER + 1, False), Lookup(*columns("words"))
     codes, counts = columns("bytes")
     order = np.argsort(codes)
     return Trie.of(codes[order], counts[order]), Lookup(*columns("words"))
@@ -192,29 +281,40 @@ class LanguageModel:
     rare: DataFrame      # key and count of all other words
     tokens: int          # words and ends in the training texts
     distinct: int
+    joined: JoinedTrie | None = None  # if the workers hold only the frequent contexts
+
+
+def _most_frequent(sizes: pd.DataFrame, most: int) -> int:
+    """The least count to hold if at most so many are to be; ``sizes`` has how many there are of each."""
+    sizes = sizes.sort_values("count", ascending=False)
+    fits = sizes[sizes["size"].cumsum() <= most]
+    return int(fits["count"].min()) if len(fits) else 1 << 62
 
 
 def fit_scores(docs: DataFrame, text: str = "text", frequent: int = 1_000_000,
                max_nodes: int = 8_000_000) -> LanguageModel:
     """Count the bytes and words of all given texts.
 
-    Every worker process loads the trie from shared storage, whose size follows the variety of the languages and not the
-    number of texts; one of over ``max_nodes`` n-grams raises an error.  Of the words,
-    whose number keeps growing, at most ``frequent`` are held and the others joined.
+    Every worker process loads the trie from shared storage.  Of one with over ``max_nodes``
+    n-grams it loads about so many, those of the most frequent contexts, and the others are
+    joined.  Likewise at most ``frequent`` words are held.
     """
     counts = staged(docs.select(F.col(text).cast("string")).mapInArrow(_count, "kind string, key bigint, count bigint")
                     .groupBy("kind", "key").agg(F.sum("count").alias("count")), "counts")
     grams, words = (counts.where(F.col("kind") == kind).select("key", "count") for kind in ("bytes", "word"))
-    if grams.count() > max_nodes:
-        raise ValueError(f"the texts have over {max_nodes} different n-grams of {ORDER + 1} bytes")
-    folder = fresh_folder(docs.sparkSession, "language-model")
-    grams.write.parquet(f"{folder}/bytes")
-    sizes = words.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).toPandas()
-    fits = sizes[sizes["words"].cumsum() <= frequent]
-    least = int(fits["count"].min()) if len(fits) else 1 << 62
+    folder, joined = fresh_folder(docs.sparkSession, "language-model"), None
+    if grams.count() <= max_nodes:
+        grams.write.parquet(f"{folder}/bytes")
+    else:
+        levels = _levels(grams)
+        least = _most_frequent(levels.groupBy(F.col("total").alias("count")).agg(F.count("*").alias("size")).toPandas(), max_nodes)
+        levels.where((F.col("total") >= least) | (F.col("order") < LOW)).drop("total").write.parquet(f"{folder}/nodes")
+        joined = JoinedTrie.of(levels)
+    sizes = words.groupBy("count").agg(F.count("*").alias("size")).toPandas()
+    least = _most_frequent(sizes, frequent)
     words.where(F.col("count") >= least).write.parquet(f"{folder}/words")
     return LanguageModel(folder, words.where(F.col("count") < least),
-                         int((sizes["count"] * sizes["words"]).sum()), int(sizes["words"].sum()))
+                         int((sizes["count"] * sizes["size"]).sum()), int(sizes["size"].sum()), joined)
 
 
 def with_scores(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -224,30 +324,38 @@ def with_scores(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     ``base_score`` is the log10 probability by word frequency alone.  A null text counts as
     empty, which is an end.  Columns of these names are replaced; rows may repeat.
     """
-    folder = model.folder
+    folder, whole = model.folder, model.joined is None
     room = np.log10(model.tokens + 0.5 * (model.distinct + 1))
 
-    @F.arrow_udf("struct<score:double,tokens:bigint,known:bigint,base:double,rare:array<bigint>>")
+    @F.arrow_udf("struct<score:double,tokens:bigint,known:bigint,base:double,rare:array<bigint>,"
+                 "codes:array<bigint>,times:array<bigint>>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, frequent = _loaded(folder)
+        trie, frequent = _loaded(folder, whole)
         end = frequent.find(np.array([END_KEY]), 0.0)[0]
         for batch in batches:
             rows = [pa.array([], pa.struct([("score", pa.float64()), ("tokens", pa.int64()), ("known", pa.int64()),
-                                            ("base", pa.float64()), ("rare", pa.list_(pa.int64()))]))]
+                                            ("base", pa.float64()), *((name, pa.list_(pa.int64())) for name in ("rare", "codes", "times"))]))]
             for part in slices(batch, 1 << 20, 4096):
                 flat, bounds, codes, ends = _prepared(part)
                 keys, which = _word_keys(flat)
                 seen = frequent.find(keys, 0.0)
                 value = np.where(seen > 0, np.log10(seen + 0.5) - room, 0)[which]
-                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (value, seen[which] > 0, trie.lengths(codes))]
+                lengths = trie.lengths(codes)
+                open_ones = np.flatnonzero(np.isnan(lengths))
+                lengths[open_ones] = 0
+                text = np.searchsorted(ends, open_ones, side="right") - 1
+                pairs, times = np.unique(np.stack([text, codes[open_ones]]), axis=1, return_counts=True)
+                starts = np.searchsorted(pairs[0], np.arange(len(part) + 1)).astype(np.int32)
+                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (value, seen[which] > 0, lengths)]
                 base, known, score = (x[at[1:]] - x[at[:-1]] for x, at in zip(sums, (bounds, bounds, ends)))
                 other = seen[which] == 0
                 cuts = np.concatenate([[0], np.cumsum(other)])[bounds].astype(np.int32)
                 rows.append(pa.StructArray.from_arrays(
                     [pa.array(score), pa.array(np.diff(bounds) + 1), pa.array(known + (end > 0)),
                      pa.array(base + np.log10(end + 0.5) - room),
-                     pa.ListArray.from_arrays(cuts, pa.array(keys[which[other]]))],
-                    ["score", "tokens", "known", "base", "rare"]))
+                     pa.ListArray.from_arrays(cuts, pa.array(keys[which[other]])),
+                     *(pa.ListArray.from_arrays(starts, pa.array(column)) for column in (pairs[1], times))],
+                    ["score", "tokens", "known", "base", "rare", "codes", "times"]))
             yield pa.concat_arrays(rows)
 
     kept = [c for c in docs.columns if c not in (text, "score", "n_tokens", "n_known", "base_score")]
@@ -257,8 +365,14 @@ def with_scores(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     others = others.groupBy("_row").agg(
         F.count("count").alias("_known"),
         F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5) - float(room)).alias("_base"))
+    score = F.col("_is.score")
+    if model.joined:
+        left = found.select("_row", F.inline(F.arrays_zip(F.col("_is.codes").alias("code"), F.col("_is.times").alias("times"))))
+        lengths = left.join(model.joined.lengths(left), "code").groupBy("_row").agg(
+            F.sum(F.col("times") * F.col("length")).alias("_score"))
+        found, score = found.join(lengths, "_row", "left"), score + F.coalesce("_score", F.lit(0.0))
     return found.join(others, "_row", "left").select(
         *kept, F.col("_is.tokens").alias("n_tokens"),
         (F.col("_is.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         (F.col("_is.base") + F.coalesce("_base", F.lit(0.0))).alias("base_score"),
-        F.col("_is.score").alias("score"))
+        score.alias("score"))

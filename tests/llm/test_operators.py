@@ -195,6 +195,15 @@ def test_scores_are_probabilities_and_prefer_known_language(spark):
     assert scoring.with_scores(table(spark, ["ab"]), untrained).first().n_known == 0
 
 
+@pytest.mark.parametrize("held", [0, 400])
+def test_scores_do_not_depend_on_how_much_workers_hold(spark, held):
+    texts = table(spark, [prose(i) for i in range(40)])
+    docs = table(spark, [prose(3), prose(99), prose(99, "bb"), *ODD])
+    whole, part = ({r.doc_id: r.score for r in scoring.with_scores(docs, scoring.fit_scores(texts, **size)).collect()}
+                   for size in ({}, {"max_nodes": held}))
+    assert whole.keys() == part.keys() and all(np.isclose(part[i], whole[i], rtol=1e-4) for i in whole)
+
+
 def test_fingerprints_share_interior_phrases(spark):
     text = prose(5, words=400)
     texts = [text, "Put before it. " + text, prose(6, "bb", 400), text, *ODD]

@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -284,11 +283,11 @@ class LanguageModel:
     joined: JoinedTrie | None = None  # if the workers hold only the frequent contexts
 
 
-def _most_frequent(sizes: pd.DataFrame, most: int) -> int:
-    """The least count to hold if at most so many are to be; ``sizes`` has how many there are of each."""
-    sizes = sizes.sort_values("count", ascending=False)
-    fits = sizes[sizes["size"].cumsum() <= most]
-    return int(fits["count"].min()) if len(fits) else 1 << 62
+def _most_frequent(count: np.ndarray, size: np.ndarray, most: int) -> int:
+    """The least count to hold if at most so many are to be; ``size`` is how many there are of each."""
+    order = np.argsort(-count)
+    fits = count[order][np.cumsum(size[order]) <= most]
+    return int(fits[-1]) if len(fits) else 1 << 62
 
 
 def fit_scores(docs: DataFrame, text: str = "text", frequent: int = 1_000_000,
@@ -307,11 +306,12 @@ def fit_scores(docs: DataFrame, text: str = "text", frequent: int = 1_000_000,
         grams.write.parquet(f"{folder}/bytes")
     else:
         levels = _levels(grams)
-        least = _most_frequent(levels.groupBy(F.col("total").alias("count")).agg(F.count("*").alias("size")).toPandas(), max_nodes)
+        totals = levels.groupBy("total").agg(F.count("*").alias("size")).toPandas()
+        least = _most_frequent(totals["total"].to_numpy(), totals["size"].to_numpy(), max_nodes)
         levels.where((F.col("total") >= least) | (F.col("order") < LOW)).drop("total").write.parquet(f"{folder}/nodes")
         joined = JoinedTrie.of(levels)
     sizes = words.groupBy("count").agg(F.count("*").alias("size")).toPandas()
-    least = _most_frequent(sizes, frequent)
+    least = _most_frequent(sizes["count"].to_numpy(), sizes["size"].to_numpy(), frequent)
     words.where(F.col("count") >= least).write.parquet(f"{folder}/words")
     return LanguageModel(folder, words.where(F.col("count") < least),
                          int((sizes["count"] * sizes["size"]).sum()), int(sizes["size"].sum()), joined)

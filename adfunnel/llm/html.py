@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript svg math iframe object canvas select datalist".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCK = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table ul""".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote".split())  # with a blank line around them
@@ -46,6 +47,8 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         closed, walls = IMPLIED.get(tag, ((), ()))
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in closed:
@@ -70,7 +73,14 @@ class Tree(HTMLParser):
                 del self.open[at:]
                 return
 
+    def end_head(self) -> None:
+        """Close an open head before what may not stand in it."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.open[-1].hidden:
             self.open[-1].children.append(data)
 

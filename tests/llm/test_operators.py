@@ -236,6 +236,7 @@ def test_archives_round_trip_and_single_record(spark):
     ("<ol start=3><li>c<li>d</ol>", "3. c\n4. d"), ("<div hidden>no</div><script>no</script>a<br>b", "a\nb"),
     ("<table><tr><td>1<td>long<tr><td>22<td>z</table>", "1   long\n22  z"), ("a &amp; b</p></div>", "a & b"),
     ("<div>" * 5000 + "deep", "deep"), ("", ""),
+    ("<head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<head> <meta><style>x</style> Bare <b>text", "Bare text"),
 ])
 def test_page_text(page, text):
     assert html.page_text(page) == text

@@ -8,7 +8,8 @@ aligns the cells of tables.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -28,7 +29,6 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"table", "td", "th", "li", "div", "button"}) for tag in BLOCK - {"li", "dt", "dd", "body", "html"}}
-DEEPEST = 200  # tags nested deeper add their text to the one that holds them
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -43,6 +43,7 @@ class Tree(HTMLParser):
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.open = [Node("html")]
+        self.tags = Counter()  # how many of each are open
         self.feed(page)
         self.close()
 
@@ -50,9 +51,9 @@ class Tree(HTMLParser):
         if tag not in IN_HEAD:
             self.end_head()
         closed, walls = IMPLIED.get(tag, ((), ()))
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if any(self.tags[x] for x in closed) else ():
             if self.open[at].tag in closed:
-                del self.open[at:]
+                self.end(at)
                 break
             if self.open[at].tag in walls:
                 break
@@ -60,23 +61,26 @@ class Tree(HTMLParser):
         start = values.get("start") or ""
         node = Node(tag, self.open[-1].hidden or tag in HIDDEN or "hidden" in values
                     or bool(UNSEEN.search(values.get("style") or "")), int(start) if start.isdecimal() else 1)
-        if len(self.open) < DEEPEST:
-            self.open[-1].children.append(node)
-        else:
-            node.children = self.open[-1].children
+        self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
+            self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
             if self.open[at].tag == tag:
-                del self.open[at:]
+                self.end(at)
                 return
 
+    def end(self, at: int) -> None:
+        """Close the tag at this depth and all within it."""
+        self.tags.subtract(node.tag for node in self.open[at:])
+        del self.open[at:]
+
     def end_head(self) -> None:
         """Close an open head before what may not stand in it."""
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.end(len(self.open) - 1)
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -85,65 +89,90 @@ class Tree(HTMLParser):
             self.open[-1].children.append(data)
 
 
-def _table(node: Node) -> list[str]:
+Lines = Generator[Generator, list[str], list[str]]  # a renderer yields those whose lines it waits for
+
+
+def _rendered(first: Lines) -> list[str]:
+    """The lines of a renderer; those that wait are on a list, so pages may be nested to any depth."""
+    waiting, lines = [first], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(lines))
+            lines = None
+        except StopIteration as end:
+            waiting.pop()
+            lines = end.value
+    return lines
+
+
+def _table(node: Node) -> Lines:
     """The rows of a table with its cells in columns."""
     rows, left = [], [node]
     while left:
         at = left.pop()
         if at.tag == "tr":
-            rows.append([" ".join(" ".join(_lines(cell)).split()) for cell in at.children
-                         if isinstance(cell, Node) and cell.tag in ("td", "th") and not cell.hidden])
+            rows.append([])
+            for cell in at.children:
+                if isinstance(cell, Node) and cell.tag in ("td", "th") and not cell.hidden:
+                    rows[-1].append(" ".join(" ".join((yield _lines(cell))).split()))
         elif at is node or at.tag in ("thead", "tbody", "tfoot"):
             left += [x for x in reversed(at.children) if isinstance(x, Node) and not x.hidden]
         else:
-            rows.append([" ".join(" ".join(_lines(at)).split())])
+            rows.append([" ".join(" ".join((yield _lines(at))).split())])
     widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
 
 
-def _lines(node: Node, verbatim: bool = False) -> list[str]:
+def _lines(node: Node, verbatim: bool = False) -> Lines:
     """The lines a node is shown as; an empty line stands for a gap between blocks."""
-    lines, line, number = [], [], node.start
-    verbatim = verbatim or node.tag == "pre"
+    lines, line = [], []
 
-    def end_line() -> None:
+    def end_line(verbatim: bool) -> None:
         text = "".join(line)
         line.clear()
         lines.extend(text.split("\n") if verbatim else [x] if (x := " ".join(text.split())) else [])
 
-    for child in node.children:
-        if isinstance(child, str):
+    inside = [(node, iter(node.children), verbatim or node.tag == "pre", 0)]
+    while inside:
+        at, children, verbatim, start = inside[-1]
+        child = next(children, None)
+        if child is None:
+            inside.pop()
+            if at is node or at.tag in BLOCK:
+                end_line(verbatim)
+            if at is not node and at.tag in SPACED:
+                if len(lines) > start:
+                    lines.append("")
+                else:
+                    lines.pop()
+        elif isinstance(child, str):
             line.append(child)
         elif child.hidden:
             continue
         elif child.tag == "br":
-            end_line()
-        elif child.tag in BLOCK:
-            end_line()
-            inner = _table(child) if child.tag == "table" else _lines(child, verbatim)
-            if child.tag == "li" and inner:
-                mark = f"{number}. " if node.tag == "ol" else "- "
-                number += 1
-                inner = [mark + inner[0], *("  " + x if x else x for x in inner[1:])]
-            gap = [""] if child.tag in SPACED and inner else []
-            lines += [*gap, *inner, *gap]
+            end_line(verbatim)
+        elif child.tag == "table":
+            end_line(verbatim)
+            if inner := (yield _table(child)):
+                lines += ["", *inner, ""]
+        elif child.tag == "li":
+            end_line(verbatim)
+            if inner := (yield _lines(child, verbatim)):
+                mark = f"{at.start}. " if at.tag == "ol" else "- "
+                at.start += 1
+                lines += [mark + inner[0], *("  " + x if x else x for x in inner[1:])]
         else:
-            inner = _lines(child, verbatim)
-            text = "\n".join(inner)
-            edges = [x for x in child.children if isinstance(x, str)]
-            if len(inner) > 1:
-                line.append(inner[0])
-                end_line()
-                lines += inner[1:]
-            else:
-                line += [" " * (bool(edges) and edges[0][:1].isspace()), text, " " * (bool(edges) and edges[-1][-1:].isspace())]
-    end_line()
+            if child.tag in BLOCK:
+                end_line(verbatim)
+            if child.tag in SPACED:
+                lines.append("")
+            inside.append((child, iter(child.children), verbatim or child.tag == "pre", len(lines)))
     return lines
 
 
 def page_text(page: str) -> str:
     """All visible text of a page, with one empty line between blocks at most."""
-    return re.sub(r"\n{3,}", "\n\n", "\n".join(_lines(Tree(page).open[0]))).strip("\n")
+    return re.sub(r"\n{3,}", "\n\n", "\n".join(_rendered(_lines(Tree(page).open[0])))).strip("\n")
 
 
 def with_page_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -237,6 +237,8 @@ def test_archives_round_trip_and_single_record(spark):
     ("<table><tr><td>1<td>long<tr><td>22<td>z</table>", "1   long\n22  z"), ("a &amp; b</p></div>", "a & b"),
     ("<div>" * 5000 + "deep", "deep"), ("", ""),
     ("<head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<head> <meta><style>x</style> Bare <b>text", "Bare text"),
+    ("<font>" * 5000 + "<p>one</p><p>two</p>a<br>b<table><tr><td>1<td>2</table>", "one\n\ntwo\n\na\nb\n\n1  2"),
+    ("<ul><li>" * 300 + "deep", "\n".join("  " * i + "- " for i in range(300)) + "deep"), ("<table><tr><td>" * 3000 + "deep", "deep"),
 ])
 def test_page_text(page, text):
     assert html.page_text(page) == text

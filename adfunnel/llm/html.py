@@ -21,6 +21,7 @@ HIDDEN = set("head script style template noscript svg math iframe object canvas
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCK = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table ul""".split())
+TABLE_PARTS = set("caption colgroup thead tbody tfoot tr".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote".split())  # with a blank line around them
 # A tag closes an open one of these, unless one of the others lies between them.
 IMPLIED = {
@@ -106,21 +107,28 @@ def _rendered(first: Lines) -> list[str]:
 
 
 def _table(node: Node) -> Lines:
-    """The rows of a table with its cells in columns."""
-    rows, left = [], [node]
+    """The rows of a table with its cells in columns, after all that stands outside of cells."""
+    rows, rest = [], Node("div")
+    left = [(child, rest) for child in reversed(node.children)]
     while left:
-        at = left.pop()
-        if at.tag == "tr":
-            rows.append([])
-            for cell in at.children:
-                if isinstance(cell, Node) and cell.tag in ("td", "th") and not cell.hidden:
-                    rows[-1].append(" ".join(" ".join((yield _lines(cell))).split()))
-        elif at is node or at.tag in ("thead", "tbody", "tfoot"):
-            left += [x for x in reversed(at.children) if isinstance(x, Node) and not x.hidden]
-        else:
-            rows.append([" ".join(" ".join((yield _lines(at))).split())])
+        at, around = left.pop()
+        if isinstance(at, str) or at.tag in ("table", "br"):
+            around.children.append(at)
+        elif at.hidden:
+            continue
+        elif at.tag in ("td", "th"):
+            if not rows:
+                rows.append([])
+            rows[-1].append(" ".join(" ".join((yield _lines(at))).split()))
+        else:  # cells may lie deeper; what is left of it keeps its form
+            if at.tag == "tr":
+                rows.append([])
+            shell = Node("div" if at.tag in TABLE_PARTS else at.tag, start=at.start)
+            around.children.append(shell)
+            left += [(child, shell) for child in reversed(at.children)]
     widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
+    return [*(yield _lines(rest)), *(
+        "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row))]
 
 
 def _lines(node: Node, verbatim: bool = False) -> Lines:

@@ -238,6 +238,9 @@ def test_archives_round_trip_and_single_record(spark):
     ("<div>" * 5000 + "deep", "deep"), ("", ""),
     ("<head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<head> <meta><style>x</style> Bare <b>text", "Bare text"),
     ("<font>" * 5000 + "<p>one</p><p>two</p>a<br>b<table><tr><td>1<td>2</table>", "one\n\ntwo\n\na\nb\n\n1  2"),
+    ("<table><tr><form><td>1</td><td>2</td></form></tr><tr><td>33<td>4</table>", "1   2\n33  4"),
+    ("<table>bare<tr>row <a>link</a><td>1<td>2<tr hidden><td>no<tr><b>x</b><td>3</table>", "bare\nrow link\nx\n1  2\n3"),
+    ("<table><caption>About it</caption><tbody>more<tr><td>1<td>2</table>", "About it\nmore\n1  2"),
     ("<ul><li>" * 300 + "deep", "\n".join("  " * i + "- " for i in range(300)) + "deep"), ("<table><tr><td>" * 3000 + "deep", "deep"),
 ])
 def test_page_text(page, text):

@@ -11,7 +11,7 @@ from adfunnel.schemas import PARSED_EVENT_COLUMNS, RAW_EVENT_COLUMNS, RAW_EVENTS
 from adfunnel.plans.stores import EVENT_DATE, land_delivered_events
 from adfunnel.session import fresh_folder, use_utc
 from adfunnel.sources import posts as parse
-from adfunnel.sources import sinks, tables
+from adfunnel.sources import files, sinks, tables
 
 RECEIPTS = StructType([
     StructField("post_id", LongType(), True), StructField("received_at", TimestampType(), True),
@@ -51,11 +51,9 @@ def post_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.post_rejections(parse.parse_single_events(p), parse.parse_event_batches(p))
 
 
-def candidate_events(posts: DataFrame) -> DataFrame:
-    """Accepted single events (position 0) and elements of accepted batches."""
-    single = (parse.parse_single_events(posts).filter(F.col("reject_reason").isNull())
-              .select("post_id", F.lit(0).alias("position"), *PARSED_EVENT_COLUMNS))
-    return single.unionByName(parse.accepted_batch_events(posts))
+def accepted_posted_events(judged: DataFrame) -> DataFrame:
+    """The events of posts without an invalid one; a batch with one is refused whole."""
+    return judged.where((F.col("invalid") == 0) & (F.col("events") > 0))
 
 
 def first_arrivals(candidates: DataFrame) -> DataFrame:
@@ -72,46 +70,44 @@ def first_arrivals(candidates: DataFrame) -> DataFrame:
             .select(*RAW_EVENT_COLUMNS))
 
 
-def receipts(posts: DataFrame) -> DataFrame:
-    """One receipt per post: batch verdicts, and single posts accepted or not."""
-    single = parse.parse_single_events(posts).select(
-        "post_id", F.col("reject_reason").isNull().alias("accepted"))
-    single = (posts.filter(F.col("route") == F.lit(parse.SINGLE_ROUTE))
-              .select("post_id", "received_at", "route").join(single, "post_id")
-              .select("post_id", "received_at", "route", "accepted",
-                      F.when(F.col("accepted"), F.lit(1)).cast("long").alias("ingested"),
-                      F.when(F.col("accepted"), F.lit(0)).otherwise(F.lit(1))
-                      .cast("long").alias("invalid_events")))
-    batch = parse.batch_receipts(posts).withColumn("route", F.lit(parse.BATCH_ROUTE))
-    return single.unionByName(batch.select(*single.columns))
+def receipts(judged: DataFrame) -> DataFrame:
+    """One receipt per post: whether it was accepted, and how many events it brought."""
+    accepted = F.col("invalid") == 0
+    single = F.col("route") == F.lit(parse.SINGLE_ROUTE)
+    return judged.where(F.col("position") == 0).select(
+        "post_id", "received_at", "route", accepted.alias("accepted"),
+        F.when(accepted, F.col("events")).cast("long").alias("ingested"),
+        F.when(single | F.col("readable"), F.col("invalid")).cast("long").alias("invalid_events"))
 
 
-def quarantine_rows(posts: DataFrame) -> DataFrame:
-    single = (parse.parse_single_events(posts)
-              .select(F.lit(parse.SINGLE_ROUTE).alias("route"), "post_id",
-                      F.lit(0).cast("long").alias("position"), "reject_reason"))
-    batch = (parse.parse_event_batches(posts)
-             .select(F.lit(parse.BATCH_ROUTE).alias("route"), "post_id",
-                     F.coalesce(F.col("position").cast("long"), F.lit(-1).cast("long"))
-                     .alias("position"), "reject_reason"))
-    return single.unionByName(batch).filter(F.col("reject_reason").isNotNull())
+def quarantine_rows(judged: DataFrame) -> DataFrame:
+    """The rejected events; a body that is not a list of events has position -1."""
+    position = F.when(F.col("readable"), F.col("position")).otherwise(F.lit(-1)).cast("long")
+    return (judged.where((F.col("events") > 0) & F.col("reject_reason").isNotNull())
+            .select("route", "post_id", position.alias("position"), "reject_reason"))
 
 
 def ingest_posts(spark: SparkSession, posts: DataFrame, raw_path: str, receipts_path: str,
                  quarantine_path: str) -> DataFrame:
     """Store posted events once each; return the rows newly stored.
 
+    The bodies are parsed once, into a working folder that all later steps read.
     Writes a receipt per post and quarantines rejected events with their reason;
     batches holding any invalid event are refused whole; the first arrival of
     each event_id is appended to the raw events table unless that id is stored.
     Re-running on the same posts stores nothing more.
     """
-    sinks.append_new(spark, receipts(posts), receipts_path, ["post_id"], RECEIPTS)
-    q = quarantine_rows(posts)
-    sinks.append_new(spark, q, quarantine_path, ["route", "post_id", "position"], QUARANTINE)
-    return sinks.append_new(spark, first_arrivals(candidate_events(posts)), raw_path,
-                            ["event_id"], RAW_EVENTS, EVENT_DATE,
-                            return_rows=True).select(*RAW_EVENT_COLUMNS)
+    working = f"{fresh_folder(spark, 'judged')}/posts"
+    judged = parse.judged_posts(posts)
+    judged.write.parquet(working)
+    files.mark_made(working)
+    judged = spark.read.schema(judged.schema).parquet(working)
+    sinks.append_new(spark, receipts(judged), receipts_path, ["post_id"], RECEIPTS)
+    sinks.append_new(spark, quarantine_rows(judged), quarantine_path, ["route", "post_id", "position"], QUARANTINE)
+    added = sinks.append_new(spark, first_arrivals(accepted_posted_events(judged)), raw_path,
+                             ["event_id"], RAW_EVENTS, EVENT_DATE, return_rows=True)
+    files.remove(spark, working)
+    return added.select(*RAW_EVENT_COLUMNS)
 
 
 def ingest_event_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ HOUR_DATE = StructField("date", DateType(), True)
 DAY = StructField("day", DateType(), True)
 ALERT_DATE = StructField("date", DateType(), True)
 
+# The note by which a table tells how far it follows the raw events table.
+RAW_VERSION = "raw_events_version"
+
 QUARANTINE = StructType([*DELIVERED_EVENTS.fields, StructField("reject_reason", StringType(), True)])
 
 
@@ -74,13 +77,22 @@ def seed_alerts(alerts: DataFrame, path: str) -> None:
     sinks.seed_table(alerts, path, ALERT_DATE.name, utc_date("triggered_at"))
 
 
-def upsert_hourly(spark: SparkSession, updates: DataFrame, path: str) -> None:
+def seed_hourly(hourly: DataFrame, path: str, notes: dict | None = None) -> None:
+    sinks.seed_table(hourly, path, HOUR_DATE.name, utc_date("hour"), notes)
+
+
+def seed_daily(daily: DataFrame, path: str, notes: dict | None = None) -> None:
+    sinks.seed_table(daily, path, DAY.name, notes=notes)
+
+
+def upsert_hourly(spark: SparkSession, updates: DataFrame, path: str, notes: dict | None = None) -> None:
     sinks.upsert(spark, updates.select(*HOURLY_COLUMNS), path, [*KEY, "hour"], HOURLY_METRICS,
-                 "date", utc_date("hour"))
+                 HOUR_DATE.name, utc_date("hour"), notes)
 
 
-def upsert_daily(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    sinks.upsert(spark, updates.select(*DAILY_COLUMNS), path, [*KEY, "day"], DAILY_METRICS, "day")
+def upsert_daily(spark: SparkSession, updates: DataFrame, path: str, notes: dict | None = None) -> None:
+    sinks.upsert(spark, updates.select(*DAILY_COLUMNS), path, [*KEY, "day"], DAILY_METRICS, DAY.name,
+                 notes=notes)
 
 
 def refresh_hourly(spark: SparkSession, events: DataFrame, path: str,
@@ -103,20 +115,19 @@ def backfill_daily(spark: SparkSession, events: DataFrame, path: str) -> None:
     upsert_daily(spark, rollups.daily_metrics(events), path)
 
 
-def append_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> DataFrame:
+def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, notes: dict | None = None) -> DataFrame:
     """Append alerts whose alert_id is not in the log yet; return the appended rows."""
     dated = alerts.select(*ALERT_COLUMNS, utc_date("triggered_at").alias(ALERT_DATE.name))
     return sinks.append_new(spark, dated, path, ["alert_id"], ALERTS, ALERT_DATE,
-                            return_rows=True).select(*ALERT_COLUMNS)
+                            return_rows=True, notes=notes).select(*ALERT_COLUMNS)
 
 
 def resolve_alerts(spark: SparkSession, hourly: DataFrame, path: str, as_of: dt.datetime | str) -> None:
     """Write the times at which open alerts were resolved into the log.
 
-    Only the dates of newly resolved alerts are rewritten; a stopped run is finished by the
-    next one, and a repeated run finds nothing left to resolve.
+    Only the dates of newly resolved alerts are rewritten, in one atomic step, and a repeated
+    run finds nothing left to resolve.
     """
-    sinks.finish_stopped_upserts(spark, path, sinks.with_partition(ALERTS, ALERT_DATE), ALERT_DATE.name)
     found = alert_ops.resolved_alerts(read_alerts(spark, path), hourly, as_of)
     sinks.upsert(spark, found, path, ["alert_id"], ALERTS, ALERT_DATE.name, utc_date("triggered_at"))
 
@@ -157,13 +168,13 @@ def land_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _hourly_copy(spark: SparkSession, tables_dir: str) -> str:
     path = f"{fresh_folder(spark, 'hourly')}/hourly_metrics"
-    sinks.seed_table(tables.hourly_store(spark, tables_dir), path, "date", utc_date("hour"))
+    seed_hourly(tables.hourly_store(spark, tables_dir), path)
     return path
 
 
 def _daily_copy(spark: SparkSession, tables_dir: str) -> str:
     path = f"{fresh_folder(spark, 'daily')}/daily_metrics"
-    sinks.seed_table(tables.daily_store(spark, tables_dir), path, "day")
+    seed_daily(tables.daily_store(spark, tables_dir), path)
     return path
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.plans import stores
-from adfunnel.schemas import DELIVERED_EVENTS, EVENT_POSTS, RAW_EVENTS
+from adfunnel.schemas import DELIVERED_EVENTS, EVENT_POSTS
 from adfunnel.session import fresh_folder, use_utc
-from adfunnel.sources import sinks, tables
+from adfunnel.sources import tables
 from adfunnel.streaming import jobs
 
 
@@ -65,26 +65,24 @@ def stream_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily table maintained from the delivered stream, each day closed at its end."""
+    """The daily table maintained from the delivered stream, each day computed once at its end."""
     use_utc(spark)
     root = fresh_folder(spark, "stream-daily")
-    daily = f"{root}/daily_metrics"
-    q = jobs.daily_stream(spark, _delivered_stream(spark, tables_dir), f"{root}/arrivals",
-                          daily, f"{root}/checkpoint")
+    arrivals, daily = f"{root}/arrivals", f"{root}/daily_metrics"
+    q = jobs.daily_stream(spark, _delivered_stream(spark, tables_dir), arrivals, daily, f"{root}/checkpoint")
     q.awaitTermination()
+    # The feed has ended, and the midnights after its last arrival pass without one.
+    jobs.close_days(spark, arrivals, daily)
     return stores.read_daily(spark, daily)
 
 
 def stream_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sliding 60-minute funnel windows maintained from the accepted-event stream."""
+    """Sliding 60-minute funnel windows maintained from the delivered stream."""
     use_utc(spark)
     root = fresh_folder(spark, "stream-funnel")
-    raw = f"{root}/raw_events"
-    stores.land_delivered_events(spark, tables.ad_events(spark, tables_dir), raw,
-                                 f"{root}/quarantine")
-    events = jobs.file_stream(spark, raw, RAW_EVENTS)
     minutes = f"{root}/minute_counts"
-    q = jobs.funnel_stream(spark, events, minutes, f"{root}/checkpoint")
+    q = jobs.funnel_stream(spark, _delivered_stream(spark, tables_dir), f"{root}/raw_events",
+                           f"{root}/quarantine", minutes, f"{root}/checkpoint")
     q.awaitTermination()
     return jobs.funnel_windows(spark, minutes)
 

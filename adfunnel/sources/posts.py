@@ -10,15 +10,20 @@ Bodies are parsed with Spark's variant type (``try_parse_json``), which keeps JS
 types, tells an absent field from an explicit null and refuses repeated keys.  That
 parser stops after the first JSON value, so a body is parsed inside an array that ends
 in a marker: text after the value breaks the array or moves the marker.  Only a batch
-that this refuses, as when one of its elements repeats a key, is split into element
-texts, so that a bad element is judged alone.  All rules are Column expressions, usable
+that this refuses, as when one of its elements repeats a key, is split into the exact
+texts of its elements (``element_texts``), so that a bad element is judged alone.  All rules are Column expressions, usable
 on a column or inside a higher-order function over a batch's elements.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from adfunnel.schemas import EVENT_TYPES, PARSED_EVENT_COLUMNS
 
@@ -132,7 +137,49 @@ def whole_value(body: Column) -> Column:
     """The JSON value that is all of a body, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
     marked = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_OF_BODY)
-    return F.when(marked, F.variant_get(wrapped, "$[0]", "variant"))
+    last = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(marked & last, F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+# Numbers are only checked, never converted: their digits stay as posted.
+_JSON = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_not_json)
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def split_array(body: str) -> list[str] | None:
+    """The text of each element of a JSON array, exactly as posted; None for anything else."""
+    def past_space(at: int) -> int:
+        return _SPACE.match(body, at).end()
+
+    texts: list[str] = []
+    at = past_space(0)
+    if body[at:at + 1] != "[":
+        return None
+    at = past_space(at + 1)
+    closed = body[at:at + 1] == "]"
+    while not closed:
+        try:
+            _, end = _JSON.raw_decode(body, at)
+        except (ValueError, RecursionError):
+            return None
+        texts.append(body[at:end])
+        at = past_space(end)
+        if body[at:at + 1] not in (",", "]"):
+            return None
+        closed = body[at] == "]"
+        if not closed:
+            at = past_space(at + 1)
+    return texts if past_space(at + 1) == len(body) else None
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def element_texts(bodies: pd.Series) -> pd.Series:
+    """``split_array`` of each body; null bodies cost nothing."""
+    return bodies.map(lambda body: None if body is None else split_array(body))
 
 
 def parse_single_events(posts: DataFrame) -> DataFrame:
@@ -145,8 +192,7 @@ def parse_single_events(posts: DataFrame) -> DataFrame:
 def batch_elements(body: Column) -> Column:
     """The elements of a well-formed JSON array body as variants, else null."""
     whole = whole_value(body)
-    split = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "struct<a:array<string>>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["a"]
+    split = element_texts(F.when(whole.isNull(), body))
     return F.when(whole.isNotNull(), F.try_variant_get(whole, "$", "array<variant>")).otherwise(
         F.transform(split, lambda text: F.try_parse_json(text)))
 
@@ -211,6 +257,29 @@ def accepted_batch_events(posts: DataFrame) -> DataFrame:
     return typed_events(parsed, "_v", ["post_id", "position"]).drop("reject_reason")
 
 
+def judged_posts(posts: DataFrame) -> DataFrame:
+    """Every posted event of both routes, typed or with its reject reason, beside its post's verdict.
+
+    ``events`` and ``invalid`` count the events of the post; a post counts as ``readable``
+    when its body had the shape of its route.  Each post has a row at position 0, which is
+    empty for a batch without events.
+    """
+    body = F.col("body")
+    elements = F.when(F.col("route") == F.lit(SINGLE_ROUTE), F.array(whole_value(body))).otherwise(
+        batch_elements(body))
+    read = (posts.where(F.col("route").isin(SINGLE_ROUTE, BATCH_ROUTE))
+            .select("post_id", "received_at", "route", elements.alias("_elems")))
+    counted = read.select(
+        "post_id", "received_at", "route", F.col("_elems").isNotNull().alias("readable"),
+        F.coalesce(F.size(F.filter(element_reasons(F.col("_elems")), lambda r: r.isNotNull())), F.lit(1))
+        .alias("invalid"),
+        F.coalesce("_elems", F.array(F.lit(None).cast("variant"))).alias("_elems"))
+    rows = counted.select("post_id", "received_at", "route", "readable", "invalid",
+                          F.size("_elems").alias("events"), F.posexplode_outer("_elems").alias("_at", "_v"))
+    return typed_events(rows.withColumn("position", F.coalesce("_at", F.lit(0))), "_v",
+                        ["post_id", "position", "received_at", "route", "readable", "invalid", "events"])
+
+
 def post_rejections(single: DataFrame, batches: DataFrame) -> DataFrame:
     """Rejected posted events per route and reason, with distinct posts."""
     rows = (single.select(F.lit(SINGLE_ROUTE).alias("route"), "post_id", "reject_reason")

@@ -1,29 +1,26 @@
 """Writers for the stored Parquet tables.
 
-Plain Parquet has no MERGE, so the two write patterns are built from joins:
+Two write patterns cover every stored table, both built from joins:
 
 * ``append_new``: append only rows whose key is not stored yet (left anti join on
   the key).  Re-running after a stop appends nothing twice.
-* ``upsert``: for every partition touched by the updates, rewrite the partition as
-  (stored rows whose key has no update) + (updates), with dynamic partition
-  overwrite, so untouched partitions are never rewritten.
-
-Both first write their result to a folder below the table (folders whose names
-start with ``_`` are invisible to table scans).  That cuts the lineage back
-to the table being replaced, so a lost executor recomputes from the staged files
-rather than from a half-rewritten table.
+* ``upsert``: for every partition touched by the updates, write the partition anew as
+  (stored rows whose key has no update) + (updates).  Untouched partitions are neither
+  read nor written.
+
+Each ends by publishing a version of the table (see ``versions``), so it takes effect as
+a whole or not at all, and readers of the version before are not disturbed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from adfunnel.session import path_exists, stored_bytes
+from adfunnel.session import stored_bytes
+from adfunnel.sources import versions
 
 
 def with_partition(schema: StructType, partition: StructField | None) -> StructType:
@@ -35,10 +32,7 @@ def with_partition(schema: StructType, partition: StructField | None) -> StructT
 def read_stored(spark: SparkSession, path: str, schema: StructType,
                 partition: StructField | None = None) -> DataFrame:
     """Read a stored table with its declared schema (empty when it does not exist)."""
-    full = with_partition(schema, partition)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    return versions.read(spark, path, with_partition(schema, partition))
 
 
 # The most incoming keys an append broadcasts to filter the stored key scan
@@ -70,35 +64,19 @@ def _bytes(setting: str) -> int:
     return int(text)
 
 
-def _staging(path: str, label: str) -> str:
-    return f"{path.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-
+def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows spread so that each partition value gets a few files of sensible size.
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                mode: str = "overwrite") -> None:
-    if partition_by:
-        # Rebalance on the partition column: adaptive execution coalesces small
-        # outputs and splits a skewed partition value, so each value gets a few
-        # files of sensible size instead of one file per task.
-        df = df.hint("rebalance", partition_by)
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    Adaptive execution coalesces small outputs and splits a skewed partition value,
+    instead of leaving one file per task.
+    """
+    return df.hint("rebalance", partition_by) if partition_by else df
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                schema: StructType, partition: StructField | None = None,
-               return_rows: bool = False,
-               broadcast_limit: int = KEY_BROADCAST_LIMIT) -> DataFrame | None:
+               return_rows: bool = False, broadcast_limit: int = KEY_BROADCAST_LIMIT,
+               notes: dict | None = None) -> DataFrame | None:
     """Append the rows whose key is not yet stored.
 
     Only the key columns of the stored table are scanned.  At scale the stored
@@ -106,13 +84,14 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
     are broadcast to pick the stored keys they repeat before anything is shuffled
     (see ``_stored_matches``); the incoming rows are then persisted so that
     counting them does not compute them twice.  A stored table under Spark's
-    broadcast threshold is left to the join, which broadcasts it.  Appending to a path that the same job
-    reads is safe: the stored files are listed when the job is planned.
+    broadcast threshold is left to the join, which broadcasts it.
 
-    With ``return_rows`` the new rows are first written below ``_batches/`` as the
-    run's receipt, appended from there, and returned as read from the receipt.
+    With ``return_rows`` the new rows are returned, read from the files just written.
+    ``notes`` are stored with the new version.
     """
-    stored_keys = read_stored(spark, path, schema, partition).select(*key)
+    full = with_partition(schema, partition)
+    before = versions.newest(spark, path)
+    stored_keys = versions.read(spark, path, full, before).select(*key)
     # A table under Spark's broadcast threshold is broadcast by the join itself;
     # only a larger one is worth counting the incoming keys for.
     threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
@@ -120,74 +99,57 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         stored_keys = _stored_matches(stored_keys, rows.select(*key).distinct(), key,
                                       broadcast_limit)
-    full = with_partition(schema, partition)
     new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
     part_name = partition.name if partition is not None else None
-    if not return_rows:
-        write_table(new_rows, path, part_name, mode="append")
-        rows.unpersist()
-        return None
-    batch = f"{path.rstrip('/')}/_batches/{uuid.uuid4().hex[:12]}"
-    write_table(new_rows, batch, part_name)
+    written = versions.write(_rebalanced(new_rows, part_name), path, before, part_name)
     rows.unpersist()
-    write_table(spark.read.schema(full).parquet(batch), path, part_name, mode="append")
-    return spark.read.schema(full).parquet(batch)
-
-
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
-    """Put an empty file into a folder; table scans pass over names that start with ``_``."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
-
-
-def finish_stopped_upserts(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
-    """Bring complete staged writes of stopped runs into the table at ``path``.
-
-    Replacing a partition deletes its old files first, so after a stop at that point the
-    staged files are the only copy.  Applying them again after a finished replacement
-    changes nothing, as every upsert starts here.  A mark tells later runs that the files
-    were applied.
-    """
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.globStatus(hpath(f"{path.rstrip('/')}/_staging/upsert-*")) or []:
-        staging = status.getPath().toString()
-        if path_exists(spark, f"{staging}/_COMPLETE") and not path_exists(spark, f"{staging}/_APPLIED"):
-            write_table(spark.read.schema(schema).parquet(staging), path, partition_col, mode="overwrite")
-            _mark(spark, staging, "_APPLIED")
+    added = (written,) if written.partitions else ()
+    if added or notes:
+        versions.publish(spark, path, before, (*before.writes, *added), notes)
+    return versions.read(spark, path, full, versions.Version(writes=added)) if return_rows else None
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
-           schema: StructType, partition_col: str, partition_expr=None) -> None:
+           schema: StructType, partition_col: str, partition_expr: Column | None = None,
+           notes: dict | None = None, removes: Column | None = None) -> None:
     """Upsert ``updates`` into the table at ``path``, rewriting only touched partitions.
 
     ``partition_expr`` derives the partition value from a row when the partition
     column is not itself a key column (the hourly table is partitioned by the UTC
-    date of its hour).  An upsert that was stopped halfway is finished first.
+    date of its hour).  Updates for which ``removes`` holds take their key out of the
+    table instead.  ``notes`` are stored with the new version; without updates or notes
+    the table stays as it is.
     """
     if partition_expr is not None:
         updates = updates.withColumn(partition_col, partition_expr)
-    part_field = next((f for f in updates.schema.fields if f.name == partition_col))
-    finish_stopped_upserts(spark, path, with_partition(schema, part_field), partition_col)
-    stored = read_stored(spark, path, schema, part_field)
-    touched = updates.select(partition_col).distinct()
-    kept = (stored.join(touched, partition_col, "left_semi")
-            .join(updates.select(*key), key, "left_anti"))
-    merged = kept.unionByName(updates.select(*stored.columns))
-    staging = _staging(path, "upsert")
-    write_table(merged, staging, partition_col)
-    _mark(spark, staging, "_COMPLETE")
-    staged = spark.read.schema(stored.schema).parquet(staging)
-    write_table(staged, path, partition_col, mode="overwrite")
-    _remove(spark, staging)
+    part_field = next(f for f in updates.schema.fields if f.name == partition_col)
+    full = with_partition(schema, part_field)
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = {versions.partition_name(partition_col, r[0])
+               for r in updates.select(partition_col).distinct().collect()}
+    before = versions.newest(spark, path)
+    if touched:
+        kept = (versions.read(spark, path, full, before.only(touched))
+                .join(updates.select(*key), key, "left_anti"))
+        added = updates if removes is None else updates.where(~removes)
+        merged = kept.unionByName(added.select(*full.fieldNames()))
+        written = versions.write(_rebalanced(merged, partition_col), path, before, partition_col)
+        new = (written,) if written.partitions else ()
+        versions.publish(spark, path, before, (*before.without(touched).writes, *new), notes)
+    elif notes:
+        versions.publish(spark, path, before, before.writes, notes)
+    updates.unpersist()
 
 
 def seed_table(df: DataFrame, path: str, partition_col: str | None = None,
-               partition_expr=None) -> None:
-    """Write a snapshot of a table as the starting state of a stored table."""
+               partition_expr: Column | None = None, notes: dict | None = None) -> None:
+    """Make a snapshot the whole content of a stored table, as its starting state."""
     if partition_expr is not None:
         df = df.withColumn(partition_col, partition_expr)
-    write_table(df, path, partition_col)
+    spark = df.sparkSession
+    before = versions.newest(spark, path)
+    written = versions.write(_rebalanced(df, partition_col), path, before, partition_col)
+    versions.publish(spark, path, before, (written,), notes)
 
 
 def write_document(spark: SparkSession, document: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql.types import (
 )
 
 from adfunnel.functions.time import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, utc_date, utc_hour, utc_minute,
+    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, date_lit, date_start, plus_hours, plus_minutes, to_utc,
+    utc_date, utc_hour, utc_minute,
 )
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import replay, rollups, validation
@@ -21,7 +22,7 @@ from adfunnel.operators.funnel import COUNT_COLUMNS
 from adfunnel.plans import posts as post_jobs
 from adfunnel.plans import stores
 from adfunnel.schemas import ALERT_COLUMNS, HOURLY_COLUMNS, HOURLY_METRICS, KEY, RAW_EVENTS
-from adfunnel.sources import sinks
+from adfunnel.sources import sinks, versions
 
 HOURLY_LATENESS_MINUTES = replay.LAST_RUN_MINUTES   # H + 115 minutes
 DAILY_LATENESS_HOURS = 24                          # computed once at the next midnight
@@ -30,7 +31,15 @@ WINDOW_MINUTES = 60
 ARRIVALS = StructType([*RAW_EVENTS.fields, StructField("received_at", TimestampType(), True)])
 ARRIVAL_COLUMNS = ARRIVALS.fieldNames()
 MINUTE = StructField("date", DateType(), True)
-CLOCK = StructType([StructField("micros", LongType(), True)])
+
+# Notes of stored tables: the first day not computed yet, and the latest arrival seen.
+OPEN_DAY = "first_open_day"
+LAST_DAY = "9999-12-31"
+ARRIVAL_CLOCK = "arrival_clock_micros"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+# Versions of a streamed table whose files are kept for readers that started on them.
+KEPT_VERSIONS = 3
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -106,15 +115,6 @@ def hourly_from_arrivals(arrivals: DataFrame, touched_hours: DataFrame) -> DataF
     return rollups.hourly_metrics(scoped.drop("_hour"))
 
 
-def daily_from_arrivals(arrivals: DataFrame, touched_days: DataFrame) -> DataFrame:
-    day = utc_date("ts")
-    cutoff = plus_hours(date_start(day), DAILY_LATENESS_HOURS)
-    timely = arrivals.filter(F.col("received_at") <= cutoff)
-    scoped = timely.withColumn("_day", day).join(
-        touched_days.withColumnRenamed("day", "_day"), [*KEY, "_day"], "left_semi")
-    return rollups.daily_metrics(scoped.drop("_day"))
-
-
 def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
                   hourly_path: str, checkpoint: str,
                   after_batch: Callable[[DataFrame, DataFrame, int], None] | None = None,
@@ -134,6 +134,7 @@ def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
         stored = _stored_arrivals(spark, arrivals_path, touched.select(utc_date("hour")))
         rows = hourly_from_arrivals(stored, touched)
         stores.upsert_hourly(spark, rows, hourly_path)
+        versions.remove_replaced(spark, hourly_path, KEPT_VERSIONS)
         if after_batch is not None:
             after_batch(batch, touched, batch_id)
         touched.unpersist()
@@ -141,20 +142,44 @@ def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
     return run(delivered, handle, checkpoint, **kw)
 
 
+def close_days(spark: SparkSession, arrivals_path: str, daily_path: str,
+               clock: dt.datetime | None = None) -> None:
+    """Compute every UTC day that has ended by ``clock`` and was not computed before.
+
+    A day counts the events that arrived by the midnight that ends it.  The daily table
+    notes the first day still open, together with the rows of the days before it, so each
+    day is computed once, whatever arrives later and wherever a run stops.  Without a
+    clock all stored days are closed, as after the last midnight of a feed that has ended.
+    """
+    closed = versions.newest(spark, daily_path).notes.get(OPEN_DAY)
+    day = F.col("event_date")
+    ended = F.lit(True)
+    if clock is not None:
+        # At midnight sharp more events with that very arrival time may follow.
+        still_open = (to_utc(clock) - dt.timedelta(microseconds=1)).date()
+        if closed is not None and still_open.isoformat() <= closed:
+            return
+        ended = day < date_lit(still_open)
+    if closed is not None:
+        ended = ended & (day >= date_lit(closed))
+    timely = F.col("received_at") <= plus_hours(date_start(day), DAILY_LATENESS_HOURS)
+    arrivals = sinks.read_stored(spark, arrivals_path, ARRIVALS).where(ended & timely)
+    stores.upsert_daily(spark, rollups.daily_metrics(arrivals), daily_path,
+                        {OPEN_DAY: still_open.isoformat() if clock is not None else LAST_DAY})
+
+
 def daily_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
                  daily_path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Maintain the daily rollup: a day counts events arriving by its end only.
+    """Maintain the daily rollup, computing each day once when the arrival clock passes its end.
 
-    A day's row is final once the arrival clock passes the next midnight; events
-    arriving later never reach it (no catch-up).
+    The latest arrival seen is the clock.  Most micro-batches only store their arrivals.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        kept = record_arrivals(spark, batch, arrivals_path)
-        touched = kept.select(*KEY, utc_date("ts").alias("day")).distinct()
-        stored = _stored_arrivals(spark, arrivals_path, touched.select("day"))
-        rows = daily_from_arrivals(stored, touched)
-        stores.upsert_daily(spark, rows, daily_path)
+        record_arrivals(spark, batch, arrivals_path)
+        latest = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if latest is not None:
+            close_days(spark, arrivals_path, daily_path, EPOCH + dt.timedelta(microseconds=latest))
         batch.unpersist()
     return run(delivered, handle, checkpoint, **kw)
 
@@ -188,24 +213,43 @@ def window_rows(minutes: DataFrame, touched: DataFrame | None = None) -> DataFra
                       .alias("window_end"), *KEY, *COUNT_COLUMNS)
 
 
-def funnel_stream(spark: SparkSession, events: DataFrame, minutes_path: str, checkpoint: str,
-                  **kw) -> StreamingQuery:
-    """Maintain per-minute funnel counts per key from the accepted-event stream.
-
-    The streaming state is one count row per (key, minute), kept exactly once
-    by the checkpoint and emitted in update mode; each micro-batch upserts the
-    changed minutes (absolute counts, so a replayed batch rewrites the same
-    values).  There is no lateness limit: a late event updates its minute.  The
-    sliding 60-minute windows are derived from this table by ``funnel_windows``,
-    so neither the state nor the stored table is 60 times larger per window.
-    """
-    per_minute = (events.groupBy(*KEY, utc_minute("ts").alias("minute"))
-                  .agg(*rollups.stage_counts()))
+def add_minute_counts(spark: SparkSession, raw_path: str, minutes_path: str) -> None:
+    """Add the events stored since the last call to the per-minute counts of their keys.
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        sinks.upsert(spark, changed.select(*MINUTE_COUNTS.fieldNames()), minutes_path,
-                     [*KEY, "minute"], MINUTE_COUNTS, "date", utc_date("minute"))
-    return run(per_minute, handle, checkpoint, output_mode="update", **kw)
+    The counts note the version of the raw events table they cover, in the same step as
+    the counts themselves, so every stored event is counted once, whenever a run stops.
+    Read are the new events and the stored minutes of their dates.
+    """
+    raw, counted = versions.newest(spark, raw_path), versions.newest(spark, minutes_path)
+    since = counted.notes.get(stores.RAW_VERSION, 0)
+    if since == raw.number:
+        return
+    added = (versions.changes(spark, raw_path, RAW_EVENTS, since, raw)
+             .groupBy(*KEY, utc_minute("ts").alias("minute")).agg(*rollups.stage_counts()))
+    dates = {name.replace("event_date=", f"{MINUTE.name}=") for w in raw.after(since).writes
+             for name in w.partitions}
+    stored = versions.read(spark, minutes_path, MINUTE_COUNTS, counted.only(dates))
+    before = stored.select(*KEY, "minute", *[F.col(c).alias(f"stored_{c}") for c in COUNT_COLUMNS])
+    sums = added.join(before, [*KEY, "minute"], "left").select(
+        *KEY, "minute", *[(F.col(c) + F.coalesce(f"stored_{c}", F.lit(0))).alias(c) for c in COUNT_COLUMNS])
+    sinks.upsert(spark, sums, minutes_path, [*KEY, "minute"], MINUTE_COUNTS, MINUTE.name,
+                 utc_date("minute"), {stores.RAW_VERSION: raw.number})
+
+
+def funnel_stream(spark: SparkSession, delivered: DataFrame, raw_path: str, quarantine_path: str,
+                  minutes_path: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Land the delivered stream and keep per-minute funnel counts per key of what was stored.
+
+    No state is held between micro-batches beside the tables themselves, so nothing grows
+    with history, and there is no lateness limit: a late event updates its minute.  The
+    sliding 60-minute windows are derived from the counts by ``funnel_windows``, so the
+    stored table is not 60 times larger either.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stores.land_delivered_events(spark, batch, raw_path, quarantine_path)
+        add_minute_counts(spark, raw_path, minutes_path)
+        versions.remove_replaced(spark, minutes_path, KEPT_VERSIONS)
+    return run(delivered, handle, checkpoint, **kw)
 
 
 def funnel_windows(spark: SparkSession, minutes_path: str) -> DataFrame:
@@ -230,17 +274,13 @@ def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
     key and hour, so re-checks append nothing twice.  Only the hourly partitions within
     the baseline span of these hours are read.
 
-    The clock is kept beside the log, in one of two places in turn, so that a batch that
-    is run again after a stop starts from the clock of the batch before it.
+    The log notes the clock in the same step as the alerts, so that a batch that is run
+    again after a stop starts from where its alerts were stored.
     """
     margin = baseline_hours // 24 + 2
 
-    def kept_clock(batch_id: int) -> str:
-        return f"{alerts_path.rstrip('/')}/_clock/{batch_id % 2}"
-
     def step(batch: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        before = sinks.read_stored(spark, kept_clock(batch_id - 1), CLOCK).first() if batch_id else None
-        before = before.micros if before else None
+        before = versions.newest(spark, alerts_path).notes.get(ARRIVAL_CLOCK)
         latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         clock = max((x for x in (before, latest) if x is not None), default=0)
         lateness = HOURLY_LATENESS_MINUTES * MICROS_PER_MINUTE
@@ -261,6 +301,5 @@ def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
         found = (found.where(end < F.lit(clock))
                  .join(spread.withColumn("_touched", F.lit(True)), [*KEY, "hour"], "left")
                  .where(newly | F.col("_touched")))
-        stores.append_alerts(spark, found.select(*ALERT_COLUMNS), alerts_path)
-        sinks.write_table(spark.range(1).select(F.lit(clock).cast("long").alias("micros")), kept_clock(batch_id))
+        stores.append_alerts(spark, found.select(*ALERT_COLUMNS), alerts_path, {ARRIVAL_CLOCK: clock})
     return step

@@ -1,44 +1,127 @@
-"""An upsert that stops while it replaces partitions loses no row."""
+"""Stored tables change in one step: a run that stops at any point loses and doubles nothing."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adfunnel.plans import restatement, stores
 from adfunnel.session import fresh_folder
-from adfunnel.sources import sinks
+from adfunnel.sources import files, sinks, versions
+from tests.builders import alerts, delivered, hourly, ts
 
 SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("value", T.StringType()),
                        T.StructField("day", T.DateType())])
-DAY = dt.date(2026, 5, 1)
+PARTITION = SCHEMA["day"]
+DAY, OTHER = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
 
 
 def stored(spark, path):
-    return {(r.key, r.value) for r in spark.read.schema(SCHEMA).parquet(path).collect()}
+    return sorted(map(tuple, sinks.read_stored(spark, path, SCHEMA).select("key", "value").collect()))
 
 
-def test_next_upsert_restores_a_half_replaced_partition(spark, monkeypatch):
+def update(spark, path, *rows, **kw):
+    sinks.upsert(spark, spark.createDataFrame(rows, SCHEMA), path, ["key"], SCHEMA, "day", **kw)
+
+
+@pytest.fixture
+def table(spark):
     path = fresh_folder(spark, "recovery")
-    rows = spark.createDataFrame([(1, "a", DAY), (2, "b", DAY)], SCHEMA)
-    sinks.seed_table(rows, path, "day")
-    write = sinks.write_table
-
-    def stop_after_delete(df, to, *args, **kw):
-        if to == path:
-            # An empty partition stands for one whose old files are gone and new ones not yet there.
-            spark.createDataFrame([(0, "gone", DAY)], SCHEMA).write.mode("overwrite").partitionBy("day").parquet(path)
-            raise RuntimeError("stopped")
-        write(df, to, *args, **kw)
-
-    def update(key, value):
-        sinks.upsert(spark, spark.createDataFrame([(key, value, DAY)], SCHEMA), path, ["key"], SCHEMA, "day")
-
-    monkeypatch.setattr(sinks, "write_table", stop_after_delete)
-    with pytest.raises(RuntimeError):
-        update(2, "c")
-    monkeypatch.setattr(sinks, "write_table", write)
-    update(3, "d")
-    assert stored(spark, path) == {(1, "a"), (2, "c"), (3, "d")}
-    update(3, "e")
-    assert stored(spark, path) == {(1, "a"), (2, "c"), (3, "e")}
+    sinks.seed_table(spark.createDataFrame([(1, "a", DAY), (2, "b", DAY), (3, "c", OTHER)], SCHEMA), path, "day")
+    return path
+
+
+def stop(*args, **kw):
+    raise RuntimeError("stopped")
+
+
+@pytest.mark.parametrize("step", ["write", "publish"])
+def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, table, monkeypatch, step):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(versions, step, stop)
+        update(spark, table, (2, "new", DAY))
+    assert stored(spark, table) == [(1, "a"), (2, "b"), (3, "c")]
+    rows = spark.createDataFrame([(3, "again", OTHER), (4, "d", DAY)], SCHEMA)
+    sinks.append_new(spark, rows, table, ["key"], SCHEMA, PARTITION)
+    update(spark, table, (2, "new", DAY))
+    assert stored(spark, table) == [(1, "a"), (2, "new"), (3, "c"), (4, "d")]
+
+
+def test_readers_keep_the_version_they_started_on(spark, table):
+    before = sinks.read_stored(spark, table, SCHEMA)
+    update(spark, table, (1, "z", DAY), (5, "e", None))
+    assert before.count() == 3
+    assert stored(spark, table) == [(1, "z"), (2, "b"), (3, "c"), (5, "e")]
+
+
+def test_removed_keys_and_emptied_partitions(spark, table):
+    update(spark, table, (3, "gone", OTHER), (1, "kept", DAY), removes=sinks.F.col("value") == "gone")
+    assert stored(spark, table) == [(1, "kept"), (2, "b")]
+    assert versions.read(spark, table, SCHEMA, versions.newest(spark, table).only({"day=2026-05-02"})).count() == 0
+
+
+def test_two_writers_cannot_publish_the_same_version(spark, table):
+    now = versions.newest(spark, table)
+    versions.publish(spark, table, now, now.writes, {"first": True})
+    with pytest.raises(versions.ChangedMeanwhile):
+        versions.publish(spark, table, now, (), {})
+    assert stored(spark, table) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_only_replaced_files_of_this_process_are_removed(spark, table, monkeypatch):
+    update(spark, table, (1, "z", DAY))
+    assert len(versions.replaced_folders(spark, table)) == 1
+    assert versions.replaced_folders(spark, table, keep_versions=1) == []
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "_MADE", set())
+        assert versions.remove_replaced(spark, table) == 0
+    assert versions.remove_replaced(spark, table) == 1
+    assert versions.replaced_folders(spark, table) == []
+    assert stored(spark, table) == [(1, "z"), (2, "b"), (3, "c")]
+
+
+def test_alerts_appended_after_a_stopped_resolution_stay(spark, monkeypatch):
+    path = fresh_folder(spark, "resolution")
+    stores.seed_alerts(alerts(spark, [("open", "2026-06-01T10:05:00", "c", 0.1, 0.5, None)]), path)
+    recovered = hourly(spark, [("c", "search", "2026-06-01T11:00:00", 0.5)])
+    as_of = ts("2026-06-01T13:00:00")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(versions, "publish", stop)
+        stores.resolve_alerts(spark, recovered, path, as_of)
+    stores.append_alerts(spark, alerts(spark, [("later", "2026-06-01T12:05:00", "d", 0.1, 0.5, None)]), path)
+    for _ in range(2):
+        stores.resolve_alerts(spark, recovered, path, as_of)
+        found = {r.alert_id: r.resolved_at for r in stores.read_alerts(spark, path).collect()}
+        assert found == {"open": dt.datetime(2026, 6, 1, 12), "later": None}
+
+
+def test_rollups_are_restated_after_any_stop(spark, monkeypatch):
+    root = fresh_folder(spark, "restatement")
+    raw, hours, days = f"{root}/raw", f"{root}/hourly", f"{root}/daily"
+
+    def land(*rows):
+        stores.land_delivered_events(spark, delivered(spark, rows), raw, f"{root}/quarantine")
+
+    def restate():
+        return sorted((r.grain, r.campaign_id, r.bucket_start.isoformat(), r.replaced, r.clicks)
+                      for r in restatement.restate_rollups(spark, raw, hours, days).collect())
+
+    def click(event_id, at, campaign="c"):
+        return (event_id, at, "ad_click", "u", campaign, "google", "1", "2026-06-03T00:00:00", len(event_id))
+
+    land(click("a", "2026-06-01T10:05:00"), click("b", "2026-06-01T11:05:00"))
+    assert len(restate()) == 3
+    assert restate() == []
+    # The run stops after the events are stored, then between hours and days.
+    land(click("cc", "2026-06-01T10:06:00"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(stores, "upsert_hourly", stop)
+        restatement.restate_rollups(spark, raw, hours, days)
+    land(click("ddd", "2026-06-02T09:00:00", "late"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(stores, "upsert_daily", stop)
+        restatement.restate_rollups(spark, raw, hours, days)
+    assert restate() == [("day", "c", "2026-06-01T00:00:00", True, 3), ("day", "late", "2026-06-02T00:00:00", False, 1)]
+    assert sorted((r.campaign_id, r.hour.hour, r.clicks) for r in stores.read_hourly(spark, hours).collect()) == [
+        ("c", 10, 2), ("c", 11, 1), ("late", 9, 1)]
+    assert restate() == []

@@ -1,10 +1,12 @@
 """Streaming jobs: restarts from the checkpoint, and agreement with the batch jobs."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.plans import posts, sql, stores, streams
-from adfunnel.schemas import DELIVERED_EVENTS, RAW_EVENTS
+from adfunnel.schemas import DELIVERED_EVENTS
 from adfunnel.session import fresh_folder
 from adfunnel.sources import tables
 from adfunnel.streaming import jobs
@@ -41,28 +43,52 @@ def test_landing_stream_restarts_without_loss_or_repeats(spark):
     assert {r.event_id for r in landed.select("event_id").collect()} == want
 
 
-def test_funnel_stream_restarts_without_loss_or_double_counting(spark):
+def test_funnel_stream_restarts_without_loss_or_double_counting(spark, monkeypatch):
     tables_dir = data_dir("odd")
     root = fresh_folder(spark, "restart-funnel")
-    source, minutes, ckpt = f"{root}/events", f"{root}/minutes", f"{root}/checkpoint"
-    accepted = stores.read_raw_events(spark, streams_landed(spark, tables_dir, root))
-    first, second = halves(accepted, "event_id")
+    source, minutes = f"{root}/deliveries", f"{root}/minutes"
+
+    def stream():
+        jobs.funnel_stream(spark, jobs.file_stream(spark, source, DELIVERED_EVENTS), f"{root}/raw",
+                           f"{root}/quarantine", minutes, f"{root}/checkpoint").awaitTermination()
+
+    first, second = halves(tables.ad_events(spark, tables_dir), "event_id")
     first.write.parquet(source)
-    jobs.funnel_stream(spark, jobs.file_stream(spark, source, RAW_EVENTS), minutes,
-                       ckpt).awaitTermination()
+    stream()
     second.write.mode("append").parquet(source)
-    jobs.funnel_stream(spark, jobs.file_stream(spark, source, RAW_EVENTS), minutes,
-                       ckpt).awaitTermination()
-    jobs.funnel_stream(spark, jobs.file_stream(spark, source, RAW_EVENTS), minutes,
-                       ckpt).awaitTermination()
+    # The job stops between storing the events and counting them.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(jobs, "add_minute_counts", lambda *args: 1 / 0)
+        stream()
+    stream()
+    stream()
     assert_same(jobs.funnel_windows(spark, minutes), duck(tables_dir), sql.STREAM_FUNNEL)
 
 
-def streams_landed(spark, tables_dir, root):
-    raw = f"{root}/landed"
-    stores.land_delivered_events(spark, tables.ad_events(spark, tables_dir), raw,
-                                 f"{root}/landed_quarantine")
-    return raw
+def test_streamed_days_are_computed_once_at_their_midnight(spark):
+    root = fresh_folder(spark, "close-days")
+    source, daily = f"{root}/deliveries", f"{root}/daily"
+
+    def click(n, at, received):
+        return (f"e{n}", f"2026-06-{at}", "ad_click", "u", "c", "google", "1", f"2026-06-{received}", n)
+
+    def stream(*rows):
+        delivered(spark, rows).write.mode("append").parquet(source)
+        for _ in range(2):    # the second run is a restart with nothing new
+            jobs.daily_stream(spark, jobs.file_stream(spark, source, DELIVERED_EVENTS), f"{root}/arrivals",
+                              daily, f"{root}/checkpoint").awaitTermination()
+        return sorted((r.day.day, r.clicks) for r in stores.read_daily(spark, daily).collect())
+
+    assert stream(click(1, "01T07:00:00", "01T08:01:00")) == []
+    # Midnight itself still belongs to the day that ends.
+    assert stream(click(2, "01T23:00:00", "02T00:00:00")) == []
+    assert stream(click(3, "01T23:30:00", "02T00:00:00"), click(4, "02T00:10:00", "02T00:20:00"),
+                  click(5, "01T23:40:00", "02T00:20:00")) == [(1, 3)]
+    assert stream(click(6, "01T10:00:00", "02T12:00:00"), click(7, "05T00:00:00", "02T12:00:00")) == [(1, 3)]
+    assert stream(click(8, "04T01:00:00", "04T01:00:00")) == [(1, 3), (2, 1)]
+    jobs.close_days(spark, f"{root}/arrivals", daily)
+    assert sorted((r.day.day, r.clicks) for r in stores.read_daily(spark, daily).collect()) == [
+        (1, 3), (2, 1), (4, 1), (5, 1)]
 
 
 def test_streamed_ingest_equals_batch_ingest(spark):

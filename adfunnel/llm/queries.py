@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import archives, decontamination, html, language, packing, scoring, simhash, toxicity
+from adfunnel.llm import (
+    archives, decontamination, html, language, packing, pieces, scoring, search, simhash, toxicity,
+)
 from adfunnel.llm.texts import fold, staged
 
 
@@ -77,3 +79,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return html.with_page_text(_table(spark, tables_dir, "pages")).select("page_id", "text")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded in pieces and decoded again, as digests of the ids and the text."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_texts(docs).select("doc_id", "tokens")
+    return pieces.decode_tokens(encoded).select(
+        "doc_id", pieces.token_count("tokens").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

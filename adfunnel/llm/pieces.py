@@ -157,8 +157,8 @@ class Pieces:
         return ids, np.diff(_ends(size)[_ends(count)])
 
     def decode(self, tokens: pa.Array) -> pa.Array:
-        """The texts of encoded ids."""
-        data, ends = text_bytes(tokens.cast(pa.large_binary()).fill_null(b"").view(pa.large_string()))
+        """The texts of encoded ids, given as the bytes of a string column."""
+        data, ends = text_bytes(tokens)
         ids, ends = np.frombuffer(data.tobytes(), "<u4").astype(np.int64), ends // 4
         size = np.array(list(map(len, self.bytes)))
         table = np.frombuffer(b"".join(self.bytes), np.uint8)
@@ -242,7 +242,7 @@ def encode_texts(docs: DataFrame, text: str = "text", tokens: str = "tokens", mo
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([_binary(*shared.value.encode(part)) for part in slices(batch, 4 << 20, 1 << 14)]
+            yield pa.concat_arrays([_binary(*shared.value.encode(part)) for part in slices(batch, 2 << 20, 1 << 13)]
                                    or [pa.array([], pa.binary())])
 
     return docs.withColumn(tokens, encode(F.col(text)))
@@ -258,8 +258,9 @@ def decode_tokens(docs: DataFrame, tokens: str = "tokens", text: str = "decoded"
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shared.value.decode(batch.slice(at, 2048)).cast(pa.string()) for at in range(0, len(batch), 2048)]
-            yield pa.concat_arrays(parts or [pa.array([], pa.string())])
+            parts = slices(batch.fill_null(b"").view(pa.string()), 1 << 19)
+            yield pa.concat_arrays([shared.value.decode(part).cast(pa.string()) for part in parts]
+                                   or [pa.array([], pa.string())])
 
     return docs.withColumn(text, decode(F.col(tokens)))
 

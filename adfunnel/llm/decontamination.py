@@ -5,20 +5,22 @@ Wu and Manber's, with words for characters: a table tells for the last two words
 a window how far it may move without passing a test string; where it may not move, the
 strings that end in these two words are compared with the text.  Many windows move over
 one batch of texts at a time.
+
+Tasks hold the test strings, so a large benchmark is searched for part by part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.texts import LOWER_ALNUM, slices, words
+from adfunnel.llm.texts import LOWER_ALNUM, slices, staged, words
 
 TABLE_BITS = 18
 LANE = 128  # words that one moving window covers
@@ -70,13 +72,15 @@ class Strings:
 
 
 @dataclass
-class Benchmark:
+class Part:
+    """Test strings of some items of a benchmark."""
     vocabulary: pa.Array
     strings: list[Strings]
     items: list[tuple[np.ndarray, np.ndarray]]  # for each string, where its items start; the items
     names: np.ndarray
 
     def search(self, column: pa.Array) -> pa.Array:
+        """Each text's number of words, the stretches of words inside test strings, and the items found."""
         flat, bounds = words(column, LOWER_ALNUM)
         text = pc.index_in(flat, self.vocabulary).fill_null(-1).to_numpy()
         start_of = np.repeat(bounds[:-1], np.diff(bounds))
@@ -90,63 +94,116 @@ class Benchmark:
             item = items[np.repeat(first[string] - np.cumsum(count) + count, count) + np.arange(count.sum())]
             row = np.searchsorted(bounds, np.repeat(place, count), side="right") - 1
             found.append(np.unique(np.column_stack([row, item]), axis=0))
-        hits = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
+        hit = np.cumsum(edges[:-1]) > 0
+        apart = np.zeros(len(text) + 1, bool)
+        apart[bounds] = True
+        starts = np.flatnonzero(hit & (apart[:-1] | ~np.append(False, hit[:-1])))
+        ends = np.flatnonzero(hit & (apart[1:] | ~np.append(hit[1:], False))) + 1
+        row = np.searchsorted(bounds, starts, side="right") - 1
         found = np.unique(np.concatenate(found), axis=0)
-        cuts = np.searchsorted(found[:, 0], np.arange(len(column) + 1)).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(bounds)), pa.array(hits[bounds[1:]] - hits[bounds[:-1]]),
-             pa.ListArray.from_arrays(cuts, pa.array(self.names[found[:, 1]], pa.string()))],
-            ["words", "hits", "items"])
 
+        def lists(rows: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(column) + 1)).astype(np.int32), values)
 
-def prepare_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id", window: int = 10,
-                      max_bytes: int = 256 << 20) -> Benchmark:
-    """Gather the test strings: each item's runs of ``window`` words, or its fewer words.
+        stretches = pa.StructArray.from_arrays([pa.array(starts - bounds[row]), pa.array(ends - bounds[row])], ["start", "end"])
+        return pa.StructArray.from_arrays(
+            [pa.array(np.diff(bounds)), lists(row, stretches), lists(found[:, 0], pa.array(self.names[found[:, 1]], pa.string()))],
+            ["words", "stretches", "items"])
 
-    A benchmark is a fixed set of questions that every task holds in memory, so its size is
-    checked: beyond ``max_bytes`` of text this raises an error, and the items are to be
-    searched for in several calls.  Items without words have no test string; repeated
-    items count once, and an item without a key marks words but is not listed.
-    """
-    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for at most {max_bytes} in one call")
-    rows = benchmark.select(F.col(key).cast("string"), text).distinct().orderBy(key, text).collect()
+
+def _part(rows: list, window: int) -> Part:
     flat, bounds = words(pa.array([r[1] for r in rows], pa.string()), LOWER_ALNUM)
     vocabulary = flat.unique()
     numbers = pc.index_in(flat, vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
-    names = sorted({r[0] for r in rows if r[0] is not None})
-    place = {name: at for at, name in enumerate(names)}
-    runs: dict[int, dict[tuple, set]] = {}
-    for row, low, high in zip(rows, bounds[:-1], bounds[1:]):
-        length = min(window, high - low)
-        for at in range(low, high - length + 1) if length else ():
-            items = runs.setdefault(length, {}).setdefault(tuple(numbers[at:at + length]), set())
-            if row[0] is not None:
-                items.add(place[row[0]])
-    lists = [[sorted(items) for items in found.values()] for found in runs.values()]
-    return Benchmark(vocabulary, [Strings(np.array(list(found))) for found in runs.values()],
-                     [(np.cumsum([0, *map(len, x)]), np.array(sum(x, []), np.int64)) for x in lists],
-                     np.array(names, object))
+    names, name_of = np.unique([r[0] or "" for r in rows], return_inverse=True)
+    named = np.array([r[0] is not None for r in rows], bool)
+    size = np.diff(bounds)
+    strings, items = [], []
+    for length in np.unique(np.minimum(size, window)):
+        if not length:
+            continue
+        # All places where a string of this length starts, and the row each belongs to.
+        having = np.flatnonzero(np.minimum(size, window) == length)
+        count = size[having] - length + 1
+        row = np.repeat(having, count)
+        start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + bounds[row]
+        distinct, string = np.unique(numbers[start[:, None] + np.arange(length)], axis=0, return_inverse=True)
+        pairs = np.unique(np.column_stack([string.ravel(), name_of[row]])[named[row]], axis=0)
+        strings.append(Strings(distinct))
+        items.append((np.searchsorted(pairs[:, 0], np.arange(len(distinct) + 1)), pairs[:, 1]))
+    return Part(vocabulary, strings, items, names.astype(object))
 
 
-def with_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text",
-                       words: str = "n_words", hits: str = "n_hit", items: str = "items") -> DataFrame:
-    """Add each text's number of words, of words inside test strings, and the items found.
+@dataclass
+class Benchmark:
+    """Items to search for, in as many parts as their size calls for."""
+    items: DataFrame
+    parts: int
+    window: int
 
-    Words are runs of ASCII letters, digits and all non-ASCII characters, A-Z in lower
-    case.  A null text has no words.  Items are listed once each, sorted as strings.
-    Columns that have the names of the results are replaced.
+    def part(self, number: int) -> Part:
+        chosen = self.items.where(F.pmod(F.xxhash64(*self.items.columns), F.lit(self.parts)) == number)
+        return _part(sorted(chosen.collect(), key=str), self.window)
+
+
+def prepare_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id", window: int = 10,
+                      part_bytes: int = 32 << 20) -> Benchmark:
+    """Prepare the test strings: each item's runs of ``window`` words, or its fewer words.
+
+    Items without words have no test string; repeated items count once, and an item without
+    a key marks words but is not listed.  Items with more than ``part_bytes`` of text make
+    several parts, each of which tasks hold in memory for a pass of its own over the texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark)
+    items = benchmark.select(F.col(key).cast("string"), text).distinct()
+    size = items.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return Benchmark(items, max(1, -(-size // part_bytes)), window)
 
-    @F.arrow_udf("struct<words:bigint,hits:bigint,items:array<string>>")
+
+STRETCHES = "array<struct<start:bigint,end:bigint>>"
+
+
+def _covered(stretches: Column) -> Column:
+    """How many words lie in at least one of the stretches."""
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("total"))
+
+    def add(so_far: Column, stretch: Column) -> Column:
+        new = F.greatest(stretch["end"] - F.greatest(stretch["start"], so_far["end"]), F.lit(0).cast("long"))
+        return F.struct(F.greatest(so_far["end"], stretch["end"]).alias("end"), (so_far["total"] + new).alias("total"))
+
+    return F.aggregate(F.array_sort(stretches), start, add, lambda x: x["total"])
+
+
+def _searcher(spark: SparkSession, part: Part) -> Callable[[str], Column]:
+    shared = spark.sparkContext.broadcast(part)
+
+    @F.arrow_udf(f"struct<words:bigint,stretches:{STRETCHES},items:array<string>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         empty = pa.array([""], pa.string())
         for batch in batches:
             parts = [shared.value.search(part) for part in slices(batch, 4 << 20, 4096)]
             yield pa.concat_arrays(parts or [shared.value.search(empty).slice(1)])
 
-    return (docs.withColumn("_found", search(F.col(text)))
-            .withColumns({words: F.col("_found.words"), hits: F.col("_found.hits"), items: F.col("_found.items")})
-            .drop("_found"))
+    return search
+
+
+def with_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text",
+                       words: str = "n_words", hits: str = "n_hit", items: str = "items") -> DataFrame:
+    """Add each text's number of words, of words inside test strings, and the items found.
+
+    Words are runs of ASCII letters, digits and all non-ASCII characters, A-Z in lower
+    case.  A null text has no words.  Items are listed once each, sorted as strings.
+    Columns that have the names of the results are replaced.
+    """
+    # Names of working columns are longer than any of the table's, so they clash with none.
+    free = "_" * (1 + max(map(len, [*docs.columns, words, hits, items])))
+    found = []
+    for number in range(benchmark.parts):
+        column = f"{free}{number}"
+        docs = docs.withColumn(column, _searcher(docs.sparkSession, benchmark.part(number))(F.col(text)))
+        if benchmark.parts > 1:
+            docs = staged(docs, "searched")
+        found.append(F.col(column))
+    all_items = F.flatten(F.array(*[f["items"] for f in found]))
+    return docs.withColumns({
+        words: found[0]["words"], hits: _covered(F.flatten(F.array(*[f["stretches"] for f in found]))),
+        items: F.array_sort(F.array_distinct(all_items))}).drop(*[f"{free}{n}" for n in range(benchmark.parts)])

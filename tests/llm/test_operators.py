@@ -7,11 +7,13 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -130,11 +132,14 @@ def test_a_forest_keeps_chains_connected():
     assert sorted(zip(a.tolist(), b.tolist())) == [(3, 5), (3, 9), (7, 8)]
 
 
-def test_decontamination_matches_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [32 << 20, 300])
+def test_decontamination_matches_brute_force(spark, part_bytes):
     items = [prose(i, words=n) for i, n in enumerate((25, 12, 10, 3, 1))] + [None, "", prose(0, words=25)]
     benchmark = spark.createDataFrame([(i, x) for i, x in enumerate(items)], "item_id long, text string")
     texts = [prose(50, "bb") + " - " + items[0].upper() + "!", items[1].replace(" ", "\n,"), prose(3, words=40), prose(9, "bb"), *ODD]
-    found = decontamination.with_contamination(table(spark, texts), decontamination.prepare_benchmark(benchmark)).collect()
+    prepared = decontamination.prepare_benchmark(benchmark, part_bytes=part_bytes)
+    assert (prepared.parts > 1) == (part_bytes < 1000)
+    found = decontamination.with_contamination(table(spark, texts).withColumn("_found", F.lit(1)), prepared).orderBy("doc_id").collect()
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower().replace("i̇", "İ"))
     for row, text in zip(found, texts):
         words, hit, names = split(text), set(), set()
@@ -147,8 +152,18 @@ def test_decontamination_matches_brute_force(spark):
                         hit |= {*range(start, start + len(part))}
                         names.add(str(name))
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names)), text
-    with pytest.raises(ValueError):
-        decontamination.prepare_benchmark(benchmark, max_bytes=10)
+        assert row._found == 1
+
+
+def test_benchmark_preparation_takes_time_in_proportion():
+    def seconds(items):
+        rows = [(str(i), prose(i, words=200)) for i in range(items)]
+        start = time.perf_counter()
+        decontamination._part(rows, 10)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(4000) < 10 * seconds(1000)
 
 
 def test_packing_keeps_every_token_once(spark):

@@ -132,6 +132,24 @@ def test_a_forest_keeps_chains_connected():
     assert sorted(zip(a.tolist(), b.tolist())) == [(3, 5), (3, 9), (7, 8)]
 
 
+def test_toxicity_finds_phrases_of_ordinary_words(spark):
+    """The phrase is made up; each of its words stands in clean texts as well, apart from the others."""
+    phrase = ["kami", "resu", "tomi", "suka"]
+
+    def text(seed, toxic):
+        words = prose(seed).split()
+        for at, word in enumerate(phrase):
+            words.insert(20 + at if toxic else 11 * at + 5, word)
+        return " ".join(words)
+
+    train = table(spark, [text(i, i % 2) for i in range(400)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(train, labels)
+    found = toxicity.with_toxicity(table(spark, [text(1000 + i, i % 2) for i in range(200)]), model).orderBy("doc_id").collect()
+    right = [r.predicted == r.doc_id % 2 for r in found]
+    assert sum(right[1::2]) >= 95 and sum(right[::2]) >= 95
+
+
 @pytest.mark.parametrize("part_bytes", [32 << 20, 300])
 def test_decontamination_matches_brute_force(spark, part_bytes):
     items = [prose(i, words=n) for i, n in enumerate((25, 12, 10, 3, 1))] + [None, "", prose(0, words=25)]

@@ -12,12 +12,15 @@ and accumulated over the twelve marks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.rates import rate_columns
 from adfunnel.functions.time import (
-    MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, seconds_between, utc_date, utc_hour,
+    MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, seconds_between, ts_lit, utc_date,
+    utc_hour,
 )
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators.rollups import STAGE_COLUMNS, stage_counts, zero_money
@@ -71,10 +74,17 @@ def mark_snapshots(arrivals: DataFrame) -> DataFrame:
     return snap.withColumn("mark_at", mark_at)
 
 
-def scheduled_hourly(arrivals: DataFrame) -> DataFrame:
-    """The hourly table as the five-minute schedule leaves it: each hour's last run."""
-    return (mark_snapshots(arrivals).filter(F.col("mark") == MARKS - 1)
-            .select(*HOURLY_COLUMNS))
+def latest_runs(snaps: DataFrame, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
+    """What the runs after one mark and up to another leave in the hourly table.
+
+    Of a key and hour this is the row of the last of these runs.
+    """
+    next_run = plus_minutes(F.col("mark_at"), RUN_EVERY_MINUTES)
+    last = (F.col("mark") == MARKS - 1) | (next_run > ts_lit(until))
+    chosen = snaps.where((F.col("mark_at") <= ts_lit(until)) & last)
+    if after is not None:
+        chosen = chosen.where(F.col("mark_at") > ts_lit(after))
+    return chosen.select(*HOURLY_COLUMNS)
 
 
 def late_events_by_hour(arrivals: DataFrame) -> DataFrame:
@@ -100,16 +110,15 @@ def late_events_by_day(arrivals: DataFrame) -> DataFrame:
                  F.max(F.when(missed, seconds_between(F.col("received_at"), midnight))).alias("max_delay_seconds")))
 
 
-def alert_schedule(arrivals: DataFrame, threshold_drop: float = alert_ops.THRESHOLD_DROP,
+def alert_schedule(snaps: DataFrame, threshold_drop: float = alert_ops.THRESHOLD_DROP,
                    baseline_hours: int = alert_ops.BASELINE_HOURS) -> DataFrame:
-    """Alerts the 15-minute check would have written, run after each hourly run.
+    """Alerts the 15-minute check would have written after the given hourly runs.
 
     At a check at mark t for current hour C the hourly rows of earlier hours are
     final (their last run was at most C + 55 minutes), so the baseline is the
     trailing window over the final replayed table; the current CTR is the row for
     C as the run at t left it.  The first check that alerts wins.
     """
-    snaps = mark_snapshots(arrivals)
     final = snaps.filter(F.col("mark") == MARKS - 1).select(*KEY, "hour", "ctr")
     w = (Window.partitionBy(*KEY).orderBy(F.unix_micros("hour"))
          .rangeBetween(-(baseline_hours - 1) * 3_600_000_000, -3_600_000_000))

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from adfunnel.functions.time import utc_date
+from adfunnel.functions.time import MICROS_PER_MINUTE, ts_lit, utc_date
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import reconcile, replay, rollups
+from adfunnel.plans import stores
 from adfunnel.plans.events import accepted, accepted_arrivals
-from adfunnel.schemas import ALERT_COLUMNS, HOURLY_COLUMNS
+from adfunnel.schemas import ALERT_COLUMNS, HOURLY_METRICS
 from adfunnel.session import fresh_folder, use_utc
-from adfunnel.sources import tables
+from adfunnel.sources import sinks, tables, versions
+
+HOURLY_RUNS = StructType([*HOURLY_METRICS.fields, StructField("mark", LongType()), StructField("mark_at", TimestampType())])
+RUN_DATE = StructField("date", DateType())
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+# Runs that a replay takes in one step: two weeks of them.
+MARKS_PER_STEP = 14 * 24 * 60 // replay.RUN_EVERY_MINUTES
+
+# The note of a replayed table that tells the last run it holds, in microseconds.
+LAST_MARK = "last_mark_micros"
 
 
 def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,28 +59,52 @@ def late_events_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.late_events_by_hour(accepted_arrivals(spark, tables_dir))
 
 
-def persisted_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every run's hourly rows, written once to the shared folder and read back.
+def replay_schedule(spark: SparkSession, arrivals: DataFrame, folder: str, marks_per_step: int = MARKS_PER_STEP,
+                    threshold_drop: float | None = None,
+                    baseline_hours: int = alert_ops.BASELINE_HOURS) -> tuple[str, str]:
+    """Replay the five-minute hourly job, and with a threshold the 15-minute alert check after it.
 
-    The written snapshots are the replay's restart point: later steps read them
-    instead of recomputing from the delivered feed.
+    Returns the paths of the hourly table and the alert log below ``folder``.  The rows that
+    every run would have written are computed once and stored.  The tables then go through
+    the marks in steps of ``marks_per_step``, each taken as a whole, and note the last mark
+    they have reached.  A replay that was stopped goes on from there when it is started
+    again on the same folder.
     """
-    snaps = replay.mark_snapshots(accepted_arrivals(spark, tables_dir))
-    path = f"{fresh_folder(spark, 'replay')}/hourly_runs"
-    snaps.withColumn("date", utc_date("hour")).write.mode("overwrite").partitionBy("date").parquet(path)
-    return spark.read.parquet(path).drop("date")
+    runs, hourly, alerts, raised = (f"{folder}/{name}" for name in ("hourly_runs", "hourly_metrics", "alert_log", "raised"))
+    if not versions.newest(spark, runs).number:
+        sinks.seed_table(replay.mark_snapshots(arrivals), runs, RUN_DATE.name, utc_date("hour"))
+    snaps = sinks.read_stored(spark, runs, HOURLY_RUNS, RUN_DATE)
+    if threshold_drop is not None and not versions.newest(spark, raised).number:
+        found = replay.alert_schedule(snaps, threshold_drop, baseline_hours).select(*ALERT_COLUMNS)
+        stores.seed_alerts(found, raised)
+    first, last = (F.unix_micros(f("mark_at")) for f in (F.min, F.max))
+    first, last = snaps.agg(first, last).first()
+    if first is None:
+        return hourly, alerts
+    step = marks_per_step * replay.RUN_EVERY_MINUTES * MICROS_PER_MINUTE
+    for end in range(first - MICROS_PER_MINUTE * replay.RUN_EVERY_MINUTES + step, last + step, step):
+        after = end - step
+        until = EPOCH + dt.timedelta(microseconds=end)
+        since = EPOCH + dt.timedelta(microseconds=after)
+        if versions.newest(spark, hourly).notes.get(LAST_MARK, after) <= after:
+            stores.upsert_hourly(spark, replay.latest_runs(snaps, since, until), hourly, {LAST_MARK: end})
+        if threshold_drop is not None and versions.newest(spark, alerts).notes.get(LAST_MARK, after) <= after:
+            at = F.col("triggered_at")
+            new = stores.read_alerts(spark, raised).where((at > ts_lit(since)) & (at <= ts_lit(until)))
+            stores.append_alerts(spark, new, alerts, {LAST_MARK: end})
+    return hourly, alerts
 
 
 def scheduled_hourly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly table as the five-minute schedule would have left it."""
-    snaps = persisted_snapshots(spark, tables_dir)
-    return snaps.filter(F.col("mark") == replay.MARKS - 1).select(*HOURLY_COLUMNS)
+    hourly, _ = replay_schedule(spark, accepted_arrivals(spark, tables_dir), fresh_folder(spark, "replay"))
+    return stores.read_hourly(spark, hourly)
 
 
 def alert_schedule_replay(spark: SparkSession, tables_dir: str,
                           threshold_drop: float = alert_ops.THRESHOLD_DROP,
                           baseline_hours: int = alert_ops.BASELINE_HOURS) -> DataFrame:
     """Alerts the hourly refresh plus the 15-minute check would have written."""
-    arrivals = accepted_arrivals(spark, tables_dir)
-    return (replay.alert_schedule(arrivals, threshold_drop, baseline_hours)
-            .select(*ALERT_COLUMNS, "hour"))
+    _, alerts = replay_schedule(spark, accepted_arrivals(spark, tables_dir), fresh_folder(spark, "replay"),
+                                threshold_drop=threshold_drop, baseline_hours=baseline_hours)
+    return stores.read_alerts(spark, alerts).withColumn("hour", alert_ops.checked_hour())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adfunnel.functions.time import utc_date
@@ -23,7 +24,7 @@ from adfunnel.schemas import (
     HOURLY_METRICS, KEY, RAW_EVENT_COLUMNS, RAW_EVENTS,
 )
 from adfunnel.session import fresh_folder, use_utc
-from adfunnel.sources import sinks, tables
+from adfunnel.sources import compaction, sinks, tables, versions
 
 EVENT_DATE = StructField("event_date", DateType(), True)
 HOUR_DATE = StructField("date", DateType(), True)
@@ -72,6 +73,22 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_stored(spark, path, ALERTS, ALERT_DATE).select(*ALERT_COLUMNS)
 
 
+def merge_raw_events(spark: SparkSession, raw_path: str, target_bytes: int = compaction.TARGET_BYTES,
+                     followed: int | None = None) -> DataFrame:
+    """Merge the raw events table's small files; return each date's events, cost and numbers of files."""
+    def count(name: str) -> DataFrame:
+        date = F.to_date(F.split_part("partition", F.lit("="), F.lit(2)))
+        return (compaction.file_sizes(spark, raw_path, versions.newest(spark, raw_path))
+                .groupBy(date.alias("event_date")).agg(F.count("*").alias(name)))
+
+    before = spark.createDataFrame(count("files_before").collect(), "event_date date, files_before long")
+    compaction.merge_files(spark, raw_path, RAW_EVENTS, EVENT_DATE.name, "event_id", target_bytes, followed)
+    events = read_raw_events(spark, raw_path).groupBy("event_date").agg(
+        F.count("*").alias("events"), F.sum("cost").cast("decimal(28,6)").alias("total_cost"))
+    return (events.join(before, "event_date").join(count("files_after"), "event_date")
+            .select("event_date", "events", "total_cost", "files_before", "files_after"))
+
+
 def seed_alerts(alerts: DataFrame, path: str) -> None:
     """Write a snapshot of the alert log, partitioned by the UTC date of the trigger time."""
     sinks.seed_table(alerts, path, ALERT_DATE.name, utc_date("triggered_at"))

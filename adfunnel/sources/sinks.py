@@ -90,22 +90,27 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
     ``notes`` are stored with the new version.
     """
     full = with_partition(schema, partition)
-    before = versions.newest(spark, path)
-    stored_keys = versions.read(spark, path, full, before).select(*key)
+    part_name = partition.name if partition is not None else None
     # A table under Spark's broadcast threshold is broadcast by the join itself;
     # only a larger one is worth counting the incoming keys for.
-    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if stored_bytes(spark, path) > threshold:
+    large = stored_bytes(spark, path) > _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if large:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        stored_keys = _stored_matches(stored_keys, rows.select(*key).distinct(), key,
-                                      broadcast_limit)
-    new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
-    part_name = partition.name if partition is not None else None
-    written = versions.write(_rebalanced(new_rows, part_name), path, before, part_name)
+
+    def append() -> tuple[versions.Write, ...]:
+        before = versions.newest(spark, path)
+        stored_keys = versions.read(spark, path, full, before).select(*key)
+        if large:
+            stored_keys = _stored_matches(stored_keys, rows.select(*key).distinct(), key, broadcast_limit)
+        new_rows = rows.join(stored_keys, key, "left_anti").select(*full.fieldNames())
+        written = versions.write(_rebalanced(new_rows, part_name), path, before, part_name)
+        added = (written,) if written.partitions else ()
+        if added or notes:
+            versions.publish(spark, path, before, (*before.writes, *added), notes)
+        return added
+
+    added = versions.attempted(append)
     rows.unpersist()
-    added = (written,) if written.partitions else ()
-    if added or notes:
-        versions.publish(spark, path, before, (*before.writes, *added), notes)
     return versions.read(spark, path, full, versions.Version(writes=added)) if return_rows else None
 
 
@@ -127,17 +132,21 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     touched = {versions.partition_name(partition_col, r[0])
                for r in updates.select(partition_col).distinct().collect()}
-    before = versions.newest(spark, path)
-    if touched:
-        kept = (versions.read(spark, path, full, before.only(touched))
-                .join(updates.select(*key), key, "left_anti"))
-        added = updates if removes is None else updates.where(~removes)
-        merged = kept.unionByName(added.select(*full.fieldNames()))
-        written = versions.write(_rebalanced(merged, partition_col), path, before, partition_col)
-        new = (written,) if written.partitions else ()
-        versions.publish(spark, path, before, (*before.without(touched).writes, *new), notes)
-    elif notes:
-        versions.publish(spark, path, before, before.writes, notes)
+
+    def merge() -> None:
+        before = versions.newest(spark, path)
+        new = ()
+        if touched:
+            kept = (versions.read(spark, path, full, before.only(touched))
+                    .join(updates.select(*key), key, "left_anti"))
+            added = updates if removes is None else updates.where(~removes)
+            merged = kept.unionByName(added.select(*full.fieldNames()))
+            written = versions.write(_rebalanced(merged, partition_col), path, before, partition_col)
+            new = (written,) if written.partitions else ()
+        if touched or notes:
+            versions.publish(spark, path, before, (*before.without(touched).writes, *new), notes)
+
+    versions.attempted(merge)
     updates.unpersist()
 
 

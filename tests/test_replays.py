@@ -7,7 +7,10 @@ import math
 
 import pytest
 
-from adfunnel.plans import replays, sql
+from adfunnel.operators import validation
+from adfunnel.plans import replays, sql, stores
+from adfunnel.session import fresh_folder
+from tests.builders import delivered
 from tests.compare import data_dir, duck
 
 HOUR = dt.timedelta(hours=1)
@@ -85,3 +88,29 @@ def test_alert_schedule_replay_matches_brute_force(spark, dataset):
         assert math.isclose(r.current_value, cur, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(r.baseline_value, base, rel_tol=1e-9)
         assert r.resolved_at is None and r.metric == "ctr_drop"
+
+
+def test_a_stopped_replay_goes_on_after_its_last_finished_mark(spark, monkeypatch):
+    root = fresh_folder(spark, "stopped-replay")
+    rows = [(f"e{n}", f"2026-06-01T{8 + n // 4:02}:{10 * (n % 4):02}:00", ("ad_impression", "ad_click")[n % 2 and n < 8],
+             "u", "c", "google", "1", f"2026-06-01T{8 + n // 4 + n % 2:02}:45:00", n) for n in range(24)]
+    arrivals = validation.accepted_with_arrival(delivered(spark, rows))
+    upsert, steps = stores.upsert_hourly, []
+
+    def counted(spark, updates, path, notes):
+        if len(steps) == 5:
+            raise RuntimeError("stopped")
+        upsert(spark, updates, path, notes)
+        steps.append(notes[replays.LAST_MARK])
+
+    monkeypatch.setattr(stores, "upsert_hourly", counted)
+    with pytest.raises(RuntimeError):
+        replays.replay_schedule(spark, arrivals, root, marks_per_step=6, threshold_drop=0.3)
+    monkeypatch.setattr(stores, "upsert_hourly", lambda *args: (upsert(*args), steps.append(args[3][replays.LAST_MARK])))
+    hourly, alerts = replays.replay_schedule(spark, arrivals, root, marks_per_step=6, threshold_drop=0.3)
+    assert len(steps) > 8 and steps == sorted(set(steps))
+    whole, log = replays.replay_schedule(spark, arrivals, fresh_folder(spark, "whole-replay"), threshold_drop=0.3)
+    found = sorted(map(tuple, stores.read_hourly(spark, hourly).collect()))
+    assert found and found == sorted(map(tuple, stores.read_hourly(spark, whole).collect()))
+    raised = sorted(map(tuple, stores.read_alerts(spark, alerts).collect()))
+    assert raised and raised == sorted(map(tuple, stores.read_alerts(spark, log).collect()))

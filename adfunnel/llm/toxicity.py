@@ -84,7 +84,7 @@ def _size(length: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1)).astype(np.float32)
 
 
-def _subsequences(symbols: np.ndarray, part: np.ndarray, across: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _subsequences(symbols: np.ndarray, part: np.ndarray, across: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each gap pattern: the code at each start and its weight.
 
     The weight is 0 unless the subsequence ends in the part it starts in, or with
@@ -107,12 +107,17 @@ class Machine:
     weights: np.ndarray  # by subsequence code
     bias: float
 
-    def sums(self, symbols: np.ndarray, first: np.ndarray, across: int = 0) -> np.ndarray:
-        """The weights of all subsequences that start in each word."""
+    def sums(self, symbols: np.ndarray, first: np.ndarray, across: bool = False) -> np.ndarray:
+        """The weights of all subsequences in each word, or with ``across`` from each word to the next."""
         word = np.cumsum(symbols == 0, dtype=np.int32)
         total = np.zeros(len(symbols), np.float32)
         for code, weight in _subsequences(symbols, word, across):
-            total[:len(code)] += self.weights[code] * weight
+            if across:
+                # Few subsequences reach the next word, so only these are looked up.
+                at = np.flatnonzero(weight)
+                total[at] += self.weights[code[at]] * weight[at]
+            else:
+                total[:len(code)] += self.weights[code] * weight
         return np.add.reduceat(total, first)
 
 
@@ -146,7 +151,7 @@ class ToxicityModel:
         score = self.words.sums(symbols, first) / _size(length) + self.words.bias
         found = [_top(np.where(length > 1, score, -2), text, len(column))]
         if self.phrases is not None:
-            inside, across = self.phrases.sums(symbols, first), self.phrases.sums(symbols, first, 1)
+            inside, across = self.phrases.sums(symbols, first), self.phrases.sums(symbols, first, across=True)
             pair = (inside + across)[:-1] + inside[1:]
             pair = pair / _size(length[:-1] + length[1:]) + self.phrases.bias
             pair = np.where((text[:-1] == text[1:]) & (length[:-1] > 1) & (length[1:] > 1), pair, -2)

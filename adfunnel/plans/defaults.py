@@ -7,3 +7,5 @@ FUNNEL_MINUTES = 60
 KPI_HOURS = 24
 ALERT_LIMIT = 50
 FEED_LIMIT = 10
+FAULTY_FROM = "2026-06-17T12:00:00+00:00"
+FAULTY_TO = "2026-06-17T18:00:00+00:00"

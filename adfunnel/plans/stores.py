@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from adfunnel.functions.time import utc_date
+from adfunnel.functions.time import ts_lit, utc_date
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import rollups, validation
 from adfunnel.plans import defaults
@@ -37,8 +37,19 @@ RAW_VERSION = "raw_events_version"
 QUARANTINE = StructType([*DELIVERED_EVENTS.fields, StructField("reject_reason", StringType(), True)])
 
 
+# The note of the raw events table that lists the intervals whose deliveries were taken back.
+WITHDRAWN = "withdrawn_intervals"
+
+
 # ---------------------------------------------------------------- library jobs
 
+def not_withdrawn(delivered: DataFrame, intervals: list[list[str]]) -> DataFrame:
+    """The deliveries that arrived outside of the intervals (start included, end not)."""
+    for start, end in intervals:
+        delivered = delivered.where((F.col("received_at") < ts_lit(start)) | (F.col("received_at") >= ts_lit(end)))
+    return delivered
+
+
 def land_delivered_events(spark: SparkSession, delivered: DataFrame, raw_path: str,
                           quarantine_path: str, return_rows: bool = False) -> DataFrame | None:
     """Validate delivered events, quarantine the rejects, append new accepted events.
@@ -50,6 +61,7 @@ def land_delivered_events(spark: SparkSession, delivered: DataFrame, raw_path: s
     stop adds nothing twice.  With ``return_rows`` the rows appended to the raw
     table are returned.
     """
+    delivered = not_withdrawn(delivered, versions.newest(spark, raw_path).notes.get(WITHDRAWN, []))
     rejected = validation.rejected_rows(delivered).select(*QUARANTINE.fieldNames())
     sinks.append_new(spark, rejected, quarantine_path, ["delivery_id"], QUARANTINE)
     accepted = validation.accepted_events(delivered)

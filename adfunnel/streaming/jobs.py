@@ -224,6 +224,14 @@ def add_minute_counts(spark: SparkSession, raw_path: str, minutes_path: str) ->
     since = counted.notes.get(stores.RAW_VERSION, 0)
     if since == raw.number:
         return
+    withdrawn = raw.notes.get(stores.WITHDRAWN, [])
+    if since and counted.notes.get(stores.WITHDRAWN, []) != withdrawn:
+        # Stored events were taken back, so the counts start anew.
+        counts = (versions.read(spark, raw_path, RAW_EVENTS, raw).groupBy(*KEY, utc_minute("ts").alias("minute"))
+                  .agg(*rollups.stage_counts()))
+        sinks.seed_table(counts, minutes_path, MINUTE.name, utc_date("minute"),
+                         {stores.RAW_VERSION: raw.number, stores.WITHDRAWN: withdrawn})
+        return
     added = (versions.changes(spark, raw_path, RAW_EVENTS, since, raw)
              .groupBy(*KEY, utc_minute("ts").alias("minute")).agg(*rollups.stage_counts()))
     dates = {name.replace("event_date=", f"{MINUTE.name}=") for w in raw.after(since).writes
@@ -233,7 +241,7 @@ def add_minute_counts(spark: SparkSession, raw_path: str, minutes_path: str) ->
     sums = added.join(before, [*KEY, "minute"], "left").select(
         *KEY, "minute", *[(F.col(c) + F.coalesce(f"stored_{c}", F.lit(0))).alias(c) for c in COUNT_COLUMNS])
     sinks.upsert(spark, sums, minutes_path, [*KEY, "minute"], MINUTE_COUNTS, MINUTE.name,
-                 utc_date("minute"), {stores.RAW_VERSION: raw.number})
+                 utc_date("minute"), {stores.RAW_VERSION: raw.number, stores.WITHDRAWN: withdrawn})
 
 
 def funnel_stream(spark: SparkSession, delivered: DataFrame, raw_path: str, quarantine_path: str,

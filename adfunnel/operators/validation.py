@@ -47,15 +47,16 @@ def rejected_rows(delivered: DataFrame) -> DataFrame:
                     "campaign_id", "channel", "cost", "received_at", "reject_reason"))
 
 
-def first_valid_deliveries(delivered: DataFrame, extra: tuple[str, ...] = ("received_at",)
-                           ) -> DataFrame:
+def first_valid_deliveries(delivered: DataFrame, extra: tuple[str, ...] = ("received_at",),
+                           without: tuple[str, ...] = ()) -> DataFrame:
     """One row per event_id holding its first valid delivery.
 
     Implemented as an aggregate of ``min(struct(delivery_id, ...))`` rather than a
     ranking window: the aggregate combines map-side, so an event_id repeated in a
-    third of all rows still reaches the shuffle as one row per task.
+    third of all rows still reaches the shuffle as one row per task.  Columns named in
+    ``without`` stay out of the shuffle and the result.
     """
-    fields = ["delivery_id", *PAYLOAD, *extra]
+    fields = ["delivery_id", *[name for name in PAYLOAD if name not in without], *extra]
     kept = (delivered.filter(is_valid())
             .groupBy("event_id")
             .agg(F.min(F.struct(*fields)).alias("k")))
@@ -74,6 +75,12 @@ def accepted_events(delivered: DataFrame) -> DataFrame:
     return as_raw_events(first_valid_deliveries(delivered, extra=()))
 
 
+def accepted_figures(delivered: DataFrame) -> DataFrame:
+    """The accepted events without user_id, for figures that do not tell users apart."""
+    kept = first_valid_deliveries(delivered, extra=(), without=("user_id",))
+    return as_raw_events(kept.withColumn("user_id", F.lit(None).cast("string"))).drop("user_id")
+
+
 def accepted_with_arrival(delivered: DataFrame) -> DataFrame:
     """Accepted events plus the received_at and delivery_id of the kept delivery."""
     kept = first_valid_deliveries(delivered)

@@ -17,6 +17,12 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.accepted_events(tables.ad_events(spark, tables_dir))
 
 
+def accepted_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted events without their users, for rollups."""
+    use_utc(spark)
+    return validation.accepted_figures(tables.ad_events(spark, tables_dir))
+
+
 def accepted_between(spark: SparkSession, tables_dir: str, lo, hi=None) -> DataFrame:
     """The accepted events with lo <= ts < hi, deduplicating only ids that can qualify."""
     use_utc(spark)
@@ -52,7 +58,7 @@ def clock_skew_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign and channel values differing only in case or surrounding space."""
-    return quality.key_variants(accepted(spark, tables_dir))
+    return quality.key_variants(accepted_figures(spark, tables_dir))
 
 
 def distinct_users_by_campaign_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def check_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rollup of all accepted events."""
-    return rollups.hourly_metrics(accepted(spark, tables_dir))
+    return rollups.hourly_metrics(accepted_figures(spark, tables_dir))
 
 
 def hourly_last_full_hour(spark: SparkSession, tables_dir: str,
@@ -88,7 +94,7 @@ def hourly_last_full_hour(spark: SparkSession, tables_dir: str,
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rollup of all accepted events."""
-    return rollups.daily_metrics(accepted(spark, tables_dir))
+    return rollups.daily_metrics(accepted_figures(spark, tables_dir))
 
 
 def daily_for_day(spark: SparkSession, tables_dir: str, day: str = defaults.DAY) -> DataFrame:

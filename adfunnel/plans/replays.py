@@ -12,7 +12,7 @@ from adfunnel.functions.time import MICROS_PER_MINUTE, ts_lit, utc_date
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import reconcile, replay, rollups
 from adfunnel.plans import stores
-from adfunnel.plans.events import accepted, accepted_arrivals
+from adfunnel.plans.events import accepted_arrivals, accepted_figures
 from adfunnel.schemas import ALERT_COLUMNS, HOURLY_METRICS
 from adfunnel.session import fresh_folder, use_utc
 from adfunnel.sources import sinks, tables, versions
@@ -38,14 +38,14 @@ def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored hourly rows that differ from a recomputation over accepted events."""
     use_utc(spark)
-    recomputed = rollups.hourly_metrics(accepted(spark, tables_dir))
+    recomputed = rollups.hourly_metrics(accepted_figures(spark, tables_dir))
     return reconcile.hourly_drift(tables.hourly_store(spark, tables_dir), recomputed)
 
 
 def daily_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily rows that differ from a recomputation over accepted events."""
     use_utc(spark)
-    recomputed = rollups.daily_metrics(accepted(spark, tables_dir))
+    recomputed = rollups.daily_metrics(accepted_figures(spark, tables_dir))
     return reconcile.daily_drift(tables.daily_store(spark, tables_dir), recomputed)
 
 

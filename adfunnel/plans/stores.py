@@ -183,7 +183,7 @@ def backfill_alert_log(spark: SparkSession, hourly: DataFrame, alerts_path: str,
 # --------------------------------------------------- jobs over a tables folder
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.accepted_events(tables.ad_events(spark, tables_dir))
+    return validation.accepted_figures(tables.ad_events(spark, tables_dir))
 
 
 def land_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:

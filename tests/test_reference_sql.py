@@ -2,7 +2,7 @@
 
 import pytest
 
-from adfunnel.plans import alerting, dashboard, events, replays, sql, stores, streams
+from adfunnel.plans import alerting, campaigns, dashboard, events, replays, sql, stores, streams
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (dashboard.funnel_by_user, sql.FUNNEL_BY_USER),
     (replays.daily_store_drift, sql.DAILY_STORE_DRIFT),
     (replays.late_events_by_day, sql.LATE_EVENTS_BY_DAY),
+    (campaigns.acquisition_cost_report, campaigns.ACQUISITION_COST_SQL),
+    (campaigns.silent_campaigns, campaigns.SILENT_CAMPAIGNS_SQL),
     (stores.alert_resolution, sql.ALERT_RESOLUTION),
     (streams.stream_land_ad_events, sql.ACCEPTED_EVENTS),
     (streams.stream_hourly_metrics, sql.SCHEDULED_HOURLY_REPLAY),

@@ -21,8 +21,8 @@ HOURLY_RUNS = StructType([*HOURLY_METRICS.fields, StructField("mark", LongType()
 RUN_DATE = StructField("date", DateType())
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
-# Runs that a replay takes in one step: two weeks of them.
-MARKS_PER_STEP = 14 * 24 * 60 // replay.RUN_EVERY_MINUTES
+# Runs that a replay takes in one step: four weeks of them.
+MARKS_PER_STEP = 28 * 24 * 60 // replay.RUN_EVERY_MINUTES
 
 # The note of a replayed table that tells the last run it holds, in microseconds.
 LAST_MARK = "last_mark_micros"

@@ -1,4 +1,4 @@
-"""Campaign reports over weeks and hours: what acquisition costs, and who stopped delivering."""
+"""Campaign reports over weeks and hours: acquisition costs, causes of rate changes, and who stopped delivering."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from adfunnel.functions.time import MICROS_PER_HOUR, floor_hour, plus_hours, ts_
 from adfunnel.operators.rollups import stage_counts, zero_money
 from adfunnel.schemas import KEY
 
+RATES = {"ctr": ("clicks", "impressions"), "click_to_signup": ("signups", "clicks"),
+         "signup_to_activation": ("activations", "signups")}
 BEFORE_HOURS = 72   # the span whose impressions tell what a silent campaign usually delivers
 
 
@@ -48,6 +50,40 @@ def acquisition_costs(events: DataFrame) -> DataFrame:
                        previous("signups"), previous("total_cost"))
 
 
+def rate_changes(events: DataFrame) -> DataFrame:
+    """What each key added to the change of the overall conversion rates since the week before.
+
+    The rate effect is the change of the key's own rate, weighted by its mean share of the
+    traffic.  The mix effect is the change of its share, weighted by how far its rate lies
+    from the overall one.  Over all keys they sum to the overall change.  Weeks without
+    traffic in them or in the week before have no rows.
+    """
+    weekly = events.groupBy(week_of(utc_date("ts")).alias("week"), *KEY).agg(*stage_counts())
+    rates = F.array(*[F.struct(F.lit(metric).alias("metric"), F.col(n).alias("n"), F.col(d).alias("d"))
+                      for metric, (n, d) in RATES.items()])
+    # Each week's counts are the new ones of that week and the old ones of the next.
+    counts = (weekly.select("week", *KEY, F.inline(rates)).where("n > 0 OR d > 0")
+              .select("metric", *KEY, "n", "d", F.explode(F.array(F.lit(0), F.lit(1))).alias("old"),
+                      F.date_add("week", F.col("old") * 7).alias("week")))
+    sides = [F.sum(F.when(F.col("old") == old, F.col(c)).otherwise(0)).alias(f"{c}{1 - old}")
+             for old in (1, 0) for c in ("n", "d")]
+    keys = counts.groupBy("metric", "week", *KEY).agg(*sides)
+    overall = (keys.groupBy("metric", "week").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n0", "d0", "n1", "d1")])
+               .where("all_d0 > 0 AND all_d1 > 0"))
+
+    def per(n: str, d: str):
+        return F.when(F.col(d) > 0, F.col(n) / F.col(d)).otherwise(F.lit(0.0))
+
+    old, new = per("n0", "d0"), per("n1", "d1")
+    share_old, share_new = per("d0", "all_d0"), per("d1", "all_d1")
+    all_old, all_new = per("all_n0", "all_d0"), per("all_n1", "all_d1")
+    rate = F.when((F.col("d0") > 0) & (F.col("d1") > 0), (share_old + share_new) / 2 * (new - old)).otherwise(F.lit(0.0))
+    mix = (per("n1", "all_d1") - per("n0", "all_d0") - rate - (all_old + all_new) / 2 * (share_new - share_old))
+    return keys.join(overall, ["metric", "week"]).select(
+        "metric", "week", *KEY, old.alias("old_rate"), new.alias("new_rate"), F.round(rate, 9).alias("rate_effect"),
+        F.round(mix, 9).alias("mix_effect"), F.round(all_new - all_old, 9).alias("overall_change"))
+
+
 def silent_campaigns(hourly: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Unbroken stretches of hours without impressions after a key had some.
 

@@ -1,6 +1,6 @@
-"""What users did in time order: conversions through the funnel, and assists between campaigns.
+"""What users did in time order: conversions, assists between campaigns, and clicks by exposure.
 
-Both follow a ``user_id`` through the accepted events.  An empty ``user_id`` names nobody.
+All follow a ``user_id`` through the accepted events.  An empty ``user_id`` names nobody.
 A single user may have a large share of all events (a bot, a shared device), so no step
 gathers a user's events into one row, and none pairs them with one another.
 """
@@ -136,3 +136,54 @@ def assisted_signups(events: DataFrame, working: str) -> DataFrame:
     return (totals.join(helped, KEY, "left").join(own, KEY, "left").join(assisted, KEY, "left")
             .select(*KEY, "click_cost", "signups", count("helped_signups").alias("helped_signups"),
                     (count("all") - count("own")).alias("assisted_signups")))
+
+
+def _up_to_total(totals: DataFrame) -> DataFrame:
+    """For each exposure number, the users who saw a key at least that often.
+
+    The number is the same from one user total to the next, so users are counted per total
+    first, and each stretch is then written out in parts of bounded size.
+    """
+    part = 1 << 16
+    more = Window.partitionBy(*KEY).orderBy(F.desc("total"))
+    stretches = (totals.groupBy(*KEY, "total").agg(F.count("*").alias("users"))
+                 .select(*KEY, "total", F.sum("users").over(more).alias("impressions"),
+                         (F.coalesce(F.lead("total").over(more), F.lit(0)) + 1).alias("least")))
+    parts = stretches.select(*KEY, "total", "impressions",
+                             F.explode(F.sequence("least", "total", F.lit(part).cast("long"))).alias("least"))
+    numbers = F.sequence("least", F.least("total", F.col("least") + part - 1))
+    return parts.select(*KEY, F.explode(numbers).alias("exposure"), "impressions")
+
+
+def exposure_frequency(events: DataFrame, working: str) -> DataFrame:
+    """Impressions, clicks and click-through by how often a user had seen the campaign and channel.
+
+    A click belongs to the user's last impression at or before it, or to exposure 0 without
+    one.  Its number is the user's impressions of earlier hours plus those of its own hour so
+    far, so no window holds more than an hour of a user's events or one row per hour.
+    ``working`` is a new folder that all executors share, for the counts per user and moment.
+    """
+    is_click = F.col("event_type") == "ad_click"
+    moments = (events.where((F.col("user_id") != "") & F.col("event_type").isin("ad_impression", "ad_click"))
+               .groupBy(*PERSON, "ts").agg(F.count_if(~is_click).alias("seen"), F.count_if(is_click).alias("clicks"),
+                                           F.sum(F.when(is_click, F.col("cost"))).alias("click_cost"))
+               .withColumn("hour", utc_hour("ts")))
+    moments.write.parquet(f"{working}/moments")
+    moments = events.sparkSession.read.schema(moments.schema).parquet(f"{working}/moments")
+
+    hours = moments.groupBy(*PERSON, "hour").agg(F.sum("seen").alias("seen"), F.sum("clicks").alias("clicks"))
+    past = (Window.partitionBy(*PERSON).orderBy(F.unix_micros("hour"))
+            .rangeBetween(Window.unboundedPreceding, -1))
+    before = (hours.withColumn("before", F.coalesce(F.sum("seen").over(past), F.lit(0)))
+              .where("clicks > 0").select(*PERSON, "hour", "before"))
+    so_far = F.sum("seen").over(Window.partitionBy(*PERSON, "hour").orderBy("ts"))
+    clicks = (moments.withColumn("so_far", so_far).where("clicks > 0").join(before, [*PERSON, "hour"])
+              .groupBy(*KEY, (F.col("before") + F.col("so_far")).alias("exposure"))
+              .agg(F.sum("clicks").alias("clicks"), F.sum("click_cost").alias("click_cost")))
+
+    totals = hours.groupBy(*PERSON).agg(F.sum("seen").alias("total")).where("total > 0")
+    rows = _up_to_total(totals).unionByName(clicks, allowMissingColumns=True).groupBy(*KEY, "exposure").agg(
+        F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"),
+        F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
+        F.coalesce(F.sum("click_cost"), zero_money()).cast("decimal(28,6)").alias("click_cost"))
+    return rows.withColumn("ctr", F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions")).otherwise(0.0))

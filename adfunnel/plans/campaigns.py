@@ -34,6 +34,35 @@ FROM levels l LEFT JOIN levels p ON p.level = l.level AND p.week = l.week - 7
   AND p.campaign_id IS NOT DISTINCT FROM l.campaign_id AND p.channel IS NOT DISTINCT FROM l.channel
 """
 
+RATE_CHANGES_SQL = f"""
+WITH {ACCEPTED_CTE},
+typed AS (SELECT CAST(date_trunc('week', event_date) AS DATE) AS week, campaign_id, channel, event_type FROM accepted),
+metrics(metric, above, below) AS (VALUES ('ctr', 'ad_click', 'ad_impression'),
+  ('click_to_signup', 'signup', 'ad_click'), ('signup_to_activation', 'activation', 'signup')),
+counts AS (
+  SELECT metric, week, campaign_id, channel, count(*) FILTER (WHERE event_type = above)::DOUBLE AS n,
+    count(*) FILTER (WHERE event_type = below)::DOUBLE AS d
+  FROM typed, metrics WHERE event_type IN (above, below) GROUP BY ALL
+), weeks AS (
+  SELECT metric, CAST(week AS DATE) AS week, campaign_id, channel,
+    sum(n1) AS n1, sum(d1) AS d1, sum(n0) AS n0, sum(d0) AS d0 FROM (
+    SELECT metric, week, campaign_id, channel, n AS n1, d AS d1, 0 AS n0, 0 AS d0 FROM counts
+    UNION ALL SELECT metric, week + 7, campaign_id, channel, 0, 0, n, d FROM counts)
+  GROUP BY ALL
+), totals AS (
+  SELECT *, sum(n1) OVER w AS an1, sum(d1) OVER w AS ad1, sum(n0) OVER w AS an0, sum(d0) OVER w AS ad0
+  FROM weeks WINDOW w AS (PARTITION BY metric, week)
+), effects AS (
+  SELECT *, CASE WHEN d0 = 0 OR d1 = 0 THEN 0 ELSE (d0 / ad0 + d1 / ad1) / 2 * (n1 / d1 - n0 / d0) END AS effect
+  FROM totals WHERE ad1 > 0 AND ad0 > 0
+)
+SELECT metric, week, campaign_id, channel, CASE WHEN d0 = 0 THEN 0 ELSE n0 / d0 END AS old_rate,
+  CASE WHEN d1 = 0 THEN 0 ELSE n1 / d1 END AS new_rate, round(effect, 9) AS rate_effect,
+  round(n1 / ad1 - n0 / ad0 - effect - (an0 / ad0 + an1 / ad1) / 2 * (d1 / ad1 - d0 / ad0), 9) AS mix_effect,
+  round(an1 / ad1 - an0 / ad0, 9) AS overall_change
+FROM effects
+"""
+
 SILENT_CAMPAIGNS_SQL = """
 WITH stored AS (
   SELECT campaign_id, channel, time_bucket(INTERVAL 1 HOUR, hour) AS hour, coalesce(impressions, 0) AS impressions
@@ -62,6 +91,11 @@ def acquisition_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.acquisition_costs(accepted_figures(spark, tables_dir))
 
 
+def explain_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's change of the overall rates, split into the keys' own rates and shifts of traffic."""
+    return campaigns.rate_changes(accepted_figures(spark, tables_dir))
+
+
 def silent_campaigns(spark: SparkSession, tables_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Campaigns and channels that stopped delivering, with the impressions they missed."""
     use_utc(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.operators import journeys
 from adfunnel.plans.events import accepted
+from adfunnel.plans.sql import ACCEPTED_CTE
 from adfunnel.session import fresh_folder
 
 ORDERED_FUNNEL_SQL = """
@@ -61,6 +62,24 @@ SELECT campaign_id, channel,
 FROM events e WHERE event_type IN ('ad_click', 'signup') GROUP BY ALL
 """
 
+EXPOSURE_FREQUENCY_SQL = f"""
+WITH {ACCEPTED_CTE},
+people AS (
+  SELECT campaign_id, channel, event_type, cost, ts, count(*) FILTER (WHERE event_type = 'ad_impression') OVER (
+    PARTITION BY user_id, campaign_id, channel ORDER BY ts RANGE UNBOUNDED PRECEDING) AS seen,
+    row_number() OVER (PARTITION BY user_id, campaign_id, channel, event_type ORDER BY ts) AS place
+  FROM accepted WHERE user_id <> '' AND event_type IN ('ad_impression', 'ad_click')
+), numbered AS (
+  SELECT *, CASE event_type WHEN 'ad_click' THEN seen ELSE place END AS exposure FROM people
+), counted AS (
+  SELECT campaign_id, channel, exposure, count(*) FILTER (WHERE event_type = 'ad_impression') AS impressions,
+    count(*) FILTER (WHERE event_type = 'ad_click') AS clicks,
+    CAST(coalesce(sum(cost) FILTER (WHERE event_type = 'ad_click'), 0) AS DECIMAL(28, 6)) AS click_cost
+  FROM numbered GROUP BY ALL
+)
+SELECT *, CASE WHEN impressions = 0 THEN 0 ELSE clicks::DOUBLE / impressions END AS ctr FROM counted
+"""
+
 
 def ordered_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users reaching each stage in time order per campaign and channel, with median times."""
@@ -70,3 +89,8 @@ def ordered_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assisted_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns and channels whose clicks came before signups under another one."""
     return journeys.assisted_signups(accepted(spark, tables_dir), fresh_folder(spark, "assists"))
+
+
+def exposure_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through by the number of times a user had seen a campaign, to choose a cap."""
+    return journeys.exposure_frequency(accepted(spark, tables_dir), fresh_folder(spark, "exposures"))

@@ -14,7 +14,8 @@ from tests.compare import assert_same, data_dir, duck
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,statement", [(jobs.ordered_funnel, jobs.ORDERED_FUNNEL_SQL),
-                                           (jobs.assisted_signups, jobs.ASSISTED_SIGNUPS_SQL)])
+                                           (jobs.assisted_signups, jobs.ASSISTED_SIGNUPS_SQL),
+                                           (jobs.exposure_frequency, jobs.EXPOSURE_FREQUENCY_SQL)])
 def test_job_matches_sql(spark, dataset, job, statement):
     assert_same(job(spark, data_dir(dataset)), duck(data_dir(dataset)), statement)
 
@@ -44,6 +45,7 @@ def test_a_busy_user_is_split_without_changing_results(spark, busy_tables):
     funnel = journeys.ordered_funnel(events, fresh_folder(spark, "busy"), rows_per_split=20)
     assert_same(funnel, con, jobs.ORDERED_FUNNEL_SQL)
     assert_same(jobs.assisted_signups(spark, busy_tables), con, jobs.ASSISTED_SIGNUPS_SQL)
+    assert_same(jobs.exposure_frequency(spark, busy_tables), con, jobs.EXPOSURE_FREQUENCY_SQL)
 
 
 def test_exact_medians(spark):
@@ -54,3 +56,10 @@ def test_exact_medians(spark):
                                  "name string, value long")
     found = {r.name: r.median for r in selection.exact_medians(rows, ["name"], "value").collect()}
     assert found == {k: float(statistics.median(v)) for k, v in groups.items()}
+
+
+def test_exposures_of_one_user_with_a_long_history(spark):
+    totals = spark.createDataFrame([("p", "x", 150_000), ("p", "x", 3), ("p", "x", 3), ("q", "x", 1)],
+                                   "campaign_id string, channel string, total long")
+    found = {(r.campaign_id, r.exposure): r.impressions for r in journeys._up_to_total(totals).collect()}
+    assert found == {("p", n): 3 if n <= 3 else 1 for n in range(1, 150_001)} | {("q", 1): 1}

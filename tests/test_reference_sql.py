@@ -51,6 +51,7 @@ CASES = [
     (replays.daily_store_drift, sql.DAILY_STORE_DRIFT),
     (replays.late_events_by_day, sql.LATE_EVENTS_BY_DAY),
     (campaigns.acquisition_cost_report, campaigns.ACQUISITION_COST_SQL),
+    (campaigns.explain_rate_changes, campaigns.RATE_CHANGES_SQL),
     (campaigns.silent_campaigns, campaigns.SILENT_CAMPAIGNS_SQL),
     (stores.alert_resolution, sql.ALERT_RESOLUTION),
     (streams.stream_land_ad_events, sql.ACCEPTED_EVENTS),

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from adfunnel.llm.texts import staged
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add to each link the smallest node that its node ``at`` is linked to.
+
+    The smallest ones are written first, so both sides of the join are plain tables.  Spark
+    can then split the links of a hub over several tasks as it joins them.
+    """
+    return links.join(staged(links.groupBy("at").agg(F.min("next").alias("least")), "least"), "at")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest one."""
     both = edges.union(edges.select("low", "node")).toDF("at", "next")
-    least = both.groupBy("at").agg(F.min("next").alias("low")).withColumn("low", F.least("at", "low"))
-    return both.join(least, "at").where("next > at").select(F.col("next").alias("node"), "low").distinct()
+    return (_with_least(both).where("next > at")
+            .select(F.col("next").alias("node"), F.least("at", "least").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "node").where("low > least").select(F.col("low").alias("node"), "least")
-    return moved.union(least).toDF("node", "low").distinct()
+    found = _with_least(edges.toDF("at", "next"))
+    # A link to the smallest neighbour itself stays; the node of any other is linked below.
+    node = F.when(F.col("next") > F.col("least"), F.col("next")).otherwise(F.col("at"))
+    return found.select(node.alias("node"), F.col("least").alias("low")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ than the number of differing bits.  Of two fingerprints within 5 bits, one half
 in at most 2, so its vectors lie within distance 2 and have a grid cell in common when
 each is entered in its own cell and all cells at distance 1.  Fingerprints that meet in
 a cell are then compared bit by bit.
+
+A cell that too many would enter is split: the other half of a fingerprint is cut into one
+part more than bits may differ, so two fingerprints within the distance have a part in
+common, and only those that share one meet.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from adfunnel.llm.texts import slices, staged, words
 
 MAX_DISTANCE = 5
 SEED = 42
+CROWD = 10_000  # cells next to one that is home to more fingerprints are split
+BROADCAST_CELLS = 1_000_000  # the most split cells (8 bytes each) sent to every executor
 PAIRWISE = 32  # cells with more fingerprints are searched group by group
 
 
@@ -75,22 +81,59 @@ def _home(prints: np.ndarray, half: np.ndarray | int) -> np.ndarray:
     return (counts >> (32 * half).astype(np.uint64) & np.uint64(0xFFFFFFFF)).astype(np.int64) | half << 32
 
 
+def _around(here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grid cells at distance 0 and 1 of these, and which of these each belongs to."""
+    cells, rows = [here], [np.arange(len(here))]
+    for segment in range(0, 32, 2):
+        count = here >> segment & 3
+        for step, there in ((1, count < 2), (-1, count > 0)):
+            cells.append(here[there] + step * (1 << segment))
+            rows.append(np.flatnonzero(there))
+    return np.concatenate(cells), np.concatenate(rows)
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Enter each fingerprint in the grid cells at distance 0 and 1 of either half."""
     for batch in batches:
         prints = batch.column("fingerprint").to_numpy()
         for half in (0, 1):
-            here = _home(prints, half)
-            cells, rows = [here], [np.arange(len(here))]
-            for segment in range(0, 32, 2):
-                count = here >> segment & 3
-                for step, there in ((1, count < 2), (-1, count > 0)):
-                    cells.append(here[there] + step * (1 << segment))
-                    rows.append(np.flatnonzero(there))
-            rows = np.concatenate(rows)
+            cells, rows = _around(_home(prints, half))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(cells)), pa.array(prints[rows]),
-                 batch.column("id").take(pa.array(rows))], ["cell", "fingerprint", "id"])
+                [pa.array(cells), pa.array(prints[rows]), batch.column("id").take(pa.array(rows))],
+                ["cell", "fingerprint", "id"])
+
+
+def _homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        prints = batch.column("fingerprint").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([_home(prints, 0), _home(prints, 1)]))], ["cell"])
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_around(batch.column("cell").to_numpy())[0])], ["cell"])
+
+
+def split_crowded(cells: DataFrame, nodes: DataFrame, distance: int, crowd: int = CROWD) -> DataFrame:
+    """Add ``part`` to the rows of cells: 0, or in a crowded cell a row for each part of the other half.
+
+    A cell is entered from 33 homes at most, so one that stays whole has up to 33 times
+    ``crowd`` rows.  The number of crowded homes is at most that of fingerprints over ``crowd``, twice.
+    """
+    homes = nodes.mapInArrow(_homes, "cell bigint").groupBy("cell").count().where(F.col("count") > crowd)
+    crowded = staged(homes.select("cell").mapInArrow(_neighbours, "cell bigint").distinct(), "crowded-cells")
+    count = crowded.count()
+    if not count:
+        return cells.withColumn("part", F.lit(0).cast("long"))
+    crowded = crowded.withColumn("crowded", F.lit(True))
+    upper = F.shiftrightunsigned("fingerprint", 32)
+    other = F.when(F.col("cell") < 1 << 32, upper).otherwise(F.col("fingerprint").bitwiseAND((1 << 32) - 1))
+    cuts = [32 * i // (distance + 1) for i in range(distance + 2)]
+    parts = F.array(*[F.shiftright(other, low).bitwiseAND((1 << high - low) - 1) + (i << 32)
+                      for i, (low, high) in enumerate(zip(cuts, cuts[1:]))])
+    found = cells.join(F.broadcast(crowded) if count <= BROADCAST_CELLS else crowded, "cell", "left")
+    return found.select(*cells.columns, F.explode(F.when(F.col("crowded"), parts).otherwise(
+        F.array(F.lit(0).cast("long")))).alias("part"))
 
 
 def _links(bits: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
@@ -123,18 +166,18 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _search(distance: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the fingerprints of each cell; the rows of a cell follow one another."""
+        """Compare the fingerprints of each cell and part; the rows of one follow one another."""
         held = None
         for batch in chain(batches, [None]):
             table = batch if held is None else held if batch is None else pa.concat_batches([held, batch])
             if table is None or not len(table):
                 continue
-            cell = table.column("cell").to_numpy()
-            done = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
-            held = table.slice(done)
+            cell, part = table.column("cell").to_numpy(), table.column("part").to_numpy()
+            first = np.flatnonzero((np.diff(cell, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+            done = len(cell) if batch is None else int(first[-1])
+            held, first = table.slice(done), first[first < done]
             cell, prints = cell[:done], table.column("fingerprint").to_numpy()[:done]
             bits, home = prints.view(np.uint64), _home(prints, cell >> 32)
-            first = np.flatnonzero(np.diff(cell, prepend=-1))
             size = np.diff(np.append(first, done))
             a, b = [], []
             for at, count in zip(first[size > PAIRWISE], size[size > PAIRWISE]):
@@ -162,11 +205,12 @@ def _search(distance: int):
 
 
 def with_component(docs: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint",
-                   component: str = "component_id", distance: int = 4) -> DataFrame:
+                   component: str = "component_id", distance: int = 4, crowd: int = CROWD) -> DataFrame:
     """Add the smallest key reachable over links of at most ``distance`` differing bits.
 
     Equal fingerprints are one node of the graph, so a group of copies adds no pairs, and
-    links inside a cell are reduced to those that keep it connected.  ``docs`` is read
+    links inside a cell are reduced to those that keep it connected.  Cells near one that is
+    home to more than ``crowd`` fingerprints are split over several tasks.  ``docs`` is read
     more than once and should come from files.  A row without a key takes part in no link
     but gets its fingerprint's component.
     """
@@ -174,9 +218,9 @@ def with_component(docs: DataFrame, key: str = "doc_id", fingerprint: str = "fin
         raise ValueError(f"distance must lie between 0 and {MAX_DISTANCE}")
     kind = docs.schema[key].dataType.simpleString()
     nodes = staged(docs.groupBy(F.col(fingerprint).alias("fingerprint")).agg(F.min(key).alias("id")), "fingerprints")
-    cells = nodes.where("id IS NOT NULL AND fingerprint IS NOT NULL").mapInArrow(
-        _cells, f"cell bigint, fingerprint bigint, id {kind}")
-    met = cells.repartition("cell").sortWithinPartitions("cell")
+    known = nodes.where("id IS NOT NULL AND fingerprint IS NOT NULL")
+    cells = known.mapInArrow(_cells, f"cell bigint, fingerprint bigint, id {kind}")
+    met = split_crowded(cells, known, distance, crowd).repartition("cell", "part").sortWithinPartitions("cell", "part")
     found = connected_components(met.mapInArrow(_search(distance), f"a {kind}, b {kind}"))
     found = (nodes.join(found, nodes["id"] == found["node"], "left")
              .select(F.col("fingerprint").alias("_fingerprint"), F.coalesce("component", "id").alias("_component")))

@@ -127,6 +127,27 @@ def test_dense_group_gives_few_links_and_the_right_components(spark):
     assert {r.doc_id: r.component_id for r in simhash.with_component(docs).collect()} == dict(enumerate(want.tolist()))
 
 
+@pytest.mark.parametrize("distance", [0, 4, 5])
+def test_a_crowded_cell_is_split_without_losing_links(spark, distance):
+    """All fingerprints share one half, and every other one has a near copy."""
+    pick = np.random.default_rng(distance)
+    upper = pick.integers(0, 1 << 32, 1500, np.uint64)
+    near = [int(x) ^ sum(1 << int(bit) for bit in pick.choice(32, pick.integers(1, 6), replace=False)) for x in upper[::2]]
+    bits = np.unique(np.concatenate([upper, np.array(near, np.uint64)]) << np.uint64(32) | np.uint64(0x9ABC1234))
+    docs = spark.createDataFrame([(i, int(x)) for i, x in enumerate(bits.view(np.int64))], "doc_id long, fingerprint long")
+    want = np.arange(len(bits))
+    linked = np.bitwise_count(bits[:, None] ^ bits) <= distance
+    while ((lower := np.where(linked, want, len(bits)).min(1)) != want).any():
+        want = lower
+    found = simhash.with_component(docs, distance=distance, crowd=100)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(want.tolist()))
+
+    cells = docs.withColumnRenamed("doc_id", "id").mapInArrow(simhash._cells, "cell bigint, fingerprint bigint, id bigint")
+    parts = simhash.split_crowded(cells, docs, distance, crowd=100).groupBy("cell", "part").count()
+    whole = cells.groupBy("cell").count().agg(F.max("count")).first()[0]
+    assert whole == len(bits) and parts.agg(F.max("count")).first()[0] < whole / 10
+
+
 def test_a_forest_keeps_chains_connected():
     a, b = simhash._forest(np.array([5, 3, 9, 9, 7]), np.array([3, 9, 5, 9, 8]))
     assert sorted(zip(a.tolist(), b.tolist())) == [(3, 5), (3, 9), (7, 8)]

@@ -8,9 +8,11 @@ aligns the cells of tables.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,8 +36,14 @@ UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Node:
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.start, self.span, self.children = tag, hidden, start, span, []
+
+
+def _number(value: str | None, least: int, most: int) -> int:
+    """The whole number an attribute starts with, within its limits; 1 without one."""
+    found = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(max(int(found[1]), least), most) if found else 1
 
 
 class Tree(HTMLParser):
@@ -61,7 +69,8 @@ class Tree(HTMLParser):
         values = dict(attrs)
         start = values.get("start") or ""
         node = Node(tag, self.open[-1].hidden or tag in HIDDEN or "hidden" in values
-                    or bool(UNSEEN.search(values.get("style") or "")), int(start) if start.isdecimal() else 1)
+                    or bool(UNSEEN.search(values.get("style") or "")), int(start) if start.isdecimal() else 1,
+                    (_number(values.get("colspan"), 1, 1000), _number(values.get("rowspan"), 0, 65534)))
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -106,9 +115,53 @@ def _rendered(first: Lines) -> list[str]:
     return lines
 
 
+def _aligned(rows: list[list[tuple[str, int, int]]], sections: set[int]) -> list[str]:
+    """The lines of rows of cells (text, columns and rows spanned), each cell below its column's others.
+
+    A cell takes the first column that no cell from a row above reaches into.  No cell reaches
+    into the next section, which starts at one of these rows, and one that spans 0 rows
+    reaches up to it.  Columns in which no cell starts take no room.
+    """
+    placed, above = [], []  # columns taken by cells from above: first, end, and the row they end at
+    for row, cells in enumerate(rows):
+        above = [] if row in sections else sorted(cell for cell in above if cell[2] > row)
+        column, line, passed = 0, {}, 0
+        for text, across, down in cells:
+            while passed < len(above) and above[passed][0] <= column:
+                column = max(column, above[passed][1])
+                passed += 1
+            line[column] = text, across
+            column += across
+        placed.append(line)
+        above += [(column, column + across, row + down if down else len(rows))
+                  for (column, (_, across)), (_, _, down) in zip(line.items(), cells) if down != 1]
+    starts = sorted({column for line in placed for column in line})
+    place = {column: at for at, column in enumerate(starts)}
+    widths = [0] * len(starts)
+    wide = []
+    for line in placed:
+        for column, (text, across) in line.items():
+            first, last = place[column], bisect_left(starts, column + across)
+            if last - first == 1:
+                widths[first] = max(widths[first], len(text))
+            else:
+                wide.append((first, last, len(text)))
+    for first, last, length in sorted(wide, key=lambda cell: cell[1] - cell[0]):
+        widths[last - 1] += max(0, length - sum(widths[first:last]) - 2 * (last - first - 1))
+    edges = [0, *accumulate(width + 2 for width in widths)]
+    lines = []
+    for line in placed:
+        shown, end = [], 0
+        for column, (text, _) in line.items():
+            shown += [" " * (edges[place[column]] - end), text]
+            end = edges[place[column]] + len(text)
+        lines.append("".join(shown).rstrip())
+    return [line for line in lines if line]
+
+
 def _table(node: Node) -> Lines:
     """The rows of a table with its cells in columns, after all that stands outside of cells."""
-    rows, rest = [], Node("div")
+    rows, sections, rest = [], set(), Node("div")
     left = [(child, rest) for child in reversed(node.children)]
     while left:
         at, around = left.pop()
@@ -119,16 +172,16 @@ def _table(node: Node) -> Lines:
         elif at.tag in ("td", "th"):
             if not rows:
                 rows.append([])
-            rows[-1].append(" ".join(" ".join((yield _lines(at))).split()))
+            rows[-1].append((" ".join(" ".join((yield _lines(at))).split()), *at.span))
         else:  # cells may lie deeper; what is left of it keeps its form
             if at.tag == "tr":
                 rows.append([])
+            elif at.tag in ("thead", "tbody", "tfoot"):
+                sections.add(len(rows))
             shell = Node("div" if at.tag in TABLE_PARTS else at.tag, start=at.start)
             around.children.append(shell)
             left += [(child, shell) for child in reversed(at.children)]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    return [*(yield _lines(rest)), *(
-        "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row))]
+    return [*(yield _lines(rest)), *_aligned(rows, sections)]
 
 
 def _lines(node: Node, verbatim: bool = False) -> Lines:

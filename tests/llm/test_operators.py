@@ -295,6 +295,12 @@ def test_archives_round_trip_and_single_record(spark):
     ("<table><tr><form><td>1</td><td>2</td></form></tr><tr><td>33<td>4</table>", "1   2\n33  4"),
     ("<table>bare<tr>row <a>link</a><td>1<td>2<tr hidden><td>no<tr><b>x</b><td>3</table>", "bare\nrow link\nx\n1  2\n3"),
     ("<table><caption>About it</caption><tbody>more<tr><td>1<td>2</table>", "About it\nmore\n1  2"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    c\n1  2  3"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td colspan=2>a wide heading<td>x<tr><td>1<td>2<td>3</table>", "a wide heading  x\n1  2            3"),
+    ("<table><thead><tr><th rowspan=9>h<th>i<tbody><tr><td rowspan=0>1<td>2<tr><td>3</table>", "h  i\n1  2\n   3"),
+    ("<table><tr><td>a<td rowspan=2>b<td>c<tr><td colspan=2>d<td>e</table>", "a  b  c\nd     e"),
+    ("<table><tr><td colspan=x rowspan=-1>a<td colspan=99999999999>b<tr><td>c<td>d</table>", "a  b\nc  d"),
     ("<ul><li>" * 300 + "deep", "\n".join("  " * i + "- " for i in range(300)) + "deep"), ("<table><tr><td>" * 3000 + "deep", "deep"),
 ])
 def test_page_text(page, text):

@@ -323,6 +323,30 @@ def test_chats_round_trip(spark):
     assert chats.format_chats(turns.limit(0)).count() == 0
 
 
+def test_windows_of_a_long_conversation(spark):
+    """Made-up turns that fill many blocks, among them one longer than a whole block."""
+    pick = random.Random(11)
+    said = [("system", "be brief"), *(
+        (("user", "assistant")[i % 2], f"t{i} " * (4000 if i == 700 else pick.randint(1, 30))) for i in range(1, 2000))]
+    turns = spark.createDataFrame([(7, i, *x) for i, x in enumerate(said)], "conv_id long, turn int, role string, text string")
+    made = chats.format_chats(turns, budget=100, history=40).orderBy("window").collect()
+    assert [r.window for r in made] == list(range(len(made)))
+    tokens = [len(text.split()) + chats.MARKS for _, text in said]
+    following = 0
+    for row in made:
+        own = [x.place for x in row.segments if not x.repeated]
+        again = [x.place for x in row.segments if x.repeated]
+        assert own == list(range(following, following + len(own))) and own
+        assert len(own) == 1 or sum(tokens[x] for x in own + again) <= 100
+        history = [x for x in range(max(1, following - 10), following) if sum(tokens[x:following]) <= 40]
+        assert again == ([0, *history] if following else [])
+        for x in row.segments:
+            assert row.text[x.start:x.start + x.length] == said[x.place][1]
+            assert x.target == (said[x.place][0] == "assistant" and not x.repeated)
+        following += len(own)
+    assert following == len(said)
+
+
 def test_word_splitting_of_slices():
     column = pa.array(["skipped", " a  b\x0bc ", None, "", "D"]).slice(1)
     flat, bounds = scoring.words(column)

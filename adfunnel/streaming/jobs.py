@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -197,20 +197,34 @@ MINUTE_COUNTS = StructType([
 def window_rows(minutes: DataFrame, touched: DataFrame | None = None) -> DataFrame:
     """Sliding 60-minute windows (one per whole minute) from per-minute counts.
 
-    Each minute row is spread over the 60 windows that hold it and summed; with
-    ``touched`` only those (key, window_start)s are produced.
+    A minute's counts enter the windows 59 minutes before it and leave them after it, so
+    running totals over these changes give every window.  They are taken per key and day of
+    the window's start: the shuffle carries each minute once, or twice in the first hour of
+    a day, and a key's day holds few rows however many events it had.  With ``touched`` only
+    those (key, window_start)s are produced.
     """
-    offsets = F.sequence(F.lit(0), F.lit(WINDOW_MINUTES - 1))
-    spread = minutes.select(
-        *KEY, *COUNT_COLUMNS,
-        F.explode(F.transform(offsets, lambda k: F.timestamp_micros(
-            F.unix_micros("minute") - k.cast("long") * F.lit(MICROS_PER_MINUTE)))).alias("window_start"))
-    if touched is not None:
-        spread = spread.join(touched, [*KEY, "window_start"], "left_semi")
-    agg = spread.groupBy("window_start", *KEY).agg(*[F.sum(c).cast("long").alias(c)
-                                                     for c in COUNT_COLUMNS])
-    return agg.select("window_start", plus_minutes(F.col("window_start"), WINDOW_MINUTES)
-                      .alias("window_end"), *KEY, *COUNT_COLUMNS)
+    minute = F.floor(F.unix_micros("minute") / F.lit(MICROS_PER_MINUTE)).cast("long")
+    per_day = MICROS_PER_DAY // MICROS_PER_MINUTE
+    first_day, last_day = (F.floor(m / F.lit(per_day)).cast("long")
+                           for m in (F.col("_minute") - (WINDOW_MINUTES - 1), F.col("_minute")))
+    parts = (minutes.select(*KEY, *COUNT_COLUMNS, minute.alias("_minute"))
+             .withColumn("_day", F.explode(F.sequence(first_day, last_day))).repartition(*KEY, "_day"))
+    enters = F.greatest(F.col("_minute") - (WINDOW_MINUTES - 1), F.col("_day") * per_day)
+    leaves = F.least(F.col("_minute") + 1, (F.col("_day") + 1) * per_day)
+    changes = parts.select(*KEY, "_day", F.inline(F.array(*[
+        F.struct(at.alias("_start"), F.lit(sign).cast("long").alias("_held"),
+                 *[(F.col(c) * sign).alias(c) for c in COUNT_COLUMNS])
+        for at, sign in ((enters, 1), (leaves, -1))])))
+    order = Window.partitionBy(*KEY, "_day").orderBy("_start")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.select(*KEY, "_start", F.lead("_start").over(order).alias("_next"),
+                            *[F.sum(c).over(so_far).alias(c) for c in ("_held", *COUNT_COLUMNS)])
+    start = F.timestamp_micros(F.col("_at") * F.lit(MICROS_PER_MINUTE))
+    rows = (totals.where((F.col("_held") > 0) & (F.col("_next") > F.col("_start")))
+            .withColumn("_at", F.explode(F.sequence(F.col("_start"), F.col("_next") - 1)))
+            .select(start.alias("window_start"), plus_minutes(start, WINDOW_MINUTES).alias("window_end"),
+                    *KEY, *COUNT_COLUMNS))
+    return rows if touched is None else rows.join(touched, [*KEY, "window_start"], "left_semi")
 
 
 def add_minute_counts(spark: SparkSession, raw_path: str, minutes_path: str) -> None:

@@ -19,6 +19,16 @@ def plan_text(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def before_last_shuffle(df):
+    """The part of the plan whose rows are shuffled."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+
+
+def test_windows_are_laid_out_after_the_shuffle(spark):
+    minutes = spark.createDataFrame([], jobs.MINUTE_COUNTS)
+    assert "window_start" not in before_last_shuffle(jobs.window_rows(minutes))
+
+
 def test_funnel_range_reaches_the_scan(spark):
     text = plan_text(dashboard.realtime_funnel(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(ts," in text.replace(" ", "")

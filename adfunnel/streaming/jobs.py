@@ -82,16 +82,11 @@ def ingest_posts_stream(spark: SparkSession, posts: DataFrame, raw_path: str,
 
 # ------------------------------------------------------------------- rollups
 
-def record_arrivals(spark: SparkSession, batch: DataFrame, arrivals_path: str) -> DataFrame:
-    """Append the batch's first valid deliveries of new event_ids, with arrival time.
-
-    Returns the accepted rows of the batch itself (stored or not), whose hours
-    or days are the ones to recompute.
-    """
+def record_arrivals(spark: SparkSession, batch: DataFrame, arrivals_path: str) -> None:
+    """Append the batch's first valid deliveries of new event_ids, with arrival time."""
     kept = validation.accepted_with_arrival(batch).select(*ARRIVAL_COLUMNS)
     sinks.append_new(spark, kept, arrivals_path, ["event_id"], ARRIVALS,
                      StructField("event_date", DateType(), True))
-    return kept
 
 
 def _stored_arrivals(spark: SparkSession, path: str, touched_dates: DataFrame) -> DataFrame:
@@ -107,12 +102,14 @@ def _stored_arrivals(spark: SparkSession, path: str, touched_dates: DataFrame) -
 
 
 def hourly_from_arrivals(arrivals: DataFrame, touched_hours: DataFrame) -> DataFrame:
-    """Hourly rows of the touched (key, hour)s, counting only timely arrivals."""
+    """Hourly rows of the touched (key, hour)s, counting only timely arrivals.
+
+    The arrivals are counted before the touched hours are picked, so that only hourly rows
+    are joined and never the events.
+    """
     hour = utc_hour("ts")
     timely = arrivals.filter(F.col("received_at") <= plus_minutes(hour, HOURLY_LATENESS_MINUTES))
-    scoped = timely.withColumn("_hour", hour).join(
-        touched_hours.withColumnRenamed("hour", "_hour"), [*KEY, "_hour"], "left_semi")
-    return rollups.hourly_metrics(scoped.drop("_hour"))
+    return rollups.hourly_metrics(timely).join(touched_hours, [*KEY, "hour"], "left_semi")
 
 
 def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
@@ -123,14 +120,14 @@ def hourly_stream(spark: SparkSession, delivered: DataFrame, arrivals_path: str,
 
     An event reaches its hour H only when its kept delivery arrives by H + 115
     minutes (the last five-minute run for H); later arrivals never reach it.
-    Each micro-batch recomputes, from the stored arrivals, exactly the (key,
-    hour)s its events touch and upserts them, so a replayed batch rewrites the
+    Each micro-batch recomputes, from the stored arrivals, the (key, hour)s that
+    its valid deliveries name and upserts them, so a replayed batch rewrites the
     same values.  ``after_batch`` gets the batch, the touched hours and the batch's id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        kept = record_arrivals(spark, batch, arrivals_path)
-        touched = kept.select(*KEY, utc_hour("ts").alias("hour")).distinct().persist()
+        record_arrivals(spark, batch, arrivals_path)
+        touched = batch.where(validation.is_valid()).select(*KEY, utc_hour("ts").alias("hour")).distinct().persist()
         stored = _stored_arrivals(spark, arrivals_path, touched.select(utc_date("hour")))
         rows = hourly_from_arrivals(stored, touched)
         stores.upsert_hourly(spark, rows, hourly_path)
@@ -282,6 +279,27 @@ def funnel_windows(spark: SparkSession, minutes_path: str) -> DataFrame:
 
 # -------------------------------------------------------------------- alerts
 
+def near_touched(alerts: DataFrame, touched: DataFrame, hours: int) -> DataFrame:
+    """Add ``_touched``: whether the alert's key has a touched hour among the last ``hours`` up to its own.
+
+    Time is cut into blocks of so many hours.  Such an hour lies in the alert's own block, which
+    then has its first touched hour by then, or in the block before, which has its last one late
+    enough.  So two times a block tell, however many hours look back on a touched one.
+    """
+    size = hours * MICROS_PER_HOUR
+    micros = F.unix_micros("hour")
+    block = F.floor(micros / F.lit(size)).cast("long")
+    ends = touched.groupBy(*KEY, block.alias("_block")).agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"))
+    none = F.lit(None).cast("long")
+    blocks = (ends.select(*KEY, F.inline(F.array(
+        F.struct("_block", "_first", none.alias("_before")),
+        F.struct((F.col("_block") + 1).alias("_block"), none.alias("_first"), F.col("_last").alias("_before")))))
+        .groupBy(*KEY, "_block").agg(F.min("_first").alias("_first"), F.max("_before").alias("_before")))
+    near = (F.col("_first") <= micros) | (F.col("_before") > micros - F.lit(size))
+    return (alerts.withColumn("_block", block).join(blocks, [*KEY, "_block"], "left")
+            .withColumn("_touched", F.coalesce(near, F.lit(False))).drop("_block", "_first", "_before"))
+
+
 def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
                         threshold_drop: float = alert_ops.THRESHOLD_DROP,
                         baseline_hours: int = alert_ops.BASELINE_HOURS
@@ -313,15 +331,8 @@ def alerts_after_hourly(spark: SparkSession, hourly_path: str, alerts_path: str,
         hourly = (sinks.read_stored(spark, hourly_path, HOURLY_METRICS, stores.HOUR_DATE)
                   .filter(F.col("date").isin(span)).select(*HOURLY_COLUMNS))
         found = alert_ops.ctr_drop_history(hourly, threshold_drop, baseline_hours)
-        hours = touched.select(*KEY, "hour").distinct()
-        spread = hours.select(*KEY, F.explode(F.transform(
-            F.sequence(F.lit(0), F.lit(baseline_hours - 1)),
-            lambda k: F.timestamp_micros(F.unix_micros("hour") + k.cast("long")
-                                         * F.lit(MICROS_PER_HOUR)))).alias("hour")).distinct()
         end = F.unix_micros("hour") + F.lit(lateness)
         newly = end >= F.lit(clock if before is None else before)
-        found = (found.where(end < F.lit(clock))
-                 .join(spread.withColumn("_touched", F.lit(True)), [*KEY, "hour"], "left")
-                 .where(newly | F.col("_touched")))
+        found = near_touched(found.where(end < F.lit(clock)), touched, baseline_hours).where(newly | F.col("_touched"))
         stores.append_alerts(spark, found.select(*ALERT_COLUMNS), alerts_path, {ARRIVAL_CLOCK: clock})
     return step

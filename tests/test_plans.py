@@ -29,6 +29,18 @@ def test_windows_are_laid_out_after_the_shuffle(spark):
     assert "window_start" not in before_last_shuffle(jobs.window_rows(minutes))
 
 
+def test_touched_hours_are_not_laid_out_for_the_hours_they_bear_on(spark):
+    hours = spark.createDataFrame([], "campaign_id string, channel string, hour timestamp")
+    assert "sequence" not in plan_text(jobs.near_touched(hours, hours, 72))
+
+
+def test_arrivals_are_counted_before_touched_hours_are_picked(spark):
+    arrivals = validation.accepted_with_arrival(tables.ad_events(spark, data_dir("sf0.001")))
+    touched = arrivals.select("campaign_id", "channel", F.col("ts").alias("hour"))
+    text = jobs.hourly_from_arrivals(arrivals, touched)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("LeftSemi") < text.index("Aggregate")
+
+
 def test_funnel_range_reaches_the_scan(spark):
     text = plan_text(dashboard.realtime_funnel(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(ts," in text.replace(" ", "")

@@ -1,7 +1,9 @@
-"""Sliding windows, against plain Python."""
+"""Sliding windows, and hours near touched ones, against plain Python."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.streaming import jobs
@@ -24,3 +26,20 @@ def test_funnel_windows_across_midnight(spark):
         "activations", F.unix_micros("window_end") - F.unix_micros("window_start")).collect()
     assert len(found) == len(want) and {(r[0], r[1]): tuple(r[2:6]) for r in found} == want
     assert {r[6] for r in found} == {3_600_000_000}
+
+
+@pytest.mark.parametrize("hours", [1, 5, 72])
+def test_alerts_near_touched_hours(spark, hours):
+    draw = random.Random(hours)
+    touched = {(key, draw.randrange(-300, 300)) for key in "ab" for _ in range(12)}
+
+    def table(keys):
+        return spark.createDataFrame([(key, "google", EPOCH + dt.timedelta(hours=h)) for key, h in keys],
+                                     "campaign_id string, channel string, hour timestamp")
+
+    alerts = [(key, h) for key in "abc" for h in range(-310, 400)]
+    found = jobs.near_touched(table(alerts), table(touched), hours).select(
+        "campaign_id", (F.unix_micros("hour") / 3_600_000_000).cast("int"), "_touched").collect()
+    assert len(found) == len(alerts)
+    assert {(r[0], r[1]) for r in found if r[2]} == {
+        (key, h) for key, h in alerts if any((key, h - back) in touched for back in range(hours))}

@@ -3,6 +3,8 @@ clock skew, rejection counts and distinct users."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,13 +107,29 @@ def distinct_users(events: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Accepted events and HyperLogLog++ distinct users per key and UTC day.
+    """Accepted events and HyperLogLog distinct users per key and UTC day.
 
     At a relative standard deviation of 1% (2^14 registers per group) the
     estimate is within 5% for large groups and exact to within a handful for
-    small ones; sketches merge map-side, so a hot campaign costs no more than a
-    cold one after the partial aggregation.
+    small ones.  Registers are rows, and only those that a user has reached exist: a
+    group of few users takes little memory, and one of many at most 2^14 rows.  They
+    merge map-side, so a hot campaign costs no more than a cold one after that.
     """
-    return (events.groupBy(*KEY, utc_date("ts").alias("day"))
-            .agg(F.count("*").alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+    bits = math.ceil(2 * math.log2(1.106 / rsd))
+    size = 1 << bits
+    code = F.xxhash64("user_id")
+    # The place of the first 1 among the other bits of the hash.
+    rest = F.shiftleft(code, bits).bitwiseOR(F.lit(1 << (bits - 1)).cast("long"))
+    rank = F.when(F.col("user_id").isNotNull(), F.lit(65) - F.length(F.bin(rest)))
+    registers = (events.groupBy(*KEY, utc_date("ts").alias("day"), F.shiftrightunsigned(code, 64 - bits).alias("register"))
+                 .agg(F.count("*").alias("events"), F.max(rank).alias("rank")))
+    # Powers of two add up exactly, in any order.
+    groups = registers.groupBy(*KEY, "day").agg(
+        F.sum("events").alias("events"), F.count("rank").alias("used"),
+        F.coalesce(F.sum(F.pow(F.lit(2.0), -F.col("rank"))), F.lit(0.0)).alias("sum"))
+    free = F.lit(size) - F.col("used")
+    by_free = F.lit(float(size)) * F.log(F.lit(float(size)) / F.greatest(free, F.lit(1)))
+    by_rank = F.lit(0.7213 / (1 + 1.079 / size) * size * size) / (F.col("sum") + free)
+    # Free registers tell small numbers better, and by ranks these come out too high.
+    users = F.when((free > 0) & (by_free <= 3 * size), by_free).otherwise(by_rank)
+    return groups.select(*KEY, "day", "events", F.round(users).cast("long").alias("approx_users"))

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.operators import validation
+from adfunnel.operators import quality, validation
 from adfunnel.plans import dashboard, events
 from adfunnel.session import fresh_folder
 from adfunnel.sources import sinks, tables
@@ -41,6 +41,11 @@ def test_arrivals_are_counted_before_touched_hours_are_picked(spark):
     assert text.index("LeftSemi") < text.index("Aggregate")
 
 
+def test_no_sketch_is_held_for_a_group_of_users(spark):
+    text = plan_text(quality.approx_distinct_users(validation.accepted_events(tables.ad_events(spark, data_dir("sf0.001")))))
+    assert "approx_count_distinct" not in text
+
+
 def test_funnel_range_reaches_the_scan(spark):
     text = plan_text(dashboard.realtime_funnel(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(ts," in text.replace(" ", "")

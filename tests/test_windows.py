@@ -1,4 +1,4 @@
-"""Sliding windows, and hours near touched ones, against plain Python."""
+"""Sliding windows, hours near touched ones and distinct users, against plain Python."""
 
 import datetime as dt
 import random
@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from adfunnel.operators import quality
 from adfunnel.streaming import jobs
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,3 +44,17 @@ def test_alerts_near_touched_hours(spark, hours):
     assert len(found) == len(alerts)
     assert {(r[0], r[1]) for r in found if r[2]} == {
         (key, h) for key, h in alerts if any((key, h - back) in touched for back in range(hours))}
+
+
+def test_distinct_users_of_groups_of_all_sizes(spark):
+    sizes = [1, 90, 2_000, 20_000, 45_000, 60_000, 250_000]
+    at = F.lit(EPOCH)
+    groups = [spark.range(2 * size).select(F.lit(str(size)).alias("campaign_id"), F.lit("google").alias("channel"), at.alias("ts"),
+                                           F.concat(F.lit(f"{size}-"), F.col("id") % size).alias("user_id")) for size in sizes]
+    events = groups[0]
+    for group in groups[1:]:
+        events = events.unionByName(group)
+    found = {int(r.campaign_id): r for r in quality.approx_distinct_users(events).collect()}
+    assert sorted(found) == sizes
+    for size, row in found.items():
+        assert row.events == 2 * size and abs(row.approx_users - size) <= (0.05 * size if size >= 100 else 5)

@@ -47,25 +47,34 @@ def with_first_mark(arrivals: DataFrame) -> DataFrame:
             .filter(F.col("first_mark") < MARKS))
 
 
-def mark_snapshots(arrivals: DataFrame) -> DataFrame:
-    """The hourly row of every (key, hour) as each of its twelve runs wrote it.
+def mark_sums(arrivals: DataFrame) -> DataFrame:
+    """The counts and cost of every (key, hour) by the runs that saw new events of it.
 
-    One row per key, hour and mark index from the first run that saw any of its
-    events; ``mark_at`` is the run's time.  Increments are aggregated per first
-    mark (combined map-side), expanded over the later marks (at most 12 rows per
-    aggregate) and summed.
+    A row holds from the run ``mark`` until before ``next_mark``.  Increments are aggregated
+    per first mark (combined map-side) and summed up from mark to mark.
     """
     inc = (with_first_mark(arrivals)
            .groupBy(*KEY, "hour", "first_mark")
            .agg(*stage_counts(),
                 F.coalesce(F.sum(F.when(F.col("event_type") == "ad_click", F.col("cost"))),
                            zero_money()).alias("cost")))
-    spread = inc.withColumn("mark", F.explode(F.sequence(F.col("first_mark"),
-                                                         F.lit(MARKS - 1).cast("long"))))
-    counts = list(STAGE_COLUMNS.values())
-    snap = (spread.groupBy(*KEY, "hour", "mark")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in counts],
-                 F.sum("cost").cast("decimal(28,6)").alias("cost")))
+    marks = Window.partitionBy(*KEY, "hour").orderBy("first_mark")
+    so_far = marks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.coalesce(F.lead("first_mark").over(marks), F.lit(MARKS).cast("long"))
+    return inc.select(*KEY, "hour", F.col("first_mark").alias("mark"), following.alias("next_mark"),
+                      *[F.sum(c).over(so_far).alias(c) for c in STAGE_COLUMNS.values()],
+                      F.sum("cost").over(so_far).cast("decimal(28,6)").alias("cost"))
+
+
+def mark_snapshots(sums: DataFrame) -> DataFrame:
+    """The hourly row of every (key, hour) as each of its twelve runs wrote it.
+
+    One row per key, hour and mark index from the first run that saw any of its
+    events; ``mark_at`` is the run's time.  The rows are laid out from ``mark_sums`` one by
+    one, so no task ever holds the twelve rows of all its hours.
+    """
+    marks = F.explode(F.sequence(F.col("mark"), F.col("next_mark") - 1))
+    snap = sums.select(*KEY, "hour", marks.alias("mark"), *STAGE_COLUMNS.values(), "cost")
     snap = snap.withColumn("total_cost", F.col("cost"))
     for name, expr in rate_columns().items():
         snap = snap.withColumn(name, expr)

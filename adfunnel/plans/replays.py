@@ -6,18 +6,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from adfunnel.functions.time import MICROS_PER_MINUTE, ts_lit, utc_date
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators import reconcile, replay, rollups
+from adfunnel.operators.rollups import STAGE_COLUMNS
 from adfunnel.plans import stores
 from adfunnel.plans.events import accepted_arrivals, accepted_figures
-from adfunnel.schemas import ALERT_COLUMNS, HOURLY_METRICS
+from adfunnel.schemas import ALERT_COLUMNS, HOURLY_METRICS, KEY
 from adfunnel.session import fresh_folder, use_utc
 from adfunnel.sources import sinks, tables, versions
 
-HOURLY_RUNS = StructType([*HOURLY_METRICS.fields, StructField("mark", LongType()), StructField("mark_at", TimestampType())])
+# Sums that hold from one run until before another, as ``replay.mark_sums`` gives them.
+HOURLY_RUNS = StructType([*(f for f in HOURLY_METRICS.fields if f.name in (*KEY, "hour", *STAGE_COLUMNS.values(), "cost")),
+                          StructField("mark", LongType()), StructField("next_mark", LongType())])
 RUN_DATE = StructField("date", DateType())
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -64,16 +67,16 @@ def replay_schedule(spark: SparkSession, arrivals: DataFrame, folder: str, marks
                     baseline_hours: int = alert_ops.BASELINE_HOURS) -> tuple[str, str]:
     """Replay the five-minute hourly job, and with a threshold the 15-minute alert check after it.
 
-    Returns the paths of the hourly table and the alert log below ``folder``.  The rows that
-    every run would have written are computed once and stored.  The tables then go through
+    Returns the paths of the hourly table and the alert log below ``folder``.  The sums that
+    the runs would have written are computed once and stored.  The tables then go through
     the marks in steps of ``marks_per_step``, each taken as a whole, and note the last mark
     they have reached.  A replay that was stopped goes on from there when it is started
     again on the same folder.
     """
     runs, hourly, alerts, raised = (f"{folder}/{name}" for name in ("hourly_runs", "hourly_metrics", "alert_log", "raised"))
     if not versions.newest(spark, runs).number:
-        sinks.seed_table(replay.mark_snapshots(arrivals), runs, RUN_DATE.name, utc_date("hour"))
-    snaps = sinks.read_stored(spark, runs, HOURLY_RUNS, RUN_DATE)
+        sinks.seed_table(replay.mark_sums(arrivals), runs, RUN_DATE.name, utc_date("hour"))
+    snaps = replay.mark_snapshots(sinks.read_stored(spark, runs, HOURLY_RUNS, RUN_DATE))
     if threshold_drop is not None and not versions.newest(spark, raised).number:
         found = replay.alert_schedule(snaps, threshold_drop, baseline_hours).select(*ALERT_COLUMNS)
         stores.seed_alerts(found, raised)

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.operators import quality, validation
+from adfunnel.operators import quality, replay, validation
 from adfunnel.plans import dashboard, events
 from adfunnel.session import fresh_folder
 from adfunnel.sources import sinks, tables
@@ -29,6 +29,11 @@ def test_windows_are_laid_out_after_the_shuffle(spark):
     assert "window_start" not in before_last_shuffle(jobs.window_rows(minutes))
 
 
+def test_hourly_runs_are_laid_out_after_the_shuffle(spark):
+    arrivals = validation.accepted_with_arrival(tables.ad_events(spark, data_dir("sf0.001")))
+    assert "Generate" not in before_last_shuffle(replay.mark_snapshots(replay.mark_sums(arrivals)))
+
+
 def test_touched_hours_are_not_laid_out_for_the_hours_they_bear_on(spark):
     hours = spark.createDataFrame([], "campaign_id string, channel string, hour timestamp")
     assert "sequence" not in plan_text(jobs.near_touched(hours, hours, 72))

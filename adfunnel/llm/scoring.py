@@ -36,12 +36,16 @@ FLUSH = 1_000_000   # distinct keys that a task counts before it passes them on
 
 
 class Lookup:
-    """A read-only hash table from 64-bit keys to numbers that looks up whole arrays."""
+    """A read-only hash table from 64-bit keys to numbers that looks up whole arrays.
+
+    It has half as many slots again as keys.  Every worker process holds such tables, so
+    their size is not rounded up to a power of two, which could double it.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.bits = max(4, int(1.4 * len(keys)).bit_length())
-        self.keys = np.full(1 << self.bits, -1, np.int64)
-        self.values = np.zeros(1 << self.bits, np.float32)
+        self.size = max(16, 3 * len(keys) // 2)
+        self.keys = np.full(self.size, -1, np.int64)
+        self.values = np.zeros(self.size, np.float32)
         slot, left = self._slot(keys), np.arange(len(keys))
         while len(left):
             free = left[self.keys[slot[left]] == -1]
@@ -49,10 +53,11 @@ class Lookup:
             placed = self.keys[slot[left]] == keys[left]
             self.values[slot[left[placed]]] = values[left[placed]]
             left = left[~placed]
-            slot[left] = (slot[left] + 1) & (len(self.keys) - 1)
+            slot[left] = (slot[left] + 1) % self.size
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        return (mixed * np.uint64(self.size) >> np.uint64(32)).view(np.int64)
 
     def find(self, keys: np.ndarray, missing: float = np.nan) -> np.ndarray:
         slot = self._slot(keys)
@@ -61,7 +66,7 @@ class Lookup:
         left = np.flatnonzero((there != keys) & (there != -1))
         slot = slot[left]
         while len(left):
-            slot = (slot + 1) & (len(self.keys) - 1)
+            slot = (slot + 1) % self.size
             there = self.keys[slot]
             same = there == keys[left]
             found[left[same]] = self.values[slot[same]]
@@ -97,6 +102,7 @@ END_KEY = xxhash.xxh64_intdigest(END) >> 1
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words and n-grams, summed up within the task as far as memory allows."""
+    _loaded.cache_clear()   # a worker that scored texts before still holds that model
     held: dict[str, list] = {"word": [], "bytes": []}
 
     def summed(kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -259,6 +265,7 @@ class JoinedTrie:
 @lru_cache(maxsize=1)
 def _loaded(folder: str, whole: bool = True) -> tuple[Trie, Lookup]:
     """The trie and the counts of the frequent words, once for each worker process."""
+    _loaded.cache_clear()   # let go of another model before this one is read, not after
     store, path = fs.FileSystem.from_uri(folder)
 
     def table(name: str) -> pa.Table:
@@ -267,11 +274,15 @@ def _loaded(folder: str, whole: bool = True) -> tuple[Trie, Lookup]:
     def columns(name: str) -> tuple[np.ndarray, np.ndarray]:
         return tuple(table(name).column(column).to_numpy() for column in ("key", "count"))
 
-    if not whole:
-        return Trie.held(table("nodes"), ORDER + 1, False), Lookup(*columns("words"))
-    codes, counts = columns("bytes")
-    order = np.argsort(codes)
-    return Trie.of(codes[order], counts[order]), Lookup(*columns("words"))
+    if whole:
+        codes, counts = columns("bytes")
+        order = np.argsort(codes)
+        trie = Trie.of(codes[order], counts[order])
+    else:
+        trie = Trie.held(table("nodes"), ORDER + 1, False)
+    found = trie, Lookup(*columns("words"))
+    pa.default_memory_pool().release_unused()
+    return found
 
 
 @dataclass

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.rates import rate_columns
+from adfunnel.functions.rates import rate_columns, relative_drop
 from adfunnel.functions.time import (
-    MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, seconds_between, ts_lit, utc_date,
-    utc_hour,
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, date_start, plus_hours, plus_minutes, seconds_between,
+    ts_lit, utc_date, utc_hour,
 )
 from adfunnel.operators import alerts as alert_ops
 from adfunnel.operators.rollups import STAGE_COLUMNS, stage_counts, zero_money
@@ -66,6 +66,12 @@ def mark_sums(arrivals: DataFrame) -> DataFrame:
                       F.sum("cost").over(so_far).cast("decimal(28,6)").alias("cost"))
 
 
+def run_time(mark: str) -> Column:
+    """When the run with the mark index in column ``mark`` takes place for the row's hour."""
+    return F.timestamp_micros(F.unix_micros("hour") + F.lit(FIRST_RUN_MINUTES * MICROS_PER_MINUTE)
+                              + F.col(mark) * F.lit(RUN_EVERY_MINUTES * MICROS_PER_MINUTE))
+
+
 def mark_snapshots(sums: DataFrame) -> DataFrame:
     """The hourly row of every (key, hour) as each of its twelve runs wrote it.
 
@@ -78,9 +84,7 @@ def mark_snapshots(sums: DataFrame) -> DataFrame:
     snap = snap.withColumn("total_cost", F.col("cost"))
     for name, expr in rate_columns().items():
         snap = snap.withColumn(name, expr)
-    mark_at = F.timestamp_micros(F.unix_micros("hour") + F.lit(FIRST_RUN_MINUTES * MICROS_PER_MINUTE)
-                                 + F.col("mark") * F.lit(RUN_EVERY_MINUTES * MICROS_PER_MINUTE))
-    return snap.withColumn("mark_at", mark_at)
+    return snap.withColumn("mark_at", run_time("mark"))
 
 
 def latest_runs(snaps: DataFrame, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
@@ -119,28 +123,31 @@ def late_events_by_day(arrivals: DataFrame) -> DataFrame:
                  F.max(F.when(missed, seconds_between(F.col("received_at"), midnight))).alias("max_delay_seconds")))
 
 
-def alert_schedule(snaps: DataFrame, threshold_drop: float = alert_ops.THRESHOLD_DROP,
+def alert_schedule(sums: DataFrame, threshold_drop: float = alert_ops.THRESHOLD_DROP,
                    baseline_hours: int = alert_ops.BASELINE_HOURS) -> DataFrame:
-    """Alerts the 15-minute check would have written after the given hourly runs.
+    """Alerts the 15-minute check would have written after the hourly runs of ``mark_sums``.
 
     At a check at mark t for current hour C the hourly rows of earlier hours are
     final (their last run was at most C + 55 minutes), so the baseline is the
-    trailing window over the final replayed table; the current CTR is the row for
-    C as the run at t left it.  The first check that alerts wins.
+    trailing window over the sums that hold at the last run; the current CTR is that of the
+    sums that hold at t.  It stays the same while they hold, so they are judged at their
+    first check only.  The first check that alerts wins.
+
+    The sums are shuffled and sorted once, in an order that serves both windows.
     """
-    final = snaps.filter(F.col("mark") == MARKS - 1).select(*KEY, "hour", "ctr")
-    w = (Window.partitionBy(*KEY).orderBy(F.unix_micros("hour"))
-         .rangeBetween(-(baseline_hours - 1) * 3_600_000_000, -3_600_000_000))
-    baseline = final.withColumn("baseline_ctr", F.avg("ctr").over(w)).select(*KEY, "hour", "baseline_ctr")
-    checks = (snaps.filter(F.col("mark") % ALERT_EVERY_MARKS == 0)
-              .select(*KEY, "hour", "mark", "mark_at", F.col("ctr").alias("current_value"))
-              .join(baseline, [*KEY, "hour"])
-              .withColumn("drop", alert_ops.relative_drop("baseline_ctr", "current_value")))
+    runs = (sums.select(*KEY, F.unix_micros("hour").alias("hour_micros"), "mark", "next_mark",
+                        rate_columns()["ctr"].alias("current_value"))
+            .repartition(*KEY).sortWithinPartitions(*KEY, "hour_micros", "mark"))
+    trailing = (Window.partitionBy(*KEY).orderBy("hour_micros")
+                .rangeBetween(-(baseline_hours - 1) * MICROS_PER_HOUR, -MICROS_PER_HOUR))
+    final = F.when(F.col("next_mark") == MARKS, F.col("current_value"))
+    check = F.ceil(F.col("mark") / ALERT_EVERY_MARKS) * ALERT_EVERY_MARKS
+    checks = (runs.withColumn("baseline_value", F.avg(final).over(trailing))
+              .withColumn("check", check).where(F.col("check") < F.col("next_mark"))
+              .withColumn("drop", relative_drop("baseline_value", "current_value")))
+    in_hour = Window.partitionBy(*KEY, "hour_micros").orderBy("mark")
     first = (alert_ops.alerting(checks, threshold_drop)
-             .groupBy(*KEY, "hour")
-             .agg(F.min(F.struct("mark", "mark_at", "current_value", "baseline_ctr", "drop"))
-                  .alias("f")))
-    drops = first.select(*KEY, "hour", F.col("f.current_value").alias("current_value"),
-                         F.col("f.baseline_ctr").alias("baseline_value"), F.col("f.drop").alias("drop"),
-                         F.col("f.mark_at").alias("mark_at"))
-    return alert_ops.to_alert_records(drops, threshold_drop, F.col("mark_at"))
+             .withColumn("nth", F.row_number().over(in_hour)).where(F.col("nth") == 1))
+    drops = first.select(*KEY, F.timestamp_micros("hour_micros").alias("hour"), "current_value",
+                         "baseline_value", "drop", "check")
+    return alert_ops.to_alert_records(drops, threshold_drop, run_time("check"))

@@ -76,9 +76,10 @@ def replay_schedule(spark: SparkSession, arrivals: DataFrame, folder: str, marks
     runs, hourly, alerts, raised = (f"{folder}/{name}" for name in ("hourly_runs", "hourly_metrics", "alert_log", "raised"))
     if not versions.newest(spark, runs).number:
         sinks.seed_table(replay.mark_sums(arrivals), runs, RUN_DATE.name, utc_date("hour"))
-    snaps = replay.mark_snapshots(sinks.read_stored(spark, runs, HOURLY_RUNS, RUN_DATE))
+    sums = sinks.read_stored(spark, runs, HOURLY_RUNS, RUN_DATE)
+    snaps = replay.mark_snapshots(sums)
     if threshold_drop is not None and not versions.newest(spark, raised).number:
-        found = replay.alert_schedule(snaps, threshold_drop, baseline_hours).select(*ALERT_COLUMNS)
+        found = replay.alert_schedule(sums, threshold_drop, baseline_hours).select(*ALERT_COLUMNS)
         stores.seed_alerts(found, raised)
     first, last = (F.unix_micros(f("mark_at")) for f in (F.min, F.max))
     first, last = snaps.agg(first, last).first()

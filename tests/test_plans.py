@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import quality, replay, validation
 from adfunnel.plans import dashboard, events
+from adfunnel.plans.replays import HOURLY_RUNS
 from adfunnel.session import fresh_folder
 from adfunnel.sources import sinks, tables
 from adfunnel.streaming import jobs
@@ -34,6 +35,11 @@ def test_hourly_runs_are_laid_out_after_the_shuffle(spark):
     assert "Generate" not in before_last_shuffle(replay.mark_snapshots(replay.mark_sums(arrivals)))
 
 
+def test_alert_check_shuffles_and_sorts_hourly_sums_once(spark):
+    text = replay.alert_schedule(spark.createDataFrame([], HOURLY_RUNS))._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange ") == 1 and text.count("Sort [") == 1 and "Join" not in text and "Aggregate" not in text
+
+
 def test_touched_hours_are_not_laid_out_for_the_hours_they_bear_on(spark):
     hours = spark.createDataFrame([], "campaign_id string, channel string, hour timestamp")
     assert "sequence" not in plan_text(jobs.near_touched(hours, hours, 72))

@@ -3,11 +3,12 @@
 import bisect
 import collections
 import datetime as dt
+import decimal
 import math
 
 import pytest
 
-from adfunnel.operators import validation
+from adfunnel.operators import replay, validation
 from adfunnel.plans import replays, sql, stores
 from adfunnel.session import fresh_folder
 from tests.builders import delivered
@@ -90,6 +91,20 @@ def test_alert_schedule_replay_matches_brute_force(spark, dataset):
         assert r.resolved_at is None and r.metric == "ctr_drop"
 
 
+def test_the_first_check_that_finds_a_drop_alerts(spark):
+    utc = dt.timezone.utc
+    hours = [dt.datetime(2026, 6, 1, h, tzinfo=utc) for h in (8, 9, 10)]
+    # Impressions and clicks of an hour from one run until before another: (hour, impressions, clicks, mark, next mark).
+    sums = [(0, 10, 5, 0, 12),
+            (1, 10, 5, 0, 4), (1, 20, 5, 4, 5), (1, 25, 5, 5, 8), (1, 50, 5, 8, 12),   # the run at mark 4 is replaced before a check
+            (2, 10, 5, 0, 10), (2, 90, 5, 10, 12)]                                   # falls after the last check
+    rows = [(hours[h], "c", "google", i, k, 0, 0, decimal.Decimal(0), m, n) for h, i, k, m, n in sums]
+    names = ["hour", "campaign_id", "channel", "impressions", "clicks", "signups", "activations", "cost", "mark", "next_mark"]
+    found = replay.alert_schedule(spark.createDataFrame(rows, names)).collect()
+    assert [(r.hour, r.triggered_at, r.current_value, r.baseline_value) for r in found] == [
+        (dt.datetime(2026, 6, 1, 9), dt.datetime(2026, 6, 1, 10, 30), 0.2, 0.5)]
+
+
 def test_a_stopped_replay_goes_on_after_its_last_finished_mark(spark, monkeypatch):
     root = fresh_folder(spark, "stopped-replay")
     rows = [(f"e{n}", f"2026-06-01T{8 + n // 4:02}:{10 * (n % 4):02}:00", ("ad_impression", "ad_click")[n % 2 and n < 8],
